@@ -1,0 +1,67 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``counters`` candidate items with counts.  When a
+batch pushes the summary past that size, every count drops by the
+(counters+1)-th largest count and items at or below it are dropped.  A
+summary undercounts an item by at most ``n / (counters + 1)`` for a task of
+``n`` rows, and summaries merge by adding counts, so the merged counts of
+the whole input are at most ``N / (counters + 1)`` too low and never too
+high (Agarwal et al., "Mergeable Summaries", 2012).
+
+The per-task summaries are small (``counters`` rows each), so only they are
+shuffled.  They are written once to the work folder because the report uses
+the merged summary twice (the item counts and the total ``N``).
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from linecraft.session import new_run_dir, ship_package
+
+
+def _summarize(batches, key: str, counters: int):
+    counts = pd.Series(dtype="int64")
+    rows = 0
+    for pdf in batches:
+        rows += len(pdf)
+        vc = pdf[key].value_counts(dropna=True)
+        counts = counts.add(vc, fill_value=0) if len(counts) else vc.astype("int64")
+        if len(counts) > counters:
+            cut = counts.nlargest(counters + 1).iloc[-1]
+            counts = counts[counts > cut] - cut
+    out = pd.DataFrame({key: counts.index.astype(object), "count": counts.values.astype("int64"),
+                        "total": False})
+    total = pd.DataFrame({key: [None], "count": [rows], "total": [True]})
+    yield pd.concat([out, total], ignore_index=True)
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 2000) -> DataFrame:
+    """Items of ``key`` (a string column) that fill at least ``share`` of the
+    rows, with ``count_est`` no more than ``N / (counters + 1)`` below the
+    true count.  Every item with a true share of at least ``share`` is
+    returned; no item below ``share - 1 / (counters + 1)`` is."""
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    eps = 1.0 / (counters + 1)
+    if eps >= share:
+        raise ValueError("counters too few for this share")
+    spark = df.sparkSession
+    ship_package(spark)
+    schema = T.StructType([T.StructField(key, T.StringType()),
+                           T.StructField("count", T.LongType()),
+                           T.StructField("total", T.BooleanType())])
+    summaries = df.select(key).mapInPandas(partial(_summarize, key=key, counters=counters), schema)
+    path = new_run_dir(spark, "heavy-hitters")
+    (summaries.groupBy(key, "total").agg(F.sum("count").alias("count"))
+     .write.mode("errorifexists").parquet(path))
+    merged = spark.read.parquet(path)
+    n = merged.filter(F.col("total")).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    return (merged.filter(~F.col("total"))
+            .filter(F.col("count") >= (F.lit(share - eps) * n))
+            .select(key, F.col("count").cast("long").alias("count_est")))
