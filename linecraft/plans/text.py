@@ -179,14 +179,17 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
 
     ``N`` (the number of files) is a scalar subquery, not a join.  Document
     frequencies join the term frequencies on the word; the per-file cut runs
-    as a group limit on both sides of the shuffle.
+    as a group limit on both sides of the shuffle.  Ranking uses the score
+    rounded to nine decimals, so that scores equal in exact arithmetic
+    (``2 ln 9`` and ``4 ln 3``) tie and fall back to the word instead of
+    being split by the last bit of a logarithm.
     """
     tf = word_count_per_file(lines).withColumnRenamed("count", "tf")
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = lines.select(F.count_distinct("source_file")).scalar()
     scored = (tf.join(df, "word")
               .withColumn("score", F.col("tf") * F.log(n_files / F.col("df"))))
-    order = [F.col("score").desc(), F.col("word").asc()]
+    order = [F.round("score", 9).desc(), F.col("word").asc()]
     return (top_n_per_key(scored, ["source_file"], order, k)
             .select("source_file", F.col("rank").cast("int"), "word", "score"))
 
@@ -200,3 +203,104 @@ def line_length_stats(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("line") == "").alias("empty_lines"),
         F.max(n).cast("long").alias("max_chars"),
         F.avg(n).alias("mean_chars"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Each statement states a job's result over a view named ``text_lines``, with
+# the default parameters; the tests compare the jobs with them.
+
+_WORDS = "regexp_extract_all(line, '[A-Za-z0-9_]+')"
+
+WORD_COUNT_SQL = f"""
+SELECT count(*)::BIGINT AS count, word
+FROM (SELECT lower(unnest({_WORDS})) AS word FROM text_lines)
+GROUP BY word
+"""
+
+RANKED_TOKEN_COUNT_SQL = """
+SELECT count(*)::BIGINT AS count, word
+FROM (SELECT unnest(regexp_extract_all(split_part(line, chr(9), 1), '[^ ",()*]+')) AS word
+      FROM text_lines)
+GROUP BY word
+ORDER BY count DESC, word
+"""
+
+GREP_LICENSE_SQL = """
+SELECT line FROM text_lines WHERE contains(line, 'License') ORDER BY line
+"""
+
+WORD_COUNT_PER_FILE_SQL = f"""
+SELECT source_file, word, count(*)::BIGINT AS count
+FROM (SELECT source_file, lower(unnest({_WORDS})) AS word FROM text_lines)
+GROUP BY source_file, word
+"""
+
+GREP_LICENSE_COUNT_PER_FILE_SQL = """
+SELECT source_file,
+       count(*) FILTER (WHERE contains(line, 'License'))::BIGINT AS matched,
+       count(*) FILTER (WHERE NOT contains(line, 'License'))::BIGINT AS unmatched
+FROM text_lines GROUP BY source_file
+"""
+
+TOP_100_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count
+FROM ({WORD_COUNT_SQL}) c
+ORDER BY count DESC, word
+LIMIT 100
+"""
+
+BIGRAM_COUNT_SQL = f"""
+WITH w AS (SELECT list_transform({_WORDS}, lambda x: lower(x)) AS ws FROM text_lines)
+SELECT ws[i] AS first, ws[i + 1] AS second, count(*)::BIGINT AS count
+FROM (SELECT ws, unnest(range(1, len(ws))) AS i FROM w)
+GROUP BY 1, 2
+"""
+
+REPEATED_LINES_SQL = """
+WITH p AS (SELECT DISTINCT source_file, byte_offset, line FROM text_lines)
+SELECT line, count(*)::BIGINT AS places, count(DISTINCT source_file)::BIGINT AS files
+FROM p GROUP BY line HAVING count(*) >= 2
+"""
+
+INVERTED_INDEX_SQL = f"""
+SELECT word, list(DISTINCT source_file ORDER BY source_file) AS files,
+       count(DISTINCT source_file)::BIGINT AS n_files
+FROM (SELECT source_file, lower(unnest({_WORDS})) AS word FROM text_lines)
+GROUP BY word
+"""
+
+TFIDF_TOP_5_TERMS_SQL = f"""
+WITH tf AS (SELECT source_file, word, count(*) AS tf
+            FROM (SELECT source_file, lower(unnest({_WORDS})) AS word FROM text_lines)
+            GROUP BY source_file, word),
+     df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+     s AS (SELECT tf.source_file, tf.word,
+                  tf.tf * ln((SELECT count(DISTINCT source_file) FROM text_lines) / df.df) AS score
+           FROM tf JOIN df USING (word)),
+     r AS (SELECT source_file, row_number() OVER (PARTITION BY source_file
+                                                  ORDER BY round(score, 9) DESC, word) AS rank,
+                  word, score FROM s)
+SELECT source_file, rank::INT AS rank, word, score FROM r WHERE rank <= 5
+"""
+
+# Code points of a line: each non-ASCII character counts as one.
+_CODE_POINTS = r"strlen(regexp_replace(line, '[^\x00-\x7F]', '_', 'g'))"
+
+LINE_LENGTH_STATS_SQL = f"""
+SELECT source_file, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE line = '')::BIGINT AS empty_lines,
+       max({_CODE_POINTS})::BIGINT AS max_chars,
+       avg({_CODE_POINTS})::DOUBLE AS mean_chars
+FROM text_lines GROUP BY source_file
+"""
+
+GREP_LICENSE_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT lower(unnest({_WORDS})) AS word FROM text_lines WHERE contains(line, 'License'))
+GROUP BY word
+"""
+
+GREP_DEFAULT_TERMS_SQL = """
+SELECT t.term, (SELECT count(*) FROM text_lines WHERE contains(line, t.term))::BIGINT AS lines
+FROM (VALUES ('the'), ('License'), ('café'), (chr(9))) t(term)
+"""
