@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linecraft.functions.logtime import APACHE_TIME_SHAPE as _TIME_SHAPE
 from linecraft.functions.logtime import (
     apache_epoch_seconds,
     civil_days,
@@ -31,7 +32,9 @@ from linecraft.operators.topk import top_k
 from linecraft.sinks import render_format, write_lines, write_replacing, write_tuples
 from linecraft.sources.lines import distinct_places
 from linecraft.sources.weblog import (
+    COMBINED_LOG_PATTERN,
     PARSED_COLUMNS,
+    RAW_LOG_PATTERN,
     RAW_COLUMNS,
     parsed_rows,
     parsed_rows_with_flag,
@@ -453,3 +456,222 @@ def read_loaded_log(spark: SparkSession, table_dir: str, quarantined: bool = Fal
     if quarantined:
         return rows.select("source_file", "byte_offset", "line")
     return rows.select("source_file", "byte_offset", *PARSED_COLUMNS)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Statements over a view named ``weblog_lines``, with the default parameters.
+# DuckDB's regex engine differs from Java's in two classes: its \S also
+# matches a vertical tab and its . also matches \r, U+0085, U+2028 and U+2029.
+# The patterns below spell the Java classes out so both engines agree.
+
+_NONSPACE = r"[^ \t\n\x0B\f\r]"
+_ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+_COMBINED_SQL_PATTERN = (COMBINED_LOG_PATTERN.replace(r"\S", _NONSPACE)
+                         .replace("(.+?)", f"({_ANY}+?)").replace("(.*)", f"({_ANY}*)"))
+_RAW_SQL_PATTERN = RAW_LOG_PATTERN.replace("(?: (", "( (", 1)
+
+_PARSED_NAMES = ", ".join(f"'{c}'" for c in PARSED_COLUMNS)
+_RAW_NAMES = ", ".join(f"'{c}'" for c in (*RAW_COLUMNS[:7], "tail", "referer", "agent"))
+
+PARSED_ROWS_SQL = f"""
+WITH m AS (SELECT source_file, byte_offset, line FROM weblog_lines
+           WHERE regexp_full_match(line, '{_COMBINED_SQL_PATTERN}')),
+     x AS (SELECT source_file, byte_offset,
+                  regexp_extract(line, '^(?:{_COMBINED_SQL_PATTERN})$', [{_PARSED_NAMES}]) AS s
+           FROM m),
+     parsed AS (SELECT source_file, byte_offset, {", ".join(f"s.{c} AS {c}" for c in PARSED_COLUMNS)}
+                FROM x),
+     parsed_t AS (SELECT *,
+                  CASE WHEN regexp_full_match("time", '{_TIME_SHAPE}')
+                       THEN epoch(try_strptime("time", '%d/%b/%Y:%H:%M:%S %z'))::BIGINT END AS ts,
+                  CASE WHEN regexp_full_match(bytes, '[0-9]+') THEN try_cast(bytes AS BIGINT) END
+                    AS bytes_n
+                  FROM parsed)
+"""
+
+RAW_ROWS_SQL = f"""
+WITH x AS (SELECT source_file, byte_offset, regexp_full_match(line, '{_RAW_SQL_PATTERN}') AS ok,
+                  regexp_extract(line, '^(?:{_RAW_SQL_PATTERN})$', [{_RAW_NAMES}]) AS s
+           FROM weblog_lines),
+     raw AS (SELECT source_file, byte_offset,
+                    {", ".join(f"CASE WHEN ok THEN s.{c} END AS {c}" for c in RAW_COLUMNS[:7])},
+                    CASE WHEN ok AND s.tail <> '' THEN s.referer END AS referer,
+                    CASE WHEN ok AND s.tail <> '' THEN s.agent END AS agent
+             FROM x)
+"""
+
+_P11 = ", ".join(PARSED_COLUMNS)
+_R9 = ", ".join(RAW_COLUMNS)
+
+
+def _utc_ts(seconds: str) -> str:
+    return f"make_timestamp(({seconds})::BIGINT * 1000000)"
+
+
+def _utc_date(seconds: str) -> str:
+    return f"(DATE '1970-01-01' + floor(({seconds}) / 86400)::INTEGER)"
+
+
+def _prefix(text: str, n: int = 5) -> str:
+    return f"regexp_extract({text}, '^(?s:.{{0,{n}}})')"
+
+
+PARSE_ACCESS_LOG_SQL = PARSED_ROWS_SQL + f"SELECT {_P11} FROM parsed"
+
+RAW_LOG_TABLE_SQL = RAW_ROWS_SQL + f"SELECT {_R9} FROM raw"
+
+SUSPICIOUS_URIS_SQL = PARSED_ROWS_SQL + f"SELECT {_P11} FROM parsed WHERE contains(uri, '=http')"
+
+URI_REGEX_DEFAULT_SQL = SUSPICIOUS_URIS_SQL
+
+SUSPICIOUS_REQUESTS_SQL = RAW_ROWS_SQL + f"SELECT {_R9} FROM raw WHERE contains(request, '=http')"
+
+TOP_10_DAYS_SQL = PARSED_ROWS_SQL + r"""
+SELECT day, count(day)::BIGINT AS cnt
+FROM (SELECT CASE WHEN regexp_matches("time", '^(\d+/\w+)/')
+                  THEN regexp_extract("time", '^(\d+/\w+)/', 1) END AS day FROM parsed)
+GROUP BY day ORDER BY cnt DESC, day ASC NULLS LAST LIMIT 10
+"""
+
+TOP_10_DAYS_RAW_SQL = RAW_ROWS_SQL + r"""
+SELECT day, count(*)::BIGINT AS cnt
+FROM (SELECT CASE WHEN "time" IS NOT NULL THEN regexp_extract("time", '^\[(\d+/\w+)/', 1) END AS day
+      FROM raw)
+GROUP BY day ORDER BY cnt DESC, day ASC NULLS LAST LIMIT 10
+"""
+
+_SIZE = r"""CASE WHEN regexp_full_match(bytes, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)')
+                 THEN try_cast(bytes AS DOUBLE) END"""
+
+SESSION_STATS_SQL = PARSED_ROWS_SQL + f"""
+, sessions AS (
+SELECT remote_addr, {_prefix("user_agent")} AS user_agent, count(*)::BIGINT AS cnt,
+       avg({_SIZE}) AS avg_bytes, max({_SIZE}) AS max_bytes
+FROM parsed GROUP BY 1, 2)
+"""
+
+TOP_2_SESSIONS_SQL = SESSION_STATS_SQL + """
+SELECT * FROM sessions ORDER BY cnt DESC, remote_addr, user_agent LIMIT 2
+"""
+
+SESSION_LISTING_SQL = RAW_ROWS_SQL + f"""
+SELECT host, {_prefix("agent")} AS agent, request, status, size FROM raw
+"""
+
+RENDER_LOG_LINES_SQL = RAW_ROWS_SQL + f"""
+SELECT concat_ws(' ', {", ".join(f"coalesce({c}, '-')" for c in RAW_COLUMNS)}) AS line FROM raw
+"""
+
+STATUS_COUNTS_SQL = PARSED_ROWS_SQL + """
+SELECT status, count(*)::BIGINT AS hits, coalesce(sum(bytes_n), 0)::BIGINT AS bytes
+FROM parsed_t GROUP BY status
+"""
+
+HOURLY_HITS_SQL = PARSED_ROWS_SQL + f"""
+SELECT {_utc_ts("floor(ts / 3600) * 3600")} AS hour, count(*)::BIGINT AS hits,
+       count(DISTINCT remote_addr)::BIGINT AS visitors, coalesce(sum(bytes_n), 0)::BIGINT AS bytes
+FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DAILY_HITS_UTC_SQL = PARSED_ROWS_SQL + f"""
+SELECT {_utc_date("ts")} AS day, count(*)::BIGINT AS hits,
+       count(DISTINCT remote_addr)::BIGINT AS visitors, coalesce(sum(bytes_n), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE starts_with(status, '5'))::BIGINT AS server_errors
+FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+HITS_PER_ADDRESS_DAY_SQL = PARSED_ROWS_SQL + f"""
+SELECT remote_addr, {_utc_date("ts")} AS day, count(*)::BIGINT AS hits,
+       coalesce(sum(bytes_n), 0)::BIGINT AS bytes
+FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _top_sql(key: str, where: str = "TRUE", extra: str = "") -> str:
+    return PARSED_ROWS_SQL + f"""
+SELECT row_number() OVER (ORDER BY hits DESC, {key})::INT AS rank, {key}, hits{extra and ', ' + extra.split(' AS ')[-1]}
+FROM (SELECT {key}, count(*)::BIGINT AS hits{extra and ', ' + extra} FROM parsed WHERE {where} GROUP BY {key})
+ORDER BY hits DESC, {key} LIMIT 20
+"""
+
+
+TOP_20_URIS_SQL = _top_sql("uri")
+TOP_20_REFERERS_SQL = _top_sql("referer", "referer NOT IN ('-', '')")
+TOP_20_AGENTS_SQL = _top_sql("user_agent", extra="count(DISTINCT remote_addr)::BIGINT AS addresses")
+
+ERROR_RATE_BY_URI_SQL = PARSED_ROWS_SQL + """
+SELECT uri, count(*)::BIGINT AS hits,
+       count(*) FILTER (WHERE starts_with(status, '4') OR starts_with(status, '5'))::BIGINT AS errors,
+       count(*) FILTER (WHERE starts_with(status, '4') OR starts_with(status, '5')) / count(*) AS error_rate
+FROM parsed GROUP BY uri HAVING count(*) >= 100
+"""
+
+REQUEST_MIX_SQL = PARSED_ROWS_SQL + """
+SELECT method, proto, count(*)::BIGINT AS hits FROM parsed GROUP BY 1, 2
+"""
+
+REFERER_URI_EDGES_SQL = PARSED_ROWS_SQL + """
+SELECT referer, uri, count(*)::BIGINT AS hits FROM parsed
+WHERE referer NOT IN ('-', '') GROUP BY 1, 2
+"""
+
+SUSPICIOUS_BY_ADDRESS_SQL = PARSED_ROWS_SQL + f"""
+SELECT remote_addr, count(*)::BIGINT AS attempts, count(DISTINCT uri)::BIGINT AS uris,
+       {_utc_ts("min(ts)")} AS first_seen, {_utc_ts("max(ts)")} AS last_seen
+FROM parsed_t WHERE contains(uri, '=http') GROUP BY remote_addr
+"""
+
+SUSPICIOUS_SESSIONS_SQL = PARSED_ROWS_SQL + f"""
+SELECT remote_addr, {_prefix("user_agent")} AS user_agent, count(*)::BIGINT AS cnt,
+       count(*) FILTER (WHERE contains(uri, '=http'))::BIGINT AS suspicious, max(bytes_n) AS max_bytes
+FROM parsed_t GROUP BY 1, 2 HAVING count(*) FILTER (WHERE contains(uri, '=http')) >= 1
+"""
+
+GAP_SESSIONS_30_MIN_SQL = PARSED_ROWS_SQL + f"""
+, e AS (SELECT remote_addr, user_agent, ts, bytes_n FROM parsed_t WHERE ts IS NOT NULL),
+  g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS nw
+        FROM e WINDOW w AS (PARTITION BY remote_addr, user_agent ORDER BY ts)),
+  s AS (SELECT *, sum(nw) OVER (PARTITION BY remote_addr, user_agent ORDER BY ts
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT remote_addr, user_agent, {_utc_ts("min(ts)")} AS session_start,
+       {_utc_ts("max(ts)")} AS session_end, count(*)::BIGINT AS hits,
+       coalesce(sum(bytes_n), 0)::BIGINT AS bytes
+FROM s GROUP BY remote_addr, user_agent, sid
+"""
+
+NEW_VISITORS_PER_DAY_SQL = PARSED_ROWS_SQL + f"""
+, v AS (SELECT DISTINCT remote_addr, floor(ts / 86400)::BIGINT AS d FROM parsed_t WHERE ts IS NOT NULL),
+  f AS (SELECT remote_addr, min(d) AS fd FROM v GROUP BY remote_addr)
+SELECT (DATE '1970-01-01' + d::INTEGER) AS day, count(*)::BIGINT AS visitors,
+       count(*) FILTER (WHERE d = fd)::BIGINT AS new_visitors,
+       count(*) FILTER (WHERE d <> fd)::BIGINT AS returning
+FROM v JOIN f USING (remote_addr) GROUP BY d
+"""
+
+MALFORMED_LOG_LINES_SQL = f"""
+SELECT DISTINCT source_file, byte_offset, line FROM weblog_lines
+WHERE NOT regexp_full_match(line, '{_COMBINED_SQL_PATTERN}')
+"""
+
+DEDUP_LOG_LINES_SQL = "SELECT DISTINCT source_file, byte_offset, line FROM weblog_lines"
+
+LATE_LOG_LINES_SQL = PARSED_ROWS_SQL + """
+, l AS (SELECT source_file, ts,
+               (try_strptime(right(source_file, 8), '%Y%m%d')::DATE - DATE '1970-01-01') AS fd
+        FROM parsed_t)
+SELECT source_file, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE ts IS NOT NULL AND floor(ts / 86400) < fd)::BIGINT AS late,
+       max(CASE WHEN ts IS NOT NULL AND floor(ts / 86400) < fd THEN fd * 86400 - ts END)::BIGINT
+         AS max_late_seconds
+FROM l GROUP BY source_file
+"""
+
+INCREMENTAL_LOG_LOAD_SQL = PARSED_ROWS_SQL + f"""
+SELECT DISTINCT source_file, byte_offset, {_P11} FROM parsed
+"""
+
+ACCESS_LOG_REPORTS_SQL = f"""
+SELECT 'bad' AS report, count(*)::BIGINT AS rows FROM ({SUSPICIOUS_URIS_SQL})
+UNION ALL SELECT 'day', count(*)::BIGINT FROM ({TOP_10_DAYS_SQL})
+UNION ALL SELECT 'session', count(*)::BIGINT FROM ({TOP_2_SESSIONS_SQL})
+"""
