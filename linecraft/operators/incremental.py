@@ -59,6 +59,8 @@ def load_new_files(lines: DataFrame, table_dir: str,
     new_files = (lines.select("source_file").distinct()
                  .join(loaded_files(spark, table_dir).select("source_file"),
                        "source_file", "left_anti"))
+    if new_files.isEmpty():
+        return None
     run_id = "r" + uuid.uuid4().hex
     rows = distinct_places(lines.join(new_files, "source_file", "left_semi"))
     stored = prepare(rows).withColumn("run_id", F.lit(run_id))

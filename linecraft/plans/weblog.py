@@ -74,7 +74,8 @@ def _timed(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("ts_s", epoch_seconds())
 
 
-_VALID = F.count("ts_s").alias("_valid")
+def _valid() -> Column:
+    return F.count("ts_s").alias("_valid")
 
 
 def _drop_invalid(df: DataFrame) -> DataFrame:
@@ -267,7 +268,7 @@ def hourly_hits(parsed: DataFrame) -> DataFrame:
     """Per UTC hour: ``hits``, distinct ``visitors`` and ``bytes``."""
     return (_timed(parsed).withColumn("hour", truncate_seconds(F.col("ts_s"), 3600))
             .groupBy("hour")
-            .agg(_VALID, F.count(F.lit(1)).alias("hits"),
+            .agg(_valid(), F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("remote_addr").alias("visitors"), _sum0(bytes_n()).alias("bytes"))
             .transform(_drop_invalid))
 
@@ -277,7 +278,7 @@ def daily_hits_utc(parsed: DataFrame) -> DataFrame:
     ``server_errors`` (status starting with 5)."""
     return (_timed(parsed).withColumn("day", utc_date_of_seconds(F.col("ts_s")))
             .groupBy("day")
-            .agg(_VALID, F.count(F.lit(1)).alias("hits"),
+            .agg(_valid(), F.count(F.lit(1)).alias("hits"),
                  F.count_distinct("remote_addr").alias("visitors"), _sum0(bytes_n()).alias("bytes"),
                  F.count_if(F.col("status").startswith("5")).alias("server_errors"))
             .transform(_drop_invalid))
@@ -287,7 +288,7 @@ def hits_per_address_day(parsed: DataFrame) -> DataFrame:
     """Per address and UTC date: ``hits`` and ``bytes``."""
     return (_timed(parsed).withColumn("day", utc_date_of_seconds(F.col("ts_s")))
             .groupBy("remote_addr", "day")
-            .agg(_VALID, F.count(F.lit(1)).alias("hits"), _sum0(bytes_n()).alias("bytes"))
+            .agg(_valid(), F.count(F.lit(1)).alias("hits"), _sum0(bytes_n()).alias("bytes"))
             .transform(_drop_invalid))
 
 
@@ -399,7 +400,7 @@ def approx_distinct_visitors_per_day(parsed: DataFrame, rsd: float = 0.01) -> Da
     """Per UTC date, a HyperLogLog++ estimate of distinct addresses."""
     return (_timed(parsed).withColumn("day", utc_date_of_seconds(F.col("ts_s")))
             .groupBy("day")
-            .agg(_VALID,
+            .agg(_valid(),
                  F.approx_count_distinct("remote_addr", rsd).cast("double").alias("visitors_est"))
             .transform(_drop_invalid))
 
