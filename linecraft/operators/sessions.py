@@ -62,9 +62,18 @@ def gap_sessions(events: DataFrame, visitor: list[str], seconds: str = "ts_s",
               .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"),
                    F.sum("hits").alias("hits"),
                    *[F.sum(out).alias(out) for out in weights]))
-    merged = (_cut(pieces, list(visitor), "_s", "_e", gap)
+    pieces = pieces.withColumnRenamed("_s", "start_s").withColumnRenamed("_e", "end_s")
+    return merge_sessions(pieces, list(visitor), gap, list(weights))
+
+
+def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[str]) -> DataFrame:
+    """Merge session pieces ``(*visitor, start_s, end_s, hits, *sums)`` of
+    each visitor whose gap is at most ``gap`` seconds; pieces may overlap.
+    A visitor has few pieces (bounded by its time span over the gap), so
+    one window per visitor is small."""
+    merged = (_cut(pieces, list(visitor), "start_s", "end_s", gap)
               .groupBy(*visitor, "_sid")
-              .agg(F.min("_s").alias("start_s"), F.max("_e").alias("end_s"),
-                   F.sum("hits").alias("hits"),
-                   *[F.coalesce(F.sum(out), F.lit(0)).cast("long").alias(out) for out in weights]))
-    return merged.select(*visitor, "start_s", "end_s", "hits", *weights)
+              .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"),
+                   F.sum("hits").cast("long").alias("hits"),
+                   *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums]))
+    return merged.select(*visitor, "start_s", "end_s", "hits", *sums)

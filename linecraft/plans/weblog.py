@@ -676,3 +676,13 @@ SELECT 'bad' AS report, count(*)::BIGINT AS rows FROM ({SUSPICIOUS_URIS_SQL})
 UNION ALL SELECT 'day', count(*)::BIGINT FROM ({TOP_10_DAYS_SQL})
 UNION ALL SELECT 'session', count(*)::BIGINT FROM ({TOP_2_SESSIONS_SQL})
 """
+
+HITS_PER_MINUTE_SQL = PARSED_ROWS_SQL + f"""
+SELECT {_utc_ts("floor(ts / 60) * 60")} AS window_start, count(*)::BIGINT AS hits,
+       coalesce(sum(bytes_n), 0)::BIGINT AS bytes
+FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+SUSPICIOUS_REQUESTS_PER_PLACE_SQL = RAW_ROWS_SQL + f"""
+SELECT DISTINCT source_file, byte_offset, {_R9} FROM raw WHERE contains(request, '=http')
+"""

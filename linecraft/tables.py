@@ -307,3 +307,69 @@ def incremental_log_load(spark, base_dir):
     table_dir = new_run_dir(spark, "log-load")
     weblog.run_incremental_log_load(lines(spark, base_dir, WEBLOG), table_dir)
     return weblog.read_loaded_log(spark, table_dir)
+
+
+# -- streams ------------------------------------------------------------------------
+# Each stream processes everything that has arrived in the table folder and
+# stops (an "available now" trigger), then the output table is read back.
+
+def _watch_path(path: str) -> str:
+    """The file stream source watches folders or glob patterns; a table kept
+    as one file is watched through a glob that matches only that file."""
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _stream(spark, base_dir, table, start, read, label, **kw):
+    from linecraft.streaming.jobs import read_line_stream
+
+    run = new_run_dir(spark, label)
+    source = read_line_stream(spark, _watch_path(table_path(base_dir, table)))
+    query = start(source, f"{run}/out", f"{run}/checkpoint", trigger={"availableNow": True}, **kw)
+    query.awaitTermination()
+    return read(spark, f"{run}/out")
+
+
+def word_count_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, TEXT, jobs.start_word_count, jobs.read_word_count, "word-count-stream")
+
+
+def grep_stream(spark, base_dir, term=DEFAULT_TERM):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, TEXT, lambda src, out, cp, **kw: jobs.start_grep(src, term, out, cp, **kw),
+                   jobs.read_grep, "grep-stream")
+
+
+def suspicious_requests_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, WEBLOG, jobs.start_suspicious_requests,
+                   jobs.read_suspicious_requests, "suspicious-stream")
+
+
+def hits_per_minute_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, WEBLOG, jobs.start_hits_per_minute, jobs.read_hits_per_minute,
+                   "minute-stream")
+
+
+def gap_sessions_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, WEBLOG, jobs.start_gap_sessions, jobs.read_gap_sessions,
+                   "sessions-stream")
+
+
+def top_days_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, WEBLOG, jobs.start_top_days, jobs.read_top_days, "days-stream")
+
+
+def latest_updates_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, UPDATES, jobs.start_latest_updates, jobs.read_latest_updates,
+                   "updates-stream")
+
+
+def weblog_ingest_stream(spark, base_dir):
+    from linecraft.streaming import jobs
+    return _stream(spark, base_dir, WEBLOG, jobs.start_weblog_ingest, jobs.read_weblog_ingest,
+                   "ingest-stream")
