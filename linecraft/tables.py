@@ -373,3 +373,30 @@ def weblog_ingest_stream(spark, base_dir):
     from linecraft.streaming import jobs
     return _stream(spark, base_dir, WEBLOG, jobs.start_weblog_ingest, jobs.read_weblog_ingest,
                    "ingest-stream")
+
+
+# -- analytics ----------------------------------------------------------------------
+
+def referer_components(spark, base_dir):
+    from linecraft.plans import analytics
+    return analytics.referer_components(referer_uri_edges(spark, base_dir))
+
+
+def referer_page_rank(spark, base_dir):
+    from linecraft.plans import analytics
+    return analytics.referer_page_rank(referer_uri_edges(spark, base_dir))
+
+
+def session_clusters(spark, base_dir):
+    from linecraft.plans import analytics
+    return analytics.session_clusters(parsed(spark, base_dir))
+
+
+def daily_traffic_forecast(spark, base_dir):
+    from linecraft.plans import analytics
+    return analytics.daily_traffic_forecast(parsed(spark, base_dir))
+
+
+def anomalous_visitors(spark, base_dir):
+    from linecraft.plans import analytics
+    return analytics.anomalous_visitors(parsed(spark, base_dir))
