@@ -52,10 +52,19 @@ def grep_counters(lines: DataFrame, term: str) -> DataFrame:
     return lines.agg(F.count_if(hit).alias("matched"), F.count_if(~hit).alias("no_match"))
 
 
+def grep_sorted(lines: DataFrame, term: str) -> DataFrame:
+    """The matching lines in ascending byte order, a total order across
+    partitions.  The place of each row breaks ties, so the range partitioner
+    can split a line that repeats millions of times (the empty line) over
+    several tasks instead of sorting all its copies in one."""
+    tie = [c for c in ("source_file", "byte_offset") if c in lines.columns]
+    return lines.filter(matches(term)).orderBy("line", *tie).select("line")
+
+
 def run_grep(lines: DataFrame, term: str, out_dir: str) -> dict:
     """Write the matching lines in ascending byte order (a total order across
     part files) to the new folder ``out_dir`` and return the counters."""
-    write_lines(grep(lines, term).orderBy("line"), out_dir)
+    write_lines(grep_sorted(lines, term), out_dir)
     row = grep_counters(lines, term).first()
     return {"matched": row["matched"], "no_match": row["no_match"]}
 

@@ -50,7 +50,7 @@ def raw(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- text ------------------------------------------------------------------------
 
 def grep(spark, base_dir, term=DEFAULT_TERM):
-    return text.grep(lines(spark, base_dir, TEXT), term).orderBy("line")
+    return text.grep_sorted(lines(spark, base_dir, TEXT), term)
 
 
 def word_count(spark, base_dir):
