@@ -686,3 +686,46 @@ FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1
 SUSPICIOUS_REQUESTS_PER_PLACE_SQL = RAW_ROWS_SQL + f"""
 SELECT DISTINCT source_file, byte_offset, {_R9} FROM raw WHERE contains(request, '=http')
 """
+
+
+# -- writers ----------------------------------------------------------------------------
+
+def run_suspicious_uris(parsed: DataFrame, out_dir: str, marker: str = MARKER) -> None:
+    """Write suspicious parsed rows as tab-separated text to a new folder."""
+    write_tuples(suspicious_uris(parsed, marker), out_dir)
+
+
+def run_suspicious_requests(raw: DataFrame, out_dir: str, marker: str = MARKER) -> None:
+    """Replace ``out_dir`` with the suspicious raw rows (Ctrl-A separated,
+    NULL as ``\\N``)."""
+    write_replacing(suspicious_requests(raw, marker), out_dir)
+
+
+def run_top_days(parsed: DataFrame, out_dir: str, k: int = 10) -> None:
+    """Write the busiest days as tab-separated text to a new folder."""
+    write_tuples(top_days(parsed, k), out_dir)
+
+
+def run_top_days_raw(raw: DataFrame, out_dir: str, k: int = 10) -> None:
+    """Replace ``out_dir`` with the busiest days over raw rows."""
+    write_replacing(top_days_raw(raw, k), out_dir)
+
+
+def run_top_sessions(parsed: DataFrame, out_dir: str, k: int = 2, prefix: int = 5) -> None:
+    """Write the busiest sessions as tab-separated text to a new folder."""
+    write_tuples(top_sessions(parsed, k, prefix), out_dir)
+
+
+def run_render_log_lines(raw: DataFrame, out_dir: str) -> None:
+    """Write the rendered log lines as text to a new folder."""
+    write_lines(render_log_lines(raw), out_dir)
+
+
+def run_malformed_log_lines(lines: DataFrame, out_dir: str) -> None:
+    """Store the quarantined lines as their own Parquet table."""
+    malformed_log_lines(lines).write.mode("errorifexists").parquet(out_dir)
+
+
+def run_dedup_log_lines(lines: DataFrame, out_dir: str) -> None:
+    """Store the de-duplicated lines as a Parquet table."""
+    dedup_log_lines(lines).write.mode("errorifexists").parquet(out_dir)

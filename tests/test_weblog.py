@@ -188,3 +188,28 @@ def test_new_visitors(spark):
     lines = line_table(spark, [LOG[0], LOG[1], LOG[2]])
     got = sorted((str(d), v, n, r) for d, v, n, r in rows(weblog.new_visitors_per_day(parsed_rows(lines))))
     assert got == [("2011-10-11", 1, 1, 0)]
+
+
+def _lines_of(folder):
+    out = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        out += open(path, encoding="utf-8").read().splitlines()
+    return out
+
+
+def test_writers_formats_and_modes(spark, log, out_dir):
+    parsed, raw = parsed_rows(log), raw_rows(log)
+    weblog.run_top_days(parsed, out_dir + "/days")
+    assert sorted(_lines_of(out_dir + "/days")) == ["10/Oct\t1", "11/Oct\t1"]
+    with pytest.raises(Exception):
+        weblog.run_top_days(parsed, out_dir + "/days")
+    weblog.run_top_days_raw(raw, out_dir + "/raw_days")
+    weblog.run_top_days_raw(raw, out_dir + "/raw_days")
+    assert sorted(_lines_of(out_dir + "/raw_days")) == sorted(["11/Oct\x012", "\x011", "10/Oct\x011", "\\N\x011"])
+    weblog.run_suspicious_requests(raw, out_dir + "/bad")
+    (bad,) = _lines_of(out_dir + "/bad")
+    assert bad.split("\x01")[4] == '"GET /a?u=http://example.net HTTP/1.1"'
+    weblog.run_render_log_lines(raw, out_dir + "/render")
+    assert _lines_of(out_dir + "/render")[0] == LOG[0]
+    weblog.run_malformed_log_lines(log, out_dir + "/malformed")
+    assert spark.read.parquet(out_dir + "/malformed").count() == 3
