@@ -343,6 +343,41 @@ def referer_uri_edges(parsed: DataFrame) -> DataFrame:
     return _with_referer(parsed).groupBy("referer", "uri").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def status_mix_per_day(parsed: DataFrame) -> DataFrame:
+    """Per UTC date, requests by status class: ``(day, hits, ok, redirects,
+    client_errors, server_errors, other, error_share)``, classes taken from
+    the first character of the status (2, 3, 4, 5; anything else is other)
+    and ``error_share`` the 4xx and 5xx rows over all rows."""
+    first = F.substring("status", 1, 1)
+    klass = {"ok": "2", "redirects": "3", "client_errors": "4", "server_errors": "5"}
+    return (_timed(parsed).withColumn("day", utc_date_of_seconds(F.col("ts_s")))
+            .groupBy("day")
+            .agg(_valid(), F.count(F.lit(1)).alias("hits"),
+                 *[F.count_if(first == v).alias(n) for n, v in klass.items()],
+                 F.count_if(~first.isin(*klass.values())).alias("other"))
+            .transform(_drop_invalid)
+            .withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("hits")))
+
+
+# Agent words that mark automated clients (crawlers, fetch tools, libraries).
+CRAWLER_MARKERS = ("bot", "crawl", "spider", "index", "wget", "curl", "python", "libwww", "java")
+
+
+def agent_families(parsed: DataFrame) -> DataFrame:
+    """Traffic per user-agent family, the agent text before its first ``/``
+    or space: ``(family, hits, bytes, addresses, crawler_hits,
+    crawler_share)``.  A row counts as a crawler when its agent contains
+    one of ``CRAWLER_MARKERS`` in any case."""
+    agent = F.col("user_agent")
+    crawler = F.lower(agent).rlike("|".join(CRAWLER_MARKERS))
+    family = F.regexp_extract(agent, r"^[^/ ]*", 0)
+    return (parsed.groupBy(family.alias("family"))
+            .agg(F.count(F.lit(1)).alias("hits"), _sum0(bytes_n()).alias("bytes"),
+                 F.count_distinct("remote_addr").alias("addresses"),
+                 F.count_if(crawler).alias("crawler_hits"))
+            .withColumn("crawler_share", F.col("crawler_hits") / F.col("hits")))
+
+
 # -- visitors and sessions over time ----------------------------------------------
 
 def gap_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -729,3 +764,24 @@ def run_malformed_log_lines(lines: DataFrame, out_dir: str) -> None:
 def run_dedup_log_lines(lines: DataFrame, out_dir: str) -> None:
     """Store the de-duplicated lines as a Parquet table."""
     dedup_log_lines(lines).write.mode("errorifexists").parquet(out_dir)
+
+STATUS_MIX_PER_DAY_SQL = PARSED_ROWS_SQL + f"""
+SELECT {_utc_date("ts")} AS day, count(*)::BIGINT AS hits,
+       count(*) FILTER (WHERE left(status, 1) = '2')::BIGINT AS ok,
+       count(*) FILTER (WHERE left(status, 1) = '3')::BIGINT AS redirects,
+       count(*) FILTER (WHERE left(status, 1) = '4')::BIGINT AS client_errors,
+       count(*) FILTER (WHERE left(status, 1) = '5')::BIGINT AS server_errors,
+       count(*) FILTER (WHERE left(status, 1) NOT IN ('2', '3', '4', '5'))::BIGINT AS other,
+       count(*) FILTER (WHERE left(status, 1) IN ('4', '5')) / count(*) AS error_share
+FROM parsed_t WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+AGENT_FAMILIES_SQL = PARSED_ROWS_SQL + f"""
+SELECT regexp_extract(user_agent, '^[^/ ]*') AS family, count(*)::BIGINT AS hits,
+       coalesce(sum(bytes_n), 0)::BIGINT AS bytes, count(DISTINCT remote_addr)::BIGINT AS addresses,
+       count(*) FILTER (WHERE regexp_matches(lower(user_agent), '{"|".join(CRAWLER_MARKERS)}'))::BIGINT
+         AS crawler_hits,
+       count(*) FILTER (WHERE regexp_matches(lower(user_agent), '{"|".join(CRAWLER_MARKERS)}')) / count(*)
+         AS crawler_share
+FROM parsed_t GROUP BY 1
+"""

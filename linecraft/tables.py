@@ -279,6 +279,14 @@ def referer_uri_edges(spark, base_dir):
     return weblog.referer_uri_edges(parsed(spark, base_dir))
 
 
+def status_mix_per_day(spark, base_dir):
+    return weblog.status_mix_per_day(parsed(spark, base_dir))
+
+
+def agent_families(spark, base_dir):
+    return weblog.agent_families(parsed(spark, base_dir))
+
+
 def gap_sessions(spark, base_dir):
     return weblog.gap_sessions(parsed(spark, base_dir))
 

@@ -63,6 +63,8 @@ CASES = {
     "dedup_log_lines": (tables.dedup_log_lines, weblog.DEDUP_LOG_LINES_SQL),
     "late_log_lines": (tables.late_log_lines, weblog.LATE_LOG_LINES_SQL),
     "incremental_log_load": (tables.incremental_log_load, weblog.INCREMENTAL_LOG_LOAD_SQL),
+    "status_mix_per_day": (tables.status_mix_per_day, weblog.STATUS_MIX_PER_DAY_SQL),
+    "agent_families": (tables.agent_families, weblog.AGENT_FAMILIES_SQL),
 }
 
 
