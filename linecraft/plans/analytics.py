@@ -37,7 +37,8 @@ def referer_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
              .filter(F.col("a") != F.col("b")).distinct())
     links.write.parquet(f"{run}/links")
     links = spark.read.parquet(f"{run}/links")
-    nodes = links.select(F.col("a").alias("node")).distinct()
+    nodes = (pairs.select(F.col("a").alias("node"))
+             .unionByName(pairs.select(F.col("b").alias("node"))).distinct())
     labels = nodes.withColumn("label", F.col("node"))
     path = f"{run}/labels-0"
     labels.write.parquet(path)

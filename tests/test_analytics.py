@@ -35,7 +35,8 @@ def test_components_against_union_find(spark):
         groups.setdefault(find(x), []).append(x)
     expected = sorted((x, min(g), len(g)) for g in groups.values() for x in g)
     got = sorted(rows(analytics.referer_components(edges(spark, pairs))))
-    assert [g for g in got if g[0] != "solo"] == [e for e in expected if e[0] != "solo"]
+    assert got == expected
+    assert ("solo", "solo", 1) in got
 
 
 def test_page_rank_against_power_iteration(spark):

@@ -131,8 +131,8 @@ def test_graph_jobs_on_real_edges(spark, sf_dir):
             parent[max(a, b)] = min(a, b)
     comps = {r.node: (r.component, r.size) for r in tables.referer_components(spark, sf_dir).collect()}
     sizes = Counter(find(x) for x in parent)
-    linked = {x for e in edges if e.referer != e.uri for x in (e.referer, e.uri)}
-    for x in linked:
+    assert set(comps) == set(parent)
+    for x in parent:
         assert comps[x] == (find(x), sizes[find(x)])
     ranks = dict(tables.referer_page_rank(spark, sf_dir).collect())
     assert abs(sum(ranks.values()) - 1) < 1e-9
