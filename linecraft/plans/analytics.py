@@ -94,21 +94,25 @@ def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
     has_out = links.select(F.col("src").alias("page")).distinct().withColumn("has_out", F.lit(True))
     base = nodes.join(has_out, "page", "left").select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     path = f"{run}/rank-0"
-    base.withColumn("rank", F.lit(1.0 / n)).write.parquet(path)
-    for i in range(1, max_iter + 1):
+    base.withColumn("rank", F.lit(1.0 / n)).withColumn("delta", F.lit(float("inf"))).write.parquet(path)
+    for _ in range(max_iter):
         ranks = spark.read.parquet(path)
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        # One pass over the stored ranks gives both the rank held by pages
+        # without out-links and the largest change of the last iteration.
+        stats = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+                          F.max("delta")).first()
+        dangling, moved = stats[0], stats[1]
+        if moved <= tolerance:
+            break
         flow = (links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         new = (ranks.join(flow, "page", "left")
                .select("page", "has_out", F.col("rank").alias("old"),
                        ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
                        .alias("rank")))
-        path = f"{run}/rank-{i}"
+        path = f"{run}/rank-{_ + 1}"
         new.select("page", "has_out", "rank", F.abs(F.col("rank") - F.col("old")).alias("delta")) \
             .write.parquet(path)
-        if spark.read.parquet(path).agg(F.max("delta")).first()[0] <= tolerance:
-            break
     return spark.read.parquet(path).select("page", "rank")
 
 
