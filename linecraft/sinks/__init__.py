@@ -52,10 +52,32 @@ def write_tuples(df: DataFrame, path: str) -> None:
     df.select(render_delimited(df).alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_replacing(df: DataFrame, path: str, sep: str = CTRL_A, null: str = NULL_MARK) -> None:
-    """Replace the folder ``path`` with the rows as text: fields separated
-    by Ctrl-A and NULL written as ``\\N``."""
-    df.select(render_delimited(df, sep, null).alias("value")).write.mode("overwrite").text(path)
+def _version_id() -> str:
+    import time
+    import uuid
+
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_replacing(df: DataFrame, path: str, sep: str = CTRL_A, null: str = NULL_MARK) -> str:
+    """Replace the contents of the folder ``path`` with the rows as text:
+    fields separated by Ctrl-A and NULL written as ``\\N``.
+
+    Nothing is deleted: the rows go to a new version folder
+    ``path/version=<id>`` (ids grow with time), which supersedes every
+    earlier version; ``read_replaced`` returns the current one.  Returns
+    the new version's folder.
+    """
+    target = f"{path.rstrip('/')}/version={_version_id()}"
+    df.select(render_delimited(df, sep, null).alias("value")).write.mode("errorifexists").text(target)
+    return target
+
+
+def read_replaced(spark, path: str) -> DataFrame:
+    """The text lines of the current version written by ``write_replacing``."""
+    versions = spark.read.text(path).select("version").distinct()
+    latest = versions.agg(F.max("version")).scalar()
+    return spark.read.text(path).filter(F.col("version") == latest).select("value")
 
 
 def render_format(cols, sep: str = " ", null: str = "-") -> Column:

@@ -151,9 +151,10 @@ def start_top_days(lines: DataFrame, out: str, checkpoint: str, k: int = 10, tri
 
 
 def read_top_days(spark: SparkSession, out: str) -> DataFrame:
-    full = spark.read.schema(_schema(("day", S), ("cnt", L), ("batch_id", L))).parquet(out)
-    last = full.agg(F.max("batch_id")).scalar()
-    return full.filter(F.col("batch_id") == last).drop("batch_id")
+    """The report of the newest batch."""
+    from linecraft.streaming.tables import read_newest_batch
+
+    return read_newest_batch(spark, out, DAYS_SCHEMA)
 
 
 # -- latest updates -------------------------------------------------------------------

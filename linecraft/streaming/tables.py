@@ -1,8 +1,12 @@
 """Output tables written by micro-batches.
 
-A batch table is a folder of ``batch_id=<n>`` sub-folders.  Each micro-batch
-writes (overwrites) its own sub-folder, which makes a replayed batch
-harmless.  Two ways of reading one back:
+A batch table is a folder of ``batch_id=<n>/attempt=<id>`` sub-folders and a
+``_commits`` table.  Each attempt at a micro-batch writes a new attempt
+folder and then records ``(batch_id, attempt)`` as committed; readers use
+one committed attempt per batch (the latest).  An attempt cut short by a
+failure is never recorded, and Spark replays the batch with the same input,
+so outputs are exactly-once and nothing is overwritten or deleted.  Two ways
+of reading a table back:
 
 * ``read_appended``: every row of every batch (append-style outputs);
 * ``read_latest``: per key, the row of the newest batch, leaving out keys
@@ -20,20 +24,33 @@ from pyspark.errors import AnalysisException
 DELETED = "_deleted"
 
 
+_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()),
+                        T.StructField("attempt", T.StringType())])
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by=()) -> None:
-    """Write one micro-batch's rows as that batch's folder (overwrite)."""
-    writer = df.write.mode("overwrite")
+    """Write one attempt at a micro-batch, then record it as committed."""
+    import uuid
+
+    attempt = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir}/batch_id={batch_id}")
+    writer.parquet(f"{table_dir}/batch_id={batch_id}/attempt={attempt}")
+    (df.sparkSession.createDataFrame([(batch_id, attempt)], _COMMITS)
+     .write.mode("append").parquet(f"{table_dir}/_commits"))
 
 
 def _read(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
     try:
-        return spark.read.schema(full).parquet(table_dir)
+        data = spark.read.schema(full).parquet(table_dir)
+        commits = spark.read.schema(_COMMITS).parquet(f"{table_dir}/_commits")
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
+    chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType,
@@ -60,3 +77,11 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     if DELETED in values:
         latest = latest.filter(~F.col(DELETED)).drop(DELETED)
     return latest
+
+
+def read_newest_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest committed batch (outputs that restate a whole
+    report each batch)."""
+    df = _read(spark, table_dir, schema)
+    last = df.agg(F.max("batch_id")).scalar()
+    return df.filter(F.col("batch_id") == last).drop("batch_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import line_table, rows
 from linecraft.plans import weblog
 from linecraft.operators.heavy import heavy_hitters
+from linecraft.sinks import read_replaced
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
 
 # Made-up access-log lines covering a suspicious URI, a "-" size, a common
@@ -75,7 +76,8 @@ def test_session_listing_files(spark, out_dir):
     weblog.run_session_listing(raw, out_dir, partitions=4)
     seen = {}
     total = 0
-    for path in glob.glob(os.path.join(out_dir, "part-*")):
+    assert len(glob.glob(os.path.join(out_dir, "version=*"))) == 1
+    for path in glob.glob(os.path.join(out_dir, "version=*", "part-*")):
         keys = [tuple(line.split("\x01")[:2]) for line in open(path, encoding="utf-8").read().splitlines()]
         total += len(keys)
         assert keys == sorted(keys)
@@ -203,11 +205,13 @@ def test_writers_formats_and_modes(spark, log, out_dir):
     assert sorted(_lines_of(out_dir + "/days")) == ["10/Oct\t1", "11/Oct\t1"]
     with pytest.raises(Exception):
         weblog.run_top_days(parsed, out_dir + "/days")
+    weblog.run_top_days_raw(raw.limit(1), out_dir + "/raw_days")
     weblog.run_top_days_raw(raw, out_dir + "/raw_days")
-    weblog.run_top_days_raw(raw, out_dir + "/raw_days")
-    assert sorted(_lines_of(out_dir + "/raw_days")) == sorted(["11/Oct\x012", "\x011", "10/Oct\x011", "\\N\x011"])
+    current = [r[0] for r in read_replaced(spark, out_dir + "/raw_days").collect()]
+    assert sorted(current) == sorted(["11/Oct\x012", "\x011", "10/Oct\x011", "\\N\x011"])
+    assert len(glob.glob(os.path.join(out_dir, "raw_days", "version=*"))) == 2
     weblog.run_suspicious_requests(raw, out_dir + "/bad")
-    (bad,) = _lines_of(out_dir + "/bad")
+    (bad,) = [r[0] for r in read_replaced(spark, out_dir + "/bad").collect()]
     assert bad.split("\x01")[4] == '"GET /a?u=http://example.net HTTP/1.1"'
     weblog.run_render_log_lines(raw, out_dir + "/render")
     assert _lines_of(out_dir + "/render")[0] == LOG[0]
