@@ -21,8 +21,8 @@ NULL_MARK = "\\N"
 def _text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
         inner = [_text(col[f.name], f.dataType) for f in dtype.fields]
-        return F.concat(F.lit("("), F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in inner]),
-                        F.lit(")"))
+        return F.when(col.isNotNull(), F.concat(
+            F.lit("("), F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in inner]), F.lit(")")))
     if isinstance(dtype, T.ArrayType):
         return F.concat(F.lit("{"), F.concat_ws(",", F.transform(
             col, lambda x: F.coalesce(_text(x, dtype.elementType), F.lit("")))), F.lit("}"))
