@@ -21,7 +21,7 @@ from linecraft.plans import text, weblog
 from linecraft.sources.lines import LINE_SCHEMA, PLACE
 from linecraft.sources.updates import update_records
 from linecraft.sources.weblog import PARSED_COLUMNS, RAW_COLUMNS, parsed_rows, parsed_rows_with_flag, raw_rows
-from linecraft.streaming.tables import DELETED, read_appended, read_latest, write_batch
+from linecraft.streaming.tables import DELETED, compact, read_appended, read_latest, write_batch
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -210,14 +210,15 @@ _VISITOR = ["remote_addr", "user_agent"]
 
 
 def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1800,
-                       trigger=None) -> StreamingQuery:
+                       trigger=None, compact_every: int = 20) -> StreamingQuery:
     """Inactivity-gap sessions kept current as lines arrive, late ones
     included.  Each batch sessionizes its own rows (skew-safe, see
     ``linecraft.operators.sessions``), merges them with the stored sessions
     of the visitors it touched, and writes the merged sessions plus
     deletions of the sessions they replaced to the changelog ``out``.  The
     stored state is read as of the batches before this one, so a replayed
-    batch gives the same output."""
+    batch gives the same output.  Every ``compact_every`` batches the state
+    is stored as a snapshot, so reading it costs the changes since then."""
     spark = lines.sparkSession
 
     def batch(df: DataFrame, bid: int) -> None:
@@ -231,6 +232,8 @@ def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1
                 .withColumn(DELETED, F.lit(True)))
         changes = merged.withColumn(DELETED, F.lit(False)).unionByName(gone)
         write_batch(changes, out, bid)
+        if compact_every and bid % compact_every == compact_every - 1:
+            compact(spark, out, SESSION_SCHEMA, _VISITOR + ["start_s"], bid)
 
     return _start(lines, batch, checkpoint, trigger=trigger)
 

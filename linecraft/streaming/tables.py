@@ -62,14 +62,32 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType,
     return df.drop("batch_id")
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None):
+    try:
+        snaps = spark.read.schema(_COMMITS).parquet(f"{table_dir}/_snapshots")
+    except AnalysisException:
+        return None
+    if before is not None:
+        snaps = snaps.filter(F.col("batch_id") < before)
+    row = snaps.agg(F.max_by("attempt", "batch_id"), F.max("batch_id")).first()
+    return None if row[1] is None else (row[1], row[0])
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str],
                 before: int | None = None) -> DataFrame:
     """The current state of a changelog: per key, the newest row, without
-    keys whose newest row is a deletion.  ``max_by`` is an aggregate, so the
-    merge combines map-side before the shuffle."""
+    keys whose newest row is a deletion.  Reading starts from the newest
+    snapshot (see ``compact``) and adds the batches after it.  ``max_by`` is
+    an aggregate, so the merge combines map-side before the shuffle."""
     df = _read(spark, table_dir, schema)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
+    snap = _latest_snapshot(spark, table_dir, before)
+    if snap is not None:
+        snap_id, attempt = snap
+        base = (spark.read.schema(schema).parquet(f"{table_dir}/_snapshot/batch_id={snap_id}/attempt={attempt}")
+                .withColumn("batch_id", F.lit(snap_id).cast("long")))
+        df = base.unionByName(df.filter(F.col("batch_id") > snap_id))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
@@ -79,6 +97,23 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys:
     return latest
 
 
+def compact(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str],
+            upto_batch: int) -> None:
+    """Store the state after ``upto_batch`` as a snapshot, so that readers
+    no longer merge the batches before it.  The snapshot is a new folder
+    recorded in ``_snapshots``; older batches stay in place untouched."""
+    import uuid
+
+    state = read_latest(spark, table_dir, schema, keys, before=upto_batch + 1)
+    if DELETED in schema.fieldNames():
+        state = state.withColumn(DELETED, F.lit(False))
+    attempt = uuid.uuid4().hex
+    (state.select(*schema.fieldNames()).write.mode("errorifexists")
+     .parquet(f"{table_dir}/_snapshot/batch_id={upto_batch}/attempt={attempt}"))
+    (spark.createDataFrame([(upto_batch, attempt)], _COMMITS)
+     .write.mode("append").parquet(f"{table_dir}/_snapshots"))
+
+
 def read_newest_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest committed batch (outputs that restate a whole
     report each batch)."""

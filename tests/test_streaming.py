@@ -92,6 +92,12 @@ def test_gap_sessions_stream_with_late_lines_equals_batch(spark):
     _same(got, weblog.gap_sessions(parsed_rows(lines)))
 
 
+def test_gap_sessions_stream_with_compaction_equals_batch(spark):
+    lines = _log_lines(spark, seed=12)
+    got = _run_in_two_stops(spark, lines, jobs.start_gap_sessions, jobs.read_gap_sessions, compact_every=2)
+    _same(got, weblog.gap_sessions(parsed_rows(lines)))
+
+
 def test_minute_and_day_streams_equal_batch(spark):
     lines = _log_lines(spark, seed=9)
     got = _run_in_two_stops(spark, lines, jobs.start_top_days, jobs.read_top_days)
