@@ -63,7 +63,7 @@ def referer_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 # -- PageRank -------------------------------------------------------------------------
 
 def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
-                      tolerance: float = 1e-13, max_iter: int = 500) -> DataFrame:
+                      tolerance: float = 1e-12, max_iter: int = 500) -> DataFrame:
     """Weighted PageRank over the site's internal links: ``(page, rank)``.
 
     A link runs from the referer's path (for referers starting with ``site``
