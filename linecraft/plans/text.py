@@ -30,15 +30,22 @@ def _require_term(term) -> str:
 
 def matches(term: str, line: str = "line") -> Column:
     """True when ``line`` contains ``term`` exactly (case and Unicode as
-    stored); the empty term matches every line."""
-    return F.coalesce(F.col(line).contains(_require_term(term)), F.lit(False))
+    stored), False otherwise (a NULL line never matches); the empty term
+    matches every line.  For counting both outcomes."""
+    return F.coalesce(contains(term, line), F.lit(False))
+
+
+def contains(term: str, line: str = "line") -> Column:
+    """The filter form of ``matches``: a plain substring test, which Spark
+    hands to the Parquet reader as a pushed-down ``StringContains``."""
+    return F.col(line).contains(_require_term(term))
 
 
 # -- search -----------------------------------------------------------------
 
 def grep(lines: DataFrame, term: str) -> DataFrame:
     """Rows whose line contains ``term``, duplicates kept: ``(line)``."""
-    return lines.filter(matches(term)).select("line")
+    return lines.filter(contains(term)).select("line")
 
 
 def grep_counters(lines: DataFrame, term: str) -> DataFrame:
@@ -58,7 +65,7 @@ def grep_sorted(lines: DataFrame, term: str) -> DataFrame:
     can split a line that repeats millions of times (the empty line) over
     several tasks instead of sorting all its copies in one."""
     tie = [c for c in ("source_file", "byte_offset") if c in lines.columns]
-    return lines.filter(matches(term)).orderBy("line", *tie).select("line")
+    return lines.filter(contains(term)).orderBy("line", *tie).select("line")
 
 
 def run_grep(lines: DataFrame, term: str, out_dir: str) -> dict:
@@ -120,7 +127,7 @@ def word_count_per_file(lines: DataFrame) -> DataFrame:
 
 def grep_word_count(lines: DataFrame, term: str) -> DataFrame:
     """Word counts over only the lines containing ``term``: ``(word, count)``."""
-    return word_count(lines.filter(matches(term))).select("word", "count")
+    return word_count(lines.filter(contains(term))).select("word", "count")
 
 
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:

@@ -73,7 +73,7 @@ def start_grep(lines: DataFrame, term: str, out: str, checkpoint: str, trigger=N
     hit = text.matches(term)
 
     def batch(df: DataFrame, bid: int) -> None:
-        write_batch(df.filter(hit).select("line"), f"{out}/matches", bid)
+        write_batch(df.filter(text.contains(term)).select("line"), f"{out}/matches", bid)
         write_batch(df.agg(F.count_if(hit).alias("matched"), F.count_if(~hit).alias("no_match")),
                     f"{out}/counters", bid)
 

@@ -135,3 +135,19 @@ def test_results_do_not_depend_on_partitions(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def _formatted(df):
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_grep_filter_reaches_the_scan(spark, sf_dir):
+    plan = _formatted(tables.grep(spark, sf_dir))
+    assert "StringContains(line,License)" in plan
+    assert "ReadSchema: struct<source_file:string,byte_offset:bigint,line:string>" in plan
+
+
+def test_text_scans_read_only_the_line_column(spark, sf_dir):
+    plan = _formatted(tables.word_count(spark, sf_dir))
+    assert "ReadSchema: struct<line:string>" in plan
