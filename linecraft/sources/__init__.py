@@ -6,6 +6,7 @@ from linecraft.sources.lines import (
     read_line_table,
     read_text_files,
 )
+from linecraft.sources.delimited import delimited_fields, regex_columns
 from linecraft.sources.keyvalue import split_key_value
 from linecraft.sources.updates import (
     UPDATE_SCHEMA,
@@ -32,6 +33,7 @@ __all__ = [
     "RAW_LOG_PATTERN",
     "UPDATE_SCHEMA",
     "batch_day",
+    "delimited_fields",
     "distinct_places",
     "parsed_rows",
     "parsed_rows_with_flag",
@@ -39,6 +41,7 @@ __all__ = [
     "read_line_table",
     "read_text_files",
     "read_update_folder",
+    "regex_columns",
     "register_raw_log_table",
     "split_key_value",
     "update_records",
