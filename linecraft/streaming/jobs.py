@@ -33,6 +33,16 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _upserting(out: str, schema: T.StructType, keys: list[str], compact_every: int):
+    """A batch function that writes a changelog batch and, every
+    ``compact_every`` batches, stores the merged state as a snapshot."""
+    def batch(df: DataFrame, bid: int) -> None:
+        write_batch(df, out, bid)
+        if compact_every and bid % compact_every == compact_every - 1:
+            compact(df.sparkSession, out, schema, keys, bid)
+    return batch
+
+
 def _start(df: DataFrame, fn, checkpoint: str, mode: str = "append", trigger=None,
            name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
@@ -54,11 +64,13 @@ S, L, D, TS, B = T.StringType(), T.LongType(), T.DoubleType(), T.TimestampType()
 WORD_COUNT_SCHEMA = _schema(("word", S), ("count", L))
 
 
-def start_word_count(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_word_count(lines: DataFrame, out: str, checkpoint: str, trigger=None,
+                     compact_every: int = 20) -> StreamingQuery:
     """Running word counts: after each batch the changed counts are written
     to the changelog ``out``; the state lives in Spark's state store."""
     counts = text.words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", trigger)
+    fn = _upserting(out, WORD_COUNT_SCHEMA, ["word"], compact_every)
+    return _start(counts.select("word", "count"), fn, checkpoint, "update", trigger)
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -114,7 +126,8 @@ def read_suspicious_requests(spark: SparkSession, out: str) -> DataFrame:
 MINUTE_SCHEMA = _schema(("window_start", TS), ("_valid", L), ("hits", L), ("bytes", L))
 
 
-def start_hits_per_minute(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_hits_per_minute(lines: DataFrame, out: str, checkpoint: str, trigger=None,
+                          compact_every: int = 20) -> StreamingQuery:
     """Requests and bytes per UTC minute.  No watermark: lines may arrive
     days late and none may be dropped; the state holds one row per minute
     seen, which the time span bounds."""
@@ -123,7 +136,8 @@ def start_hits_per_minute(lines: DataFrame, out: str, checkpoint: str, trigger=N
     counts = timed.groupBy("window_start").agg(
         F.count("ts_s").alias("_valid"), F.count(F.lit(1)).alias("hits"),
         F.coalesce(F.sum(weblog.bytes_n()), F.lit(0)).cast("long").alias("bytes"))
-    return _start(counts, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", trigger)
+    fn = _upserting(out, MINUTE_SCHEMA, ["window_start"], compact_every)
+    return _start(counts, fn, checkpoint, "update", trigger)
 
 
 def read_hits_per_minute(spark: SparkSession, out: str) -> DataFrame:
@@ -162,12 +176,14 @@ def read_top_days(spark: SparkSession, out: str) -> DataFrame:
 STATE_SCHEMA = _schema(("tranid", S), ("timestamp", L), ("amount", T.FloatType()))
 
 
-def start_latest_updates(lines: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_latest_updates(lines: DataFrame, out: str, checkpoint: str, trigger=None,
+                         compact_every: int = 20) -> StreamingQuery:
     """Latest version per tranid; each batch upserts the changed keys into
     the changelog ``out``.  A late version replaces the stored one only when
     it comes first in version order (a running maximum)."""
     latest = latest_version(update_records(lines).select("tranid", "timestamp", "amount"))
-    return _start(latest, lambda df, bid: write_batch(df, out, bid), checkpoint, "update", trigger)
+    fn = _upserting(out, STATE_SCHEMA, ["tranid"], compact_every)
+    return _start(latest, fn, checkpoint, "update", trigger)
 
 
 def read_latest_updates(spark: SparkSession, out: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_word_count_stream_equals_batch(spark):
     _same(_run_in_two_stops(spark, lines, jobs.start_word_count, jobs.read_word_count), text.word_count(lines))
 
 
+def test_compacted_changelogs_equal_batch(spark):
+    sample = [f"w{i % 11} x{i % 4}" for i in range(80)]
+    lines = line_table(spark, sample)
+    got = _run_in_two_stops(spark, lines, jobs.start_word_count, jobs.read_word_count, compact_every=2)
+    _same(got, text.word_count(lines))
+    upd = line_table(spark, [f"T{i % 5}\t{i % 13}\t{i}.5" for i in range(60)],
+                     "/data/updates/2011-10-06/part-00000")
+    got = _run_in_two_stops(spark, upd, jobs.start_latest_updates, jobs.read_latest_updates, compact_every=2)
+    _same(got, updates.latest_updates(upd))
+
+
 def test_grep_stream_keeps_counter(spark):
     sample = [f"line {i} {'License' if i % 4 == 0 else ''}" for i in range(40)]
     lines = line_table(spark, sample)
