@@ -46,6 +46,20 @@ PARSED_COLUMNS = ("remote_addr", "remote_logname", "user", "time", "method",
 
 _COMBINED_EXTRACT = whole(COMBINED_LOG_PATTERN)
 
+# In a line that matches the combined format as a whole, the first four
+# groups are fixed by the start of the line alone: each of the first three
+# fields ends at the next space (\S cannot cross one) and the time runs to
+# the first "]".  This anchored prefix pattern therefore yields the same four
+# groups without the backtracking of the full pattern; it is only used on
+# lines already known to match.
+_COMBINED_PREFIX = r"^(\S+) (\S+) (\S+) \[([^\]]+)\]"
+
+
+def _combined_group(line: Column, i: int) -> Column:
+    if i <= 4:
+        return F.regexp_extract(line, _COMBINED_PREFIX, i)
+    return F.regexp_extract(line, _COMBINED_EXTRACT, i)
+
 
 def _raw_columns(line: Column) -> list[Column]:
     matched = line.rlike(_RAW_EXTRACT)
@@ -70,7 +84,7 @@ def parsed_rows(lines: DataFrame, keep=(), line_col: str = "line") -> DataFrame:
     dropped."""
     line = F.col(line_col)
     return (lines.filter(line.rlike(_COMBINED_EXTRACT))
-            .select(*keep, *[F.regexp_extract(line, _COMBINED_EXTRACT, i).alias(name)
+            .select(*keep, *[_combined_group(line, i).alias(name)
                              for i, name in enumerate(PARSED_COLUMNS, start=1)]))
 
 
@@ -82,7 +96,7 @@ def parsed_rows_with_flag(lines: DataFrame, keep=(), line_col: str = "line") ->
     ok = line.rlike(_COMBINED_EXTRACT)
     return lines.select(
         *keep, ok.alias("parsed"),
-        *[F.when(ok, F.regexp_extract(line, _COMBINED_EXTRACT, i)).alias(name)
+        *[F.when(ok, _combined_group(line, i)).alias(name)
           for i, name in enumerate(PARSED_COLUMNS, start=1)])
 
 
