@@ -32,7 +32,8 @@ def referer_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     spark = edges.sparkSession
     run = new_run_dir(spark, "components")
-    pairs = edges.select(F.col("referer").alias("a"), F.col("uri").alias("b"))
+    edges.select(F.col("referer").alias("a"), F.col("uri").alias("b")).write.parquet(f"{run}/pairs")
+    pairs = spark.read.parquet(f"{run}/pairs")
     links = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .filter(F.col("a") != F.col("b")).distinct())
     links.write.parquet(f"{run}/links")
@@ -80,6 +81,8 @@ def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
                 .select(F.substring("referer", len(site) + 1, 1 << 30).alias("src"),
                         F.col("uri").alias("dst"), F.col("hits").cast("double").alias("w"))
                 .groupBy("src", "dst").agg(F.sum("w").alias("w")))
+    internal.write.parquet(f"{run}/internal")
+    internal = spark.read.parquet(f"{run}/internal")
     out_w = internal.groupBy("src").agg(F.sum("w").alias("out"))
     links = internal.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
     links.write.parquet(f"{run}/links")
@@ -163,7 +166,10 @@ def daily_traffic_forecast(parsed: DataFrame, horizon: int = 7, weeks: int = 4)
     smallest and largest of them as a band.  Daily counts are one row per
     day, so everything after the first aggregation is small.
     """
-    daily = daily_hits_utc(parsed).select("day", "hits")
+    spark = parsed.sparkSession
+    run = new_run_dir(spark, "daily-counts")
+    daily_hits_utc(parsed).select("day", "hits").write.parquet(run)
+    daily = spark.read.parquet(run)
     last = daily.agg(F.max("day")).scalar()
     recent = (daily.filter(F.col("day") > F.date_sub(last, 7 * weeks))
               .groupBy(F.dayofweek("day").alias("dow"))
@@ -190,8 +196,10 @@ def anomalous_visitors(parsed: DataFrame, marker: str = "=http", threshold: floa
     (the standard deviation stands in when the MAD is 0, as for rare events;
     a feature that never varies adds nothing);
     the score sums the positive ones, so only unusually *high* activity
-    counts.  ``unusual`` marks scores above ``threshold``.  Medians come from
-    a quantile sketch, read as scalar subqueries rather than joined.
+    counts.  ``unusual`` marks scores above ``threshold``.  The profile (one
+    row per address) is stored once; all medians come from one quantile-sketch
+    aggregate over it and all spreads from a second, as a handful of numbers,
+    rather than a join.
     """
     status = F.col("status")
     hour = F.floor(F.pmod(F.col("ts_s"), 86400) / 3600)
@@ -206,14 +214,20 @@ def anomalous_visitors(parsed: DataFrame, marker: str = "=http", threshold: floa
     feats = {"hits": F.log1p("hits"), "uris": F.log1p("uris"), "agents": F.log1p("agents"),
              "error_rate": F.col("error_rate"), "suspicious": F.log1p("suspicious"),
              "night_share": F.col("night_share")}
-    scored = prof.select("*", *[e.alias(f"x_{n}") for n, e in feats.items()])
+    spark = parsed.sparkSession
+    run = new_run_dir(spark, "visitor-profiles")
+    prof.select("*", *[e.alias(f"x_{n}") for n, e in feats.items()]).write.parquet(run)
+    scored = spark.read.parquet(run)
+    medians = scored.agg(*[F.percentile_approx(f"x_{n}", 0.5, 10000).alias(n) for n in feats]).first()
+    spreads = scored.agg(
+        *[F.percentile_approx(F.abs(F.col(f"x_{n}") - F.lit(medians[n])), 0.5, 10000).alias(f"mad_{n}")
+          for n in feats],
+        *[F.stddev_pop(f"x_{n}").alias(f"sd_{n}") for n in feats]).first()
     z_terms = []
     for n in feats:
-        x = F.col(f"x_{n}")
-        med = scored.agg(F.percentile_approx(f"x_{n}", 0.5, 10000)).scalar()
-        mad = scored.agg(F.percentile_approx(F.abs(x - med), 0.5, 10000)).scalar()
-        spread = F.when(mad > 0, mad * 1.4826).otherwise(scored.agg(F.stddev_pop(x)).scalar())
-        z = F.when(spread > 0, (x - med) / spread).otherwise(F.lit(0.0))
+        mad, sd = spreads[f"mad_{n}"], spreads[f"sd_{n}"]
+        spread = mad * 1.4826 if mad else (sd or 0.0)
+        z = ((F.col(f"x_{n}") - F.lit(medians[n])) / F.lit(spread)) if spread > 0 else F.lit(0.0)
         z_terms.append(F.greatest(z, F.lit(0.0)))
     score = sum(z_terms[1:], z_terms[0])
     return (scored.withColumn("score", score)
