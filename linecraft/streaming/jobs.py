@@ -239,7 +239,9 @@ def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1
 
     def batch(df: DataFrame, bid: int) -> None:
         events = weblog._timed(parsed_rows(df)).withColumn("bytes_n", weblog.bytes_n())
-        pieces = _gap_sessions(events, _VISITOR, "ts_s", weights={"bytes": "bytes_n"}, gap=gap)
+        # The batch's pieces are used twice (touched visitors and the merge);
+        # a micro-batch is bounded, so keep them for the length of the batch.
+        pieces = _gap_sessions(events, _VISITOR, "ts_s", weights={"bytes": "bytes_n"}, gap=gap).persist()
         touched = pieces.select(*_VISITOR).distinct()
         stored = (read_latest(spark, out, SESSION_SCHEMA, _VISITOR + ["start_s"], before=bid)
                   .join(touched, _VISITOR, "left_semi"))
@@ -248,6 +250,7 @@ def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1
                 .withColumn(DELETED, F.lit(True)))
         changes = merged.withColumn(DELETED, F.lit(False)).unionByName(gone)
         write_batch(changes, out, bid)
+        pieces.unpersist()
         if compact_every and bid % compact_every == compact_every - 1:
             compact(spark, out, SESSION_SCHEMA, _VISITOR + ["start_s"], bid)
 
