@@ -66,6 +66,7 @@ def test_page_rank_against_power_iteration(spark):
 
 
 def test_session_clusters_fixed_point(spark):
+    # Made-up log lines with mixed sizes and agents.
     random.seed(8)
     lines = []
     for i in range(400):
@@ -84,6 +85,7 @@ def test_session_clusters_fixed_point(spark):
 
 
 def test_forecast_and_anomalies_run(spark):
+    # Made-up daily traffic plus one attacking address.
     lines = [f'10.0.0.{i % 5} - - [{d:02d}/Oct/2011:10:00:00 +0000] "GET /{i} HTTP/1.1" 200 10 "-" "a"'
              for d in range(1, 29) for i in range(d % 7 + 1)]
     lines += ['6.6.6.6 - - [20/Oct/2011:03:00:00 +0000] "GET /x?u=http://evil HTTP/1.1" 404 1 "-" "b"'] * 30

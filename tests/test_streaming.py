@@ -82,6 +82,7 @@ def test_grep_stream_keeps_counter(spark):
 
 
 def _log_lines(spark, n=300, seed=5):
+    # Made-up access-log lines: a busy crawler address, a few visitors, attempts and copies.
     import datetime as dt
     random.seed(seed)
     base = dt.datetime(2011, 10, 9, 22, 0, tzinfo=dt.timezone.utc)

@@ -68,6 +68,7 @@ def test_top_sessions_own_rows(log):
 
 
 def test_session_listing_files(spark, out_dir):
+    # Made-up log lines with one hot address.
     random.seed(7)
     hosts = [f"10.0.0.{i}" for i in range(6)] + ["172.20.9.14"] * 30
     lines = [f'{random.choice(hosts)} - - [10/Oct/2011:00:00:0{i % 10} +0000] "GET /{i} HTTP/1.1" 200 {i} '
@@ -131,6 +132,7 @@ def _brute_sessions(events, gap):
 
 
 def test_gap_sessions_against_brute_force(spark):
+    # Made-up events: a crawler with a third of the rows plus sparse visitors.
     import datetime as dt
     random.seed(3)
     base = dt.datetime(2011, 10, 9, 22, 0, tzinfo=dt.timezone.utc)
