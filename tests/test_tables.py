@@ -151,3 +151,20 @@ def test_grep_filter_reaches_the_scan(spark, sf_dir):
 def test_text_scans_read_only_the_line_column(spark, sf_dir):
     plan = _formatted(tables.word_count(spark, sf_dir))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_per_key_limit_runs_on_both_sides_of_the_shuffle(spark, sf_dir):
+    plan = _formatted(tables.last_n_updates_per_key(spark, sf_dir))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_top_k_is_a_take_ordered(spark, sf_dir):
+    plan = _formatted(tables.top_days(spark, sf_dir))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_access_log_jobs_stay_in_the_jvm(spark, sf_dir):
+    for job in (tables.daily_hits_utc, tables.gap_sessions, tables.top_sessions):
+        plan = _formatted(job(spark, sf_dir))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "partial_" in plan
