@@ -23,39 +23,46 @@ def work_root(spark: SparkSession) -> str:
     global _local_fallback
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
             "jobs keep their state and intermediate tables there")
     if _local_fallback is None:
         _local_fallback = tempfile.mkdtemp(prefix="linecraft-")
-    spark.sparkContext.setCheckpointDir(_local_fallback)
+    try:
+        spark.sparkContext.setCheckpointDir(_local_fallback)
+    except Exception:
+        pass
     return _local_fallback
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the work root."""
     return f"{work_root(spark)}/linecraft/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to use."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer
     partitions than there are cores (a small file with one row group is read
     by a single task).  Large inputs already split into many partitions and
     are returned unchanged, so this never adds a shuffle at scale."""
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
@@ -74,8 +81,11 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    app = sc.applicationId
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:
+        sc, app = None, f"connect-{id(spark)}"
     if app in _shipped:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -87,5 +97,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    if sc is not None:
+        sc.addPyFile(zip_path)
+    else:
+        spark.addArtifacts(zip_path, pyfile=True)
     _shipped.add(app)
