@@ -393,6 +393,22 @@ def gap_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                     F.timestamp_seconds("end_s").alias("session_end"), "hits", "bytes")
 
 
+def is_crawler() -> Column:
+    """True for rows whose agent names an automated client."""
+    return F.lower(F.col("user_agent")).rlike("|".join(CRAWLER_MARKERS))
+
+
+def crawler_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Inactivity-gap sessions of automated clients only, with their request
+    rate: ``gap_sessions`` columns plus ``pages_per_minute`` (hits over the
+    session's length in minutes, at least one minute), for tuning crawl-rate
+    limits."""
+    length = F.greatest((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60.0,
+                        F.lit(1.0))
+    return (gap_sessions(parsed.filter(is_crawler()), gap_seconds)
+            .withColumn("pages_per_minute", F.col("hits") / length))
+
+
 def new_visitors_per_day(parsed: DataFrame) -> DataFrame:
     """Per UTC date: distinct ``visitors``, ``new_visitors`` (first seen that
     day) and ``returning``.  Addresses are reduced to distinct (address,
@@ -785,3 +801,18 @@ SELECT regexp_extract(user_agent, '^[^/ ]*') AS family, count(*)::BIGINT AS hits
          AS crawler_share
 FROM parsed_t GROUP BY 1
 """
+
+CRAWLER_SESSIONS_SQL = PARSED_ROWS_SQL.replace(
+    "FROM parsed)", f"FROM parsed WHERE regexp_matches(lower(user_agent), '{'|'.join(CRAWLER_MARKERS)}'))"
+) + f"""
+, e AS (SELECT remote_addr, user_agent, ts, bytes_n FROM parsed_t WHERE ts IS NOT NULL),
+  g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS nw
+        FROM e WINDOW w AS (PARTITION BY remote_addr, user_agent ORDER BY ts)),
+  s AS (SELECT *, sum(nw) OVER (PARTITION BY remote_addr, user_agent ORDER BY ts
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT remote_addr, user_agent, {_utc_ts("min(ts)")} AS session_start,
+       {_utc_ts("max(ts)")} AS session_end, count(*)::BIGINT AS hits,
+       coalesce(sum(bytes_n), 0)::BIGINT AS bytes,
+       count(*) / greatest((max(ts) - min(ts)) / 60.0, 1.0) AS pages_per_minute
+FROM s GROUP BY remote_addr, user_agent, sid
+"""

@@ -287,6 +287,10 @@ def agent_families(spark, base_dir):
     return weblog.agent_families(parsed(spark, base_dir))
 
 
+def crawler_sessions(spark, base_dir):
+    return weblog.crawler_sessions(parsed(spark, base_dir))
+
+
 def gap_sessions(spark, base_dir):
     return weblog.gap_sessions(parsed(spark, base_dir))
 

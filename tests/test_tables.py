@@ -65,6 +65,7 @@ CASES = {
     "incremental_log_load": (tables.incremental_log_load, weblog.INCREMENTAL_LOG_LOAD_SQL),
     "status_mix_per_day": (tables.status_mix_per_day, weblog.STATUS_MIX_PER_DAY_SQL),
     "agent_families": (tables.agent_families, weblog.AGENT_FAMILIES_SQL),
+    "crawler_sessions": (tables.crawler_sessions, weblog.CRAWLER_SESSIONS_SQL),
 }
 
 
