@@ -684,7 +684,7 @@ GAP_SESSIONS_30_MIN_SQL = PARSED_ROWS_SQL + f"""
   g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS nw
         FROM e WINDOW w AS (PARTITION BY remote_addr, user_agent ORDER BY ts)),
   s AS (SELECT *, sum(nw) OVER (PARTITION BY remote_addr, user_agent ORDER BY ts
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT remote_addr, user_agent, {_utc_ts("min(ts)")} AS session_start,
        {_utc_ts("max(ts)")} AS session_end, count(*)::BIGINT AS hits,
        coalesce(sum(bytes_n), 0)::BIGINT AS bytes
@@ -809,7 +809,7 @@ CRAWLER_SESSIONS_SQL = PARSED_ROWS_SQL.replace(
   g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800 THEN 1 ELSE 0 END AS nw
         FROM e WINDOW w AS (PARTITION BY remote_addr, user_agent ORDER BY ts)),
   s AS (SELECT *, sum(nw) OVER (PARTITION BY remote_addr, user_agent ORDER BY ts
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT remote_addr, user_agent, {_utc_ts("min(ts)")} AS session_start,
        {_utc_ts("max(ts)")} AS session_end, count(*)::BIGINT AS hits,
        coalesce(sum(bytes_n), 0)::BIGINT AS bytes,
