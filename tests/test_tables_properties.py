@@ -170,3 +170,25 @@ def test_forecast_and_anomalies_on_real_log(spark, sf_dir):
     scores = tables.anomalous_visitors(spark, sf_dir).collect()
     assert len(scores) == tables.parsed(spark, sf_dir).select("remote_addr").distinct().count()
     assert all(s.score >= 0 for s in scores)
+
+
+def test_reports_equal_the_queries_run_alone(spark, sf_dir, tmp_path):
+    import glob
+
+    from linecraft.plans import weblog
+    from linecraft.sinks import render_delimited
+    from linecraft.sources.lines import read_line_table
+
+    out = str(tmp_path / "reports")
+    lines = read_line_table(spark, f"{sf_dir}/weblog_lines.parquet")
+    counts = dict(weblog.run_access_log_reports(lines, out).collect())
+    parsed = tables.parsed(spark, sf_dir)
+    alone = {"bad": weblog.suspicious_uris(parsed), "day": weblog.top_days(parsed),
+             "session": weblog.top_sessions(parsed)}
+    for name, df in alone.items():
+        written = []
+        for path in glob.glob(f"{out}/{name}/part-*"):
+            written += open(path, encoding="utf-8").read().splitlines()
+        expected = [r[0] for r in df.select(render_delimited(df)).collect()]
+        assert sorted(written) == sorted(expected)
+        assert counts[name] == len(expected)
