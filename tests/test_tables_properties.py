@@ -192,3 +192,15 @@ def test_reports_equal_the_queries_run_alone(spark, sf_dir, tmp_path):
         expected = [r[0] for r in df.select(render_delimited(df)).collect()]
         assert sorted(written) == sorted(expected)
         assert counts[name] == len(expected)
+
+
+def test_grep_law_kept_plus_no_match_is_input(spark, sf_dir):
+    from linecraft.plans import text
+    from linecraft.sources.lines import read_line_table
+
+    lines = read_line_table(spark, f"{sf_dir}/text_lines.parquet")
+    total = lines.count()
+    for term in ("License", "", "the", "zzzz-not-there"):
+        kept = text.grep(lines, term).count()
+        counters = text.grep_counters(lines, term).first()
+        assert kept == counters["matched"] and kept + counters["no_match"] == total
