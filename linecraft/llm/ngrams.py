@@ -194,7 +194,7 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
         of = np.repeat(np.arange(len(n)), n)
         at = np.minimum(np.searchsorted(common, joined), max(len(common) - 1, 0))
         known = common[at] == joined if len(common) else np.zeros(len(joined), bool)
-        base = np.where(known, log_common[at] if len(common) else 0, 0)
+        base = np.where(known, log_common[at] if len(common) else 0.0, 0.0)
         # The end of one text stands before the first word of the next, as pairs() has it.
         probability = light.log_probability(joined)
         add = lambda x: np.add.reduceat(x, starts)
