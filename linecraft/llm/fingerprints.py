@@ -9,9 +9,13 @@ equal entries follows the edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linecraft.session import new_run_dir
+
 #: Words in a run.
 RUN = 3
 #: Bits of a number that hold a run's place in the text; the rest is its hash.
@@ -99,9 +103,10 @@ def _before(keys: DataFrame, spread: int) -> DataFrame:
     return inside.join(last_before, "group", "left").select("key", F.coalesce("inside", "last").alias("before"))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Add ``next_<column>`` to ``docs``: the values of the document with the
-    next larger ``doc_id``, or after the last one, of the first.
+    next larger ``doc_id``, or after the last one, of the first.  ``prepare``
+    may first add columns, which are then computed once per document.
 
     Documents are shuffled once, in blocks of neighbouring ids; the first
     document of a block is also sent to the block before.  Repeated ids follow
@@ -111,11 +116,13 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     heads = docs.filter("doc_id is not null").groupBy(block.alias("key")).agg(F.min("doc_id").alias("head"))
     first, last = heads.agg(F.min("key"), F.max("key")).first()
     before = _before(heads.select("key"), (last or 0) - (first or 0))
-    sent = (heads.join(before, "key")
-            .select(F.col("head").alias("sent_id"), F.coalesce("before", F.lit(last)).alias("block")))
+    # Stored, so that Spark knows its size before it picks a way to join.
+    path = new_run_dir(docs.sparkSession, "block-heads")
+    heads.join(before, "key").select(F.col("head").alias("sent_id"), F.coalesce("before", F.lit(last)).alias("block")).write.parquet(path)
+    sent = docs.sparkSession.read.parquet(path)
     here = docs.withColumn("block", block).withColumn("sent", F.lit(False))
     there = (docs.join(sent, F.col("doc_id") == F.col("sent_id")).withColumn("sent", F.lit(True))
              .select(*docs.columns, "block", "sent"))
     order = Window.partitionBy("block").orderBy("sent", "doc_id")
-    return (here.unionByName(there).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    return (prepare(here.unionByName(there)).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
             .filter(~F.col("sent")).drop("block", "sent"))

@@ -90,7 +90,7 @@ def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how it likens the document to the next
     one and to an edited text, whose last half is the start of the next one."""
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "entries"), ["text", "entries"])
+    paired = fingerprints.with_next(docs, ["text", "entries"], lambda df: fingerprints.with_fingerprint(df, "text", "entries"))
     length, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     paired = fingerprints.with_fingerprint(
