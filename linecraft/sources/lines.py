@@ -8,7 +8,7 @@ the same place are re-delivered copies of one line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,19 +36,31 @@ def read_line_table(spark: SparkSession, paths) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(*_paths(paths))
 
 
-def read_text_files(spark: SparkSession, paths) -> DataFrame:
+def read_text_files(spark: SparkSession, paths, positions: bool = True) -> DataFrame:
     """Read plain text files or folders, one row per line, as a line table.
 
-    ``source_file`` is the file's path.  Spark's text reader does not report
-    byte offsets, so ``byte_offset`` is NULL; use a line table where jobs
-    need to tell re-delivered copies apart.
+    Only a line feed ends a line.  ``source_file`` is the file's path and
+    ``byte_offset`` the number of bytes before the line.  Spark reads a file in
+    splits; offsets are running sums of line lengths inside a split, added to
+    the lengths of the splits before it.  That costs a shuffle, which
+    ``positions=False`` saves for jobs that need no positions; ``byte_offset``
+    is then NULL, and jobs that keep one row per place refuse such lines.
     """
-    df = spark.read.text(_paths(paths))
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("long").alias("byte_offset"),
-        F.col("value").alias("line"),
-    )
+    raw = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"))
+    if not positions:
+        return raw.select("source_file", F.lit(None).cast("long").alias("byte_offset"), "line")
+    size = F.octet_length("line").cast("long") + 1
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    splits = raw.groupBy("source_file", "split").agg(F.sum(size).alias("bytes"))
+    starts = splits.select("source_file", "split", F.coalesce(F.sum("bytes").over(
+        before.partitionBy("source_file").orderBy("split")), F.lit(0)).alias("start"))
+    in_split = before.partitionBy("source_file", "split").orderBy("place")
+    return (raw.withColumn("place", F.monotonically_increasing_id())
+            .withColumn("inside", F.coalesce(F.sum(size).over(in_split), F.lit(0)))
+            .join(starts, ["source_file", "split"])
+            .select("source_file", (F.col("start") + F.col("inside")).alias("byte_offset"), "line"))
 
 
 def distinct_places(lines: DataFrame) -> DataFrame:
@@ -57,5 +69,7 @@ def distinct_places(lines: DataFrame) -> DataFrame:
     Copies at one place are identical, so any of them may be kept.  The
     aggregation combines copies map-side before the shuffle, and its key is
     nearly unique, so no partition gets hot even when one file dominates.
+    A line without an offset has no place, which is an error.
     """
-    return lines.dropDuplicates(PLACE)
+    offset = F.coalesce("byte_offset", F.raise_error(F.lit("lines need a byte_offset here")).cast("long"))
+    return lines.withColumn("byte_offset", offset).dropDuplicates(PLACE)
