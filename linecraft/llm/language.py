@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linecraft.llm.words import small_batches
 from linecraft.session import ship_package
 
 #: Subwords are hashed to this many buckets.
@@ -152,13 +153,14 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, max_language
     chosen = labelled.filter(chance < F.coalesce(F.try_element_at(share, F.col("lang")), F.lit(0.0)))
 
     def count(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            found = [subwords(t.as_py()) for t in batch.column("text")]
-            used = [np.flatnonzero(c) for c in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([u.astype(np.int32) for u in used], pa.list_(pa.int32())),
-                 pa.array([c[u].astype(np.float32) for c, u in zip(found, used)], pa.list_(pa.float32()))],
-                ["lang", "buckets", "counts"])
+        for batch in small_batches(batches):
+            buckets, counts = [], []
+            for text in batch.column("text"):
+                found = subwords(text.as_py())
+                buckets.append(np.flatnonzero(found).astype(np.int32))
+                counts.append(found[buckets[-1]].astype(np.float32))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())),
+                                              pa.array(counts, pa.list_(pa.float32()))], ["lang", "buckets", "counts"])
 
     rows = chosen.mapInArrow(count, "lang string, buckets array<int>, counts array<float>").toArrow()
     samples = sorted(((lang.as_py(), b.values.to_numpy(), c.values.to_numpy()) for lang, b, c in
@@ -177,7 +179,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
 
     def predict(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.predict(t.as_py()) for t in batch.column("text")]
             lang, score, rejected = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -193,7 +195,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def keep(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array([not model.predict(t.as_py())[2] for t in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

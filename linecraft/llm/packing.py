@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from linecraft.session import ship_package
 
 #: Words whose ids a worker remembers.  The cache starts anew when it is full.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 340_000
 CONTROLS = re.compile(r"[\x1c-\x1f\x85]")
 
 

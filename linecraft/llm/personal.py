@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from linecraft.llm.words import small_batches
 from linecraft.session import ship_package
 
 #: Kinds of spans, in the order that breaks ties between equal starts.
@@ -144,7 +145,7 @@ def personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     element = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def search(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             spans = [[s._asdict() for s in find_spans(t.as_py(), min_score)] for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(element))], schema.names)
 
@@ -158,7 +159,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def masked(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             names = batch.schema.names
             columns = dict(zip(names, batch.columns))
             kind = columns["text"].type

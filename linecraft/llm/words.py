@@ -13,6 +13,14 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def small_batches(batches: Iterable, rows: int = 500) -> Iterator:
+    """Arrow batches cut into parts of at most ``rows`` rows, so that a worker
+    holds the Python copies of few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit number over all its bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
