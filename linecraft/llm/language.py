@@ -99,9 +99,15 @@ def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16,
     languages = sorted({s[0] for s in samples})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
-    x = np.zeros((len(samples), BUCKETS), np.float32)
-    for row, (_, buckets, counts) in zip(x, samples):
-        row[buckets] = counts / counts.sum()
+
+    def shares(chosen: np.ndarray) -> np.ndarray:
+        """The subword shares of a few samples; a table of all would be large."""
+        x = np.zeros((len(chosen), BUCKETS), np.float32)
+        for row, at in zip(x, chosen):
+            _, buckets, counts = samples[at]
+            row[buckets] = counts / counts.sum()
+        return x
+
     y = np.array([languages.index(s[0]) for s in samples])
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(samples))
@@ -115,15 +121,17 @@ def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16,
             step += 1
             if not len(batch):
                 continue
-            average = x[batch] @ embeddings
+            x = shares(batch)
+            average = x @ embeddings
             error = _softmax(average @ weights + bias)
             error[np.arange(len(batch)), y[batch]] -= 1
             size = rate * (1 - step / (steps + 1)) / len(batch)
             # Each subword has a small share of a text, so embeddings take longer steps.
-            embeddings -= 100 * size * (x[batch].T @ (error @ weights.T))
+            embeddings -= 100 * size * (x.T @ (error @ weights.T))
             weights -= size * (average.T @ error)
             bias -= size * error.sum(0)
-    logits = x @ (embeddings @ weights) + bias
+    scores = embeddings @ weights
+    logits = np.concatenate([shares(part) @ scores for part in np.array_split(np.arange(len(samples)), len(samples) // 256 + 1)]) + bias
     held = aside if len(aside) else order
     truth = np.arange(len(held)), y[held]
     loss = {t: -np.log(_softmax(logits[held] / t)[truth] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
@@ -132,7 +140,7 @@ def fit(samples: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16,
     right = p.argmax(1) == y[held]
     # Never above an even chance, so that a model sure of everything rejects little.
     least = min(0.5, np.quantile(p.max(1)[right], lost)) if right.any() else 0.0
-    return LanguageModel(languages, embeddings @ weights, bias, float(temperature), float(least))
+    return LanguageModel(languages, scores, bias, float(temperature), float(least))
 
 
 def train_language_model(docs: DataFrame, per_language: int = 1000, max_languages: int = 200) -> LanguageModel:
