@@ -8,10 +8,14 @@ read it back, which cuts the lineage and keeps each round's plan small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.plans.weblog import bytes_n, daily_hits_utc, session_stats, _timed
+from linecraft.functions.logtime import utc_date_of_seconds
+from linecraft.operators.components import connected_components
+from linecraft.plans.weblog import _drop_invalid, _timed, _valid, bytes_n, session_stats
 from linecraft.session import new_run_dir
 
 SITE = "http://www.site.example"
@@ -19,52 +23,23 @@ SITE = "http://www.site.example"
 
 # -- connected components -----------------------------------------------------------
 
-def referer_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def referer_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph whose nodes are the
     referer and URI strings of ``edges`` (``referer``, ``uri``):
     ``(node, component, size)``, the component named by its smallest node.
-
-    Minimum-label propagation: every node starts with its own name and takes
-    the smallest label among itself and its neighbours until no label
-    changes (as many rounds as the longest shortest path).  Each round is a
-    join of edges with labels and a grouped minimum, combined map-side, so a
-    hub page with many links does not gather its edges in one task.
-    """
-    spark = edges.sparkSession
-    run = new_run_dir(spark, "components")
-    edges.select(F.col("referer").alias("a"), F.col("uri").alias("b")).write.parquet(f"{run}/pairs")
-    pairs = spark.read.parquet(f"{run}/pairs")
-    links = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .filter(F.col("a") != F.col("b")).distinct())
-    links.write.parquet(f"{run}/links")
-    links = spark.read.parquet(f"{run}/links")
-    nodes = (pairs.select(F.col("a").alias("node"))
-             .unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-    labels = nodes.withColumn("label", F.col("node"))
-    path = f"{run}/labels-0"
-    labels.write.parquet(path)
-    for i in range(1, max_rounds + 1):
-        labels = spark.read.parquet(path)
-        offers = (links.join(labels.withColumnRenamed("node", "a"), "a")
-                  .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offers, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        path = f"{run}/labels-{i}"
-        new.write.parquet(path)
-        if spark.read.parquet(path).filter("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not settle within max_rounds")
-    final = spark.read.parquet(path).select("node", F.col("label").alias("component"))
-    sizes = final.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return final.join(sizes, "component").select("node", "component", "size")
+    See ``linecraft.operators.components`` for the plan."""
+    found = connected_components(edges.select(F.col("referer").alias("a"), F.col("uri").alias("b")))
+    run = new_run_dir(edges.sparkSession, "referer-components")
+    found.write.parquet(run)
+    found = edges.sparkSession.read.parquet(run)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select("node", "component", "size")
 
 
 # -- PageRank -------------------------------------------------------------------------
 
 def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
-                      tolerance: float = 1e-12, max_iter: int = 500) -> DataFrame:
+                      tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank over the site's internal links: ``(page, rank)``.
 
     A link runs from the referer's path (for referers starting with ``site``
@@ -72,7 +47,7 @@ def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
     iteration sends every page's rank along its out-links in proportion to
     their weights, spreads the rank of pages without out-links evenly, and
     adds the teleport share; iterations stop when no rank moves by more than
-    ``tolerance``.  Ranks sum to 1.
+    ``tolerance`` of itself, whatever the size of the graph.  Ranks sum to 1.
     """
     spark = edges.sparkSession
     run = new_run_dir(spark, "page-rank")
@@ -98,7 +73,7 @@ def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
     base = nodes.join(has_out, "page", "left").select("page", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     path = f"{run}/rank-0"
     base.withColumn("rank", F.lit(1.0 / n)).withColumn("delta", F.lit(float("inf"))).write.parquet(path)
-    for _ in range(max_iter):
+    for step in count(1):
         ranks = spark.read.parquet(path)
         # One pass over the stored ranks gives both the rank held by pages
         # without out-links and the largest change of the last iteration.
@@ -113,8 +88,8 @@ def referer_page_rank(edges: DataFrame, site: str = SITE, damping: float = 0.85,
                .select("page", "has_out", F.col("rank").alias("old"),
                        ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
                        .alias("rank")))
-        path = f"{run}/rank-{_ + 1}"
-        new.select("page", "has_out", "rank", F.abs(F.col("rank") - F.col("old")).alias("delta")) \
+        path = f"{run}/rank-{step}"
+        new.select("page", "has_out", "rank", (F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta")) \
             .write.parquet(path)
     return spark.read.parquet(path).select("page", "rank")
 
@@ -139,7 +114,8 @@ def session_clusters(parsed: DataFrame, k: int = 8, seed: int = 1, max_iter: int
 
     The tolerance is 0, so iterations stop only when no centre moves: every
     centre is then the mean of its members and every session sits in the
-    cluster of its nearest centre.
+    cluster of its nearest centre.  Raises an error if ``max_iter`` iterations
+    do not get there.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -151,34 +127,47 @@ def session_clusters(parsed: DataFrame, k: int = 8, seed: int = 1, max_iter: int
     vectors = VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the clusters did not settle in {max_iter} iterations")
     return (model.transform(vectors)
             .select("remote_addr", "user_agent", "f1", "f2", "f3", F.col("cluster").cast("int")))
 
 
 # -- forecast ---------------------------------------------------------------------------
 
-def daily_traffic_forecast(parsed: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Request counts forecast for the ``horizon`` days after the last day in
-    the log: ``(day, weekday, forecast_hits, low, high, history_days)``.
+def daily_traffic_forecast(parsed: DataFrame, horizon: int = 7, fading: float = 0.8) -> DataFrame:
+    """Request counts forecast for the ``horizon`` days after the last full day
+    of the log: ``(day, weekday, forecast_hits, low, high, history_days)``.
+
+    A seasonal mean: each future day gets the mean of the counts of all earlier
+    days of its weekday, a day's weight falling by ``fading`` per week of age,
+    with the smallest and largest count as a band.
 
-    A seasonal mean: each future day gets the mean of the daily counts of
-    the same weekday in the last ``weeks`` weeks of history, with the
-    smallest and largest of them as a band.  Daily counts are one row per
-    day, so everything after the first aggregation is small.
+    The log ends at the last day with at least a tenth of the median day's
+    requests, so stray rows with future dates do not move the forecast.  That
+    day is left out if its requests stop earlier than they do on nine days in
+    ten: it is still being written.
     """
     spark = parsed.sparkSession
     run = new_run_dir(spark, "daily-counts")
-    daily_hits_utc(parsed).select("day", "hits").write.parquet(run)
+    (_timed(parsed).groupBy(utc_date_of_seconds(F.col("ts_s")).alias("day"))
+     .agg(_valid(), F.count(F.lit(1)).alias("hits"), F.max(F.pmod("ts_s", F.lit(86400))).alias("until"))
+     .transform(_drop_invalid).write.parquet(run))
     daily = spark.read.parquet(run)
-    last = daily.agg(F.max("day")).scalar()
-    recent = (daily.filter(F.col("day") > F.date_sub(last, 7 * weeks))
-              .groupBy(F.dayofweek("day").alias("dow"))
-              .agg(F.avg("hits").alias("forecast_hits"), F.min("hits").cast("double").alias("low"),
-                   F.max("hits").cast("double").alias("high"), F.count(F.lit(1)).alias("history_days")))
-    future = (daily.agg(F.max("day").alias("last"))
-              .select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("day"))
+    usual = daily.agg(F.percentile_approx("hits", 0.5).alias("hits"), F.percentile_approx("until", 0.1).alias("until")).first()
+    end = daily.filter(F.col("hits") * 10 >= F.lit(usual["hits"])).agg(F.max(F.struct("day", "until"))).first()[0]
+    last, until = end or (None, None)
+    full = daily.filter(F.col("day") < F.lit(last) if end and until < usual["until"] else F.col("day") <= F.lit(last))
+    future = (full.agg(F.max("day").alias("last"))
+              .select("last", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("day"))
               .withColumn("dow", F.dayofweek("day")))
-    return (future.join(recent, "dow", "left")
+    # The floor keeps very old days from having no weight at all.
+    weight = F.greatest(F.pow(F.lit(fading), F.floor(F.datediff(F.lit(last), "day") / 7)), F.lit(1e-12))
+    history = (full.withColumn("weight", weight).groupBy(F.dayofweek("day").alias("dow"))
+               .agg((F.sum(F.col("hits") * F.col("weight")) / F.sum("weight")).alias("forecast_hits"),
+                    F.min("hits").cast("double").alias("low"), F.max("hits").cast("double").alias("high"),
+                    F.count(F.lit(1)).alias("history_days")))
+    return (future.join(history, "dow", "left")
             .select("day", F.date_format("day", "EEEE").alias("weekday"), "forecast_hits", "low", "high",
                     F.coalesce("history_days", F.lit(0)).alias("history_days")))
 

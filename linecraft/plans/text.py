@@ -11,11 +11,12 @@ parentheses and stars, case kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import delimiter_tokens, first_field, word_tokens, words_lower
 from linecraft.operators.topk import top_k, top_n_per_key
+from linecraft.session import new_run_dir
 from linecraft.sinks import write_key_value, write_lines
 from linecraft.sources.lines import distinct_places
 
@@ -194,17 +195,20 @@ def tfidf_top_terms(lines: DataFrame, k: int = 5) -> DataFrame:
     ``(source_file, rank, word, score)``.
 
     ``N`` (the number of files) is a scalar subquery, not a join.  The
-    document frequency of a word is a count over its (file, word) rows, one
-    per file that holds it, so the term frequencies are computed once; the
-    per-file cut runs as a group limit on both sides of the shuffle.  Ranking uses the score
+    term frequencies are stored once; the document frequency of a word is an
+    aggregate over them, joined back, so adaptive execution can split the files
+    of a word that all of them hold.  The per-file cut runs as a group limit on
+    both sides of the shuffle.  Ranking uses the score
     rounded to nine decimals, so that scores equal in exact arithmetic
     (``2 ln 9`` and ``4 ln 3``) tie and fall back to the word instead of
     being split by the last bit of a logarithm.
     """
-    tf = word_count_per_file(lines).withColumnRenamed("count", "tf")
+    run = new_run_dir(lines.sparkSession, "term-counts")
+    word_count_per_file(lines).withColumnRenamed("count", "tf").write.parquet(run)
+    tf = lines.sparkSession.read.parquet(run)
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = lines.select(F.count_distinct("source_file")).scalar()
-    scored = (tf.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
-              .withColumn("score", F.col("tf") * F.log(n_files / F.col("df"))))
+    scored = tf.join(df, "word").withColumn("score", F.col("tf") * F.log(n_files / F.col("df")))
     order = [F.round("score", 9).desc(), F.col("word").asc()]
     return (top_n_per_key(scored, ["source_file"], order, k)
             .select("source_file", F.col("rank").cast("int"), "word", "score"))

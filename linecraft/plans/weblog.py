@@ -241,7 +241,7 @@ def run_access_log_reports(lines: DataFrame, out_dir: str) -> DataFrame:
     write_tuples(suspicious_uris(parsed), f"{out_dir}/bad")
     write_tuples(top_days(parsed), f"{out_dir}/day")
     write_tuples(top_sessions(parsed), f"{out_dir}/session")
-    counts = [spark.read.text(f"{out_dir}/{name}")
+    counts = [spark.read.text(f"{out_dir}/{name}", lineSep="\n")
               .select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
               .groupBy("report").agg(F.sum("rows").cast("long").alias("rows"))
               for name in ("bad", "day", "session")]
@@ -359,6 +359,44 @@ def status_mix_per_day(parsed: DataFrame) -> DataFrame:
             .withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("hits")))
 
 
+def error_bursts(lines: DataFrame, window: int = 60, factor: float = 3) -> DataFrame:
+    """UTC minutes with more than ``factor`` times the server errors of the
+    ``window`` minutes before, on average: ``(minute, errors, baseline)``.
+    Re-delivered lines count once; minutes without rows count as 0.
+
+    Each minute's count is added to the baselines of the minutes after it, so
+    one grouped sum takes the place of a window over the whole log.
+    """
+    errors = (_timed(parsed_rows(distinct_places(lines)).filter(F.col("status").startswith("5")))
+              .groupBy(F.floor(F.col("ts_s") / 60).alias("at"))
+              .agg(_valid(), F.count(F.lit(1)).alias("n")).transform(_drop_invalid))
+    later = F.explode(F.sequence(F.lit(0), F.lit(window))).alias("later")
+    return (errors.select("at", "n", later)
+            .groupBy((F.col("at") + F.col("later")).alias("at"))
+            .agg(_sum0(F.when(F.col("later") == 0, F.col("n"))).alias("errors"),
+                 _sum0(F.when(F.col("later") > 0, F.col("n"))).alias("before"))
+            .filter(F.col("errors") * window > F.col("before") * factor)
+            .select(F.timestamp_seconds(F.col("at") * 60).alias("minute"), "errors",
+                    (F.col("before") / window).alias("baseline")))
+
+
+def broken_links(parsed: DataFrame) -> DataFrame:
+    """Links to URIs that are missing now: ``(referer, uri, hits, last_seen)``,
+    counting the 404 responses after the last time the URI worked (status 2xx
+    or 3xx), or all if it never did.  ``-`` and empty referers are left out."""
+    timed, status = _timed(parsed), F.col("status")
+    worked = (timed.filter(status.startswith("2") | status.startswith("3"))
+              .groupBy("uri").agg(F.max("ts_s").alias("worked")))
+    missing = (_with_referer(timed.filter(status == "404"))
+               .groupBy("referer", "uri", "ts_s").agg(F.count(F.lit(1)).alias("n")))
+    # A 404 without a valid time is no miss: its comparison is NULL.
+    miss = F.col("ts_s") > F.coalesce("worked", F.lit(-(1 << 62)))
+    return (missing.join(worked, "uri", "left").groupBy("referer", "uri")
+            .agg(_sum0(F.when(miss, F.col("n"))).alias("hits"),
+                 F.timestamp_seconds(F.max(F.when(miss, F.col("ts_s")))).alias("last_seen"))
+            .filter(F.col("hits") > 0))
+
+
 # Agent words that mark automated clients (crawlers, fetch tools, libraries).
 CRAWLER_MARKERS = ("bot", "crawl", "spider", "index", "wget", "curl", "python", "libwww", "java")
 
@@ -426,6 +464,22 @@ def new_visitors_per_day(parsed: DataFrame) -> DataFrame:
                     "new_visitors", (F.col("visitors") - F.col("new_visitors")).alias("returning")))
 
 
+def visitor_retention(parsed: DataFrame) -> DataFrame:
+    """How many of each week's new addresses come back in later weeks:
+    ``(cohort_week, weeks_later, visitors)``.  Weeks are UTC and named by their
+    Monday.  Addresses are reduced to one row per week first, so an address's
+    window holds at most one row per week."""
+    # Day 0, 1970-01-01, was a Thursday: its week began three days before.
+    week = F.floor((utc_day_number(F.col("ts_s")) + 3) / 7)
+    weeks = _timed(parsed).groupBy("remote_addr", week.alias("week")).agg(_valid()).transform(_drop_invalid)
+    first = F.min("week").over(Window.partitionBy("remote_addr"))
+    return (weeks.withColumn("first", first)
+            .groupBy("first", (F.col("week") - F.col("first")).cast("int").alias("weeks_later"))
+            .agg(F.count(F.lit(1)).alias("visitors"))
+            .select(F.date_from_unix_date((F.col("first") * 7 - 3).cast("int")).alias("cohort_week"),
+                    "weeks_later", "visitors"))
+
+
 def late_log_lines(lines: DataFrame) -> DataFrame:
     """Per log file with parsed rows: ``lines``, ``late`` (stamped on a UTC
     date before the file's own day, named by the last eight characters of

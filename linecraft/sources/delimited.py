@@ -3,6 +3,8 @@ columns."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def delimited_fields(lines: DataFrame, fields, sep: str = "\t", line_col: str =
     missing or unconvertible fields are NULL and fields beyond the list are
     ignored.
     """
-    parts = F.split(F.col(line_col), sep if sep != "|" else r"\|")
+    parts = F.split(F.col(line_col), re.escape(sep))
     cols: list[Column] = []
     for i, (name, typ) in enumerate(fields):
         if typ not in _CONVERT:

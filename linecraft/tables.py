@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.plans import keyvalue, text, updates, weblog
-from linecraft.session import new_run_dir, spread
+from linecraft.session import new_run_dir
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
 
@@ -34,9 +34,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def lines(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A line table of the folder, spread over the cores when its file
-    yields fewer partitions than there are cores."""
-    return spread(read_line_table(spark, table_path(base_dir, name)))
+    """A line table of the folder."""
+    return read_line_table(spark, table_path(base_dir, name))
 
 
 def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,6 +290,18 @@ def crawler_sessions(spark, base_dir):
     return weblog.crawler_sessions(parsed(spark, base_dir))
 
 
+def error_bursts(spark, base_dir):
+    return weblog.error_bursts(lines(spark, base_dir, WEBLOG))
+
+
+def broken_links(spark, base_dir):
+    return weblog.broken_links(parsed(spark, base_dir))
+
+
+def visitor_retention(spark, base_dir):
+    return weblog.visitor_retention(parsed(spark, base_dir))
+
+
 def gap_sessions(spark, base_dir):
     return weblog.gap_sessions(parsed(spark, base_dir))
 
