@@ -65,8 +65,8 @@ def write_replacing(df: DataFrame, path: str, sep: str = CTRL_A, null: str = NUL
 
     Nothing is deleted: the rows go to a new version folder
     ``path/version=<id>`` (ids grow with time), which supersedes every
-    earlier version; ``read_replaced`` returns the current one.  Returns
-    the new version's folder.
+    earlier version; ``read_replaced`` and the view of ``register_replaced``
+    show the current one.  Returns the new version's folder.
     """
     target = f"{path.rstrip('/')}/version={_version_id()}"
     df.select(render_delimited(df, sep, null).alias("value")).write.mode("errorifexists").text(target)
@@ -80,6 +80,17 @@ def read_replaced(spark, path: str) -> DataFrame:
     return spark.read.text(path).filter(F.col("version") == latest).select("value")
 
 
+def register_replaced(spark, path: str, name: str) -> DataFrame:
+    """Give a folder written by ``write_replacing`` the name ``name``: a view of
+    the text lines (``value``) of its current version.  Every query lists the
+    folder again, so later versions show without a new registration."""
+    if "`" in path or "`" in name:
+        raise ValueError("path and name must not contain a backtick")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT value FROM text.`{path}` "
+              f"WHERE version = (SELECT max(version) FROM text.`{path}`)")
+    return spark.table(name)
+
+
 def render_format(cols, sep: str = " ", null: str = "-") -> Column:
     """Join columns into one text line, NULL written as ``null``."""
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null)) for c in cols])

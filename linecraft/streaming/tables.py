@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from linecraft.operators.incremental import read_or_empty
 
 DELETED = "_deleted"
 
@@ -44,11 +45,8 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by=()) -
 def _read(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
                                                T.StructField("attempt", T.StringType())])
-    try:
-        data = spark.read.schema(full).parquet(table_dir)
-        commits = spark.read.schema(_COMMITS).parquet(f"{table_dir}/_commits")
-    except AnalysisException:
-        return spark.createDataFrame([], full).drop("attempt")
+    data = read_or_empty(spark, table_dir, full)
+    commits = read_or_empty(spark, f"{table_dir}/_commits", _COMMITS)
     chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
@@ -63,10 +61,7 @@ def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType,
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str, before: int | None):
-    try:
-        snaps = spark.read.schema(_COMMITS).parquet(f"{table_dir}/_snapshots")
-    except AnalysisException:
-        return None
+    snaps = read_or_empty(spark, f"{table_dir}/_snapshots", _COMMITS)
     if before is not None:
         snaps = snaps.filter(F.col("batch_id") < before)
     row = snaps.agg(F.max_by("attempt", "batch_id"), F.max("batch_id")).first()

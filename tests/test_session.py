@@ -1,5 +1,5 @@
 from conftest import line_table
-from linecraft.session import new_run_dir, spread, work_root
+from linecraft.session import new_run_dir, work_root
 from linecraft.sources.lines import distinct_places
 
 
@@ -9,13 +9,6 @@ def test_run_dirs_are_fresh_and_under_the_work_root(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_spread_only_splits_small_inputs(spark):
-    small = line_table(spark, ["a", "b", "c"]).coalesce(1)
-    assert spread(small, 4).rdd.getNumPartitions() == 4
-    wide = line_table(spark, ["a"] * 10).repartition(6)
-    assert spread(wide, 4).rdd.getNumPartitions() == 6
-
-
 def test_distinct_places_keeps_one_copy_per_place(spark):
     lines = line_table(spark, ["x", "x", "y"])
     doubled = lines.unionByName(lines)
