@@ -14,7 +14,7 @@ Layout:
 * ``linecraft.sinks``      Writers: key/value text, tab-separated tuples,
   replace-a-folder text, log-line rendering.
 * ``linecraft.operators``  Reusable operators: top-k, skew-safe gap
-  sessionization, heavy hitters, graph iterations, incremental loading.
+  sessionization, connected components, incremental loading.
 * ``linecraft.plans``      End-to-end jobs per domain.
 * ``linecraft.streaming``  Structured Streaming versions of the jobs.
 * ``linecraft.tables``     The jobs bound to a folder of line tables.

@@ -1,5 +1,7 @@
 """Tokenizers for word and token counts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ def word_tokens(line: Column, pattern: str = WORD_PATTERN) -> Column:
 
 
 def words_lower(line: Column, pattern: str = WORD_PATTERN) -> Column:
-    """Array of the words of ``line``, each lower-cased after splitting.
+    """Array of the words of ``line`` in lower case.
 
-    Splitting first matters: lower-casing a whole line first would turn some
-    non-ASCII capitals (dotted I, Kelvin sign) into ASCII letters.
+    Only A-Z change: lower-casing the whole line would turn some non-ASCII
+    capitals (dotted I, Kelvin sign) into ASCII letters.
     """
-    return F.transform(word_tokens(line, pattern), lambda w: F.lower(w))
+    return word_tokens(F.translate(line, ascii_uppercase, ascii_lowercase), pattern)
 
 
 def delimiter_tokens(text: Column) -> Column:

@@ -139,11 +139,10 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 def bigram_count(lines: DataFrame) -> DataFrame:
     """Counts of adjacent word pairs within a line: ``(first, second, count)``."""
-    w = words_lower(F.col("line"))
-    pairs = F.greatest(F.size(w) - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice(w, 1, pairs), F.slice(w, 2, pairs),
-                         lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    return (lines.select(F.inline(bigrams))
+    pairs = F.greatest(F.size("w") - 1, F.lit(0))
+    bigrams = F.arrays_zip(F.slice("w", 1, pairs), F.slice("w", 2, pairs))
+    return (lines.select(words_lower(F.col("line")).alias("w"))
+            .select(F.inline(bigrams).alias("first", "second"))
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")))
 
 

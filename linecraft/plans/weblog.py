@@ -11,6 +11,9 @@ digits, else NULL.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,10 +28,10 @@ from linecraft.functions.logtime import (
 )
 from linecraft.functions.numbers import digits_long, plain_decimal
 from linecraft.functions.regex import extract_or_null, whole
-from linecraft.operators.heavy import heavy_hitters
 from linecraft.operators.incremental import load_new_files, read_loaded
 from linecraft.operators.sessions import gap_sessions as _gap_sessions
 from linecraft.operators.topk import top_k
+from linecraft.session import stored
 from linecraft.sinks import render_format, write_lines, write_replacing, write_tuples
 from linecraft.sources.lines import distinct_places
 from linecraft.sources.weblog import (
@@ -211,14 +214,16 @@ def session_listing(raw: DataFrame, prefix: int = 5) -> DataFrame:
 
 
 def run_session_listing(raw: DataFrame, out_dir: str, prefix: int = 5,
-                        partitions: int | None = None) -> None:
+                        partitions: int | None = None) -> DataFrame:
     """Replace ``out_dir`` with the listing so that all rows of one (host,
     agent) pair are in one part file and each file is sorted by host, then
-    agent.  One shuffle hash-partitions on the pair; the sort is local."""
-    listing = session_listing(raw, prefix)
+    agent.  One shuffle hash-partitions on the pair; the sort is local.
+    Returns the listed rows."""
+    listing = stored(session_listing(raw, prefix), "session-listing-rows")
     spread = (listing.repartition(partitions, "host", "agent") if partitions
               else listing.repartition("host", "agent"))
     write_replacing(spread.sortWithinPartitions("host", "agent"), out_dir)
+    return listing
 
 
 def run_access_log_reports(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -526,12 +531,19 @@ def approx_bytes_quantiles_per_day(parsed: DataFrame, accuracy: int = 10000) ->
                     F.col("p")[2].alias("p99")))
 
 
-def approx_top_uris(parsed: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """URIs requested in at least ``share`` of all rows, with counts from
-    mergeable Misra-Gries summaries of ``counters`` entries (each count is
-    at most ``N / (counters + 1)`` too low): ``(uri, hits_est)``."""
-    return heavy_hitters(parsed.select("uri"), "uri", share, counters) \
-        .withColumnRenamed("count_est", "hits_est")
+def approx_top_uris(parsed: DataFrame, share: float = 0.01) -> DataFrame:
+    """URIs requested in at least ``share`` of all rows, none requested in less
+    than half of that, with estimated counts: ``(uri, hits_est)``.
+
+    A mergeable sketch of bounded size counts them.  Its error is at most 3.5 /
+    (items tracked) of all rows; the number tracked follows from ``share``, so
+    that the error stays below a quarter of it and below 0.1% of all rows.
+    """
+    tracked = math.ceil(3.5 / min(0.001, share / 4))
+    sketch = F.expr(f"approx_top_k(uri, {math.ceil(2 / share)}, {tracked})")
+    return (parsed.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
+            .select("n", F.inline("top").alias("uri", "hits_est"))
+            .filter(F.col("hits_est") >= 0.75 * share * F.col("n")).drop("n"))
 
 
 # -- incremental loading ----------------------------------------------------------
@@ -795,45 +807,58 @@ SELECT DISTINCT source_file, byte_offset, {_R9} FROM raw WHERE contains(request,
 
 # -- writers ----------------------------------------------------------------------------
 
-def run_suspicious_uris(parsed: DataFrame, out_dir: str, marker: str = MARKER) -> None:
-    """Write suspicious parsed rows as tab-separated text to a new folder."""
-    write_tuples(suspicious_uris(parsed, marker), out_dir)
+def _written(rows: DataFrame, write: Callable[[DataFrame, str], object], out_dir: str) -> DataFrame:
+    """Write the rows to ``out_dir`` and return them, computed once."""
+    rows = stored(rows, "report-rows")
+    write(rows, out_dir)
+    return rows
 
 
-def run_suspicious_requests(raw: DataFrame, out_dir: str, marker: str = MARKER) -> None:
+def run_suspicious_uris(parsed: DataFrame, out_dir: str, marker: str = MARKER) -> DataFrame:
+    """Write suspicious parsed rows as tab-separated text to a new folder, and
+    return them."""
+    return _written(suspicious_uris(parsed, marker), write_tuples, out_dir)
+
+
+def run_suspicious_requests(raw: DataFrame, out_dir: str, marker: str = MARKER) -> DataFrame:
     """Replace ``out_dir`` with the suspicious raw rows (Ctrl-A separated,
-    NULL as ``\\N``)."""
-    write_replacing(suspicious_requests(raw, marker), out_dir)
+    NULL as ``\\N``), and return them."""
+    return _written(suspicious_requests(raw, marker), write_replacing, out_dir)
 
 
-def run_top_days(parsed: DataFrame, out_dir: str, k: int = 10) -> None:
-    """Write the busiest days as tab-separated text to a new folder."""
-    write_tuples(top_days(parsed, k), out_dir)
+def run_top_days(parsed: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """Write the busiest days as tab-separated text to a new folder, and return
+    them."""
+    return _written(top_days(parsed, k), write_tuples, out_dir)
 
 
-def run_top_days_raw(raw: DataFrame, out_dir: str, k: int = 10) -> None:
-    """Replace ``out_dir`` with the busiest days over raw rows."""
-    write_replacing(top_days_raw(raw, k), out_dir)
+def run_top_days_raw(raw: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """Replace ``out_dir`` with the busiest days over raw rows, and return them."""
+    return _written(top_days_raw(raw, k), write_replacing, out_dir)
 
 
-def run_top_sessions(parsed: DataFrame, out_dir: str, k: int = 2, prefix: int = 5) -> None:
-    """Write the busiest sessions as tab-separated text to a new folder."""
-    write_tuples(top_sessions(parsed, k, prefix), out_dir)
+def run_top_sessions(parsed: DataFrame, out_dir: str, k: int = 2, prefix: int = 5) -> DataFrame:
+    """Write the busiest sessions as tab-separated text to a new folder, and
+    return them."""
+    return _written(top_sessions(parsed, k, prefix), write_tuples, out_dir)
 
 
-def run_render_log_lines(raw: DataFrame, out_dir: str) -> None:
-    """Write the rendered log lines as text to a new folder."""
-    write_lines(render_log_lines(raw), out_dir)
+def run_render_log_lines(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rendered log lines as text to a new folder, and return them."""
+    return _written(render_log_lines(raw), write_lines, out_dir)
 
 
-def run_malformed_log_lines(lines: DataFrame, out_dir: str) -> None:
-    """Store the quarantined lines as their own Parquet table."""
+def run_malformed_log_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Store the quarantined lines as their own Parquet table, and return it."""
     malformed_log_lines(lines).write.mode("errorifexists").parquet(out_dir)
+    return lines.sparkSession.read.parquet(out_dir)
 
 
-def run_dedup_log_lines(lines: DataFrame, out_dir: str) -> None:
-    """Store the de-duplicated lines as a Parquet table."""
+def run_dedup_log_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Store the de-duplicated lines as a Parquet table, and return it."""
     dedup_log_lines(lines).write.mode("errorifexists").parquet(out_dir)
+    return lines.sparkSession.read.parquet(out_dir)
+
 
 STATUS_MIX_PER_DAY_SQL = PARSED_ROWS_SQL + f"""
 SELECT {_utc_date("ts")} AS day, count(*)::BIGINT AS hits,

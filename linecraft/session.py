@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _local_fallback: str | None = None
 
@@ -51,6 +51,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/linecraft/{label}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new run folder and read back, so that it is computed
+    once however often it is used."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _shipped: set[str] = set()
 
 

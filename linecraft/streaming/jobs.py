@@ -230,8 +230,7 @@ def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1
     """Inactivity-gap sessions kept current as lines arrive, late ones
     included.  Each batch sessionizes its own rows (skew-safe, see
     ``linecraft.operators.sessions``), merges them with the stored sessions
-    of the visitors it touched, and writes the merged sessions plus
-    deletions of the sessions they replaced to the changelog ``out``.  The
+    next to them, and writes the sessions that changed plus deletions of the sessions they replaced to the changelog ``out``.  The
     stored state is read as of the batches before this one, so a replayed
     batch gives the same output.  Every ``compact_every`` batches the state
     is stored as a snapshot, so reading it costs the changes since then."""
@@ -242,13 +241,17 @@ def start_gap_sessions(lines: DataFrame, out: str, checkpoint: str, gap: int = 1
         # The batch's pieces are used twice (touched visitors and the merge);
         # a micro-batch is bounded, so keep them for the length of the batch.
         pieces = _gap_sessions(events, _VISITOR, "ts_s", weights={"bytes": "bytes_n"}, gap=gap).persist()
-        touched = pieces.select(*_VISITOR).distinct()
+        # Only stored sessions within a gap of the visitor's new ones can change.
+        touched = (pieces.groupBy(*[F.col(c).alias(f"new_{c}") for c in _VISITOR])
+                   .agg((F.min("start_s") - gap).alias("from_s"), (F.max("end_s") + gap).alias("upto_s")))
+        near = [F.col(c) == F.col(f"new_{c}") for c in _VISITOR]
         stored = (read_latest(spark, out, SESSION_SCHEMA, _VISITOR + ["start_s"], before=bid)
-                  .join(touched, _VISITOR, "left_semi"))
+                  .join(touched, [*near, F.col("end_s") >= F.col("from_s"), F.col("start_s") <= F.col("upto_s")], "left_semi"))
         merged = merge_sessions(stored.unionByName(pieces), _VISITOR, gap, ["bytes"])
         gone = (stored.join(merged.select(*_VISITOR, "start_s"), _VISITOR + ["start_s"], "left_anti")
                 .withColumn(DELETED, F.lit(True)))
-        changes = merged.withColumn(DELETED, F.lit(False)).unionByName(gone)
+        changed = merged.subtract(stored.select(*merged.columns))
+        changes = changed.withColumn(DELETED, F.lit(False)).unionByName(gone)
         write_batch(changes, out, bid)
         pieces.unpersist()
         if compact_every and bid % compact_every == compact_every - 1:

@@ -11,13 +11,17 @@ stored, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linecraft.plans import keyvalue, text, updates, weblog
-from linecraft.session import new_run_dir
+from linecraft.session import new_run_dir, stored
 from linecraft.sources.lines import read_line_table
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
 
+log = logging.getLogger(__name__)
+
 TEXT = "text_lines"
 KV = "kv_lines"
 UPDATES = "update_lines"
@@ -49,11 +53,15 @@ def raw(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- text ------------------------------------------------------------------------
 
 def grep(spark, base_dir, term=DEFAULT_TERM):
-    return text.grep_sorted(lines(spark, base_dir, TEXT), term)
+    searched = lines(spark, base_dir, TEXT)
+    log.info("grep: %s", text.run_grep(searched, term, new_run_dir(spark, "grep")))
+    return text.grep_sorted(searched, term)
 
 
 def word_count(spark, base_dir):
-    return text.word_count(lines(spark, base_dir, TEXT))
+    counts = stored(text.word_count(lines(spark, base_dir, TEXT)), "word-count-rows")
+    text.write_word_count(counts, new_run_dir(spark, "word-count"))
+    return counts
 
 
 def ranked_token_count(spark, base_dir):
@@ -107,7 +115,9 @@ def approx_distinct_words(spark, base_dir):
 # -- key/value ---------------------------------------------------------------------
 
 def numeric_sort(spark, base_dir):
-    return keyvalue.numeric_sort(lines(spark, base_dir, KV))
+    pairs = lines(spark, base_dir, KV)
+    log.info("numeric_sort: %s", keyvalue.run_numeric_sort(pairs, new_run_dir(spark, "numeric-sort")))
+    return keyvalue.numeric_sort(pairs)
 
 
 def numeric_key_rejects(spark, base_dir):
@@ -153,7 +163,7 @@ def latest_amount_total(spark, base_dir):
 
 
 def bad_update_lines(spark, base_dir):
-    return updates.bad_update_lines(lines(spark, base_dir, UPDATES))
+    return updates.run_update_quarantine(lines(spark, base_dir, UPDATES), new_run_dir(spark, "update-quarantine"))
 
 
 def update_volume_per_batch(spark, base_dir):
@@ -184,23 +194,23 @@ def parse_access_log(spark, base_dir):
 
 
 def malformed_log_lines(spark, base_dir):
-    return weblog.malformed_log_lines(lines(spark, base_dir, WEBLOG))
+    return weblog.run_malformed_log_lines(lines(spark, base_dir, WEBLOG), new_run_dir(spark, "malformed-log-lines"))
 
 
 def dedup_log_lines(spark, base_dir):
-    return weblog.dedup_log_lines(lines(spark, base_dir, WEBLOG))
+    return weblog.run_dedup_log_lines(lines(spark, base_dir, WEBLOG), new_run_dir(spark, "dedup-log-lines"))
 
 
 def render_log_lines(spark, base_dir):
-    return weblog.render_log_lines(raw(spark, base_dir))
+    return weblog.run_render_log_lines(raw(spark, base_dir), new_run_dir(spark, "render-log-lines"))
 
 
 def suspicious_uris(spark, base_dir):
-    return weblog.suspicious_uris(parsed(spark, base_dir))
+    return weblog.run_suspicious_uris(parsed(spark, base_dir), new_run_dir(spark, "suspicious-uris"))
 
 
 def suspicious_requests(spark, base_dir):
-    return weblog.suspicious_requests(raw(spark, base_dir))
+    return weblog.run_suspicious_requests(raw(spark, base_dir), new_run_dir(spark, "suspicious-requests"))
 
 
 def uri_regex_filter(spark, base_dir):
@@ -216,21 +226,19 @@ def suspicious_sessions(spark, base_dir):
 
 
 def top_days(spark, base_dir):
-    return weblog.top_days(parsed(spark, base_dir))
+    return weblog.run_top_days(parsed(spark, base_dir), new_run_dir(spark, "top-days"))
 
 
 def top_days_raw(spark, base_dir):
-    return weblog.top_days_raw(raw(spark, base_dir))
+    return weblog.run_top_days_raw(raw(spark, base_dir), new_run_dir(spark, "top-days-raw"))
 
 
 def top_sessions(spark, base_dir):
-    return weblog.top_sessions(parsed(spark, base_dir))
+    return weblog.run_top_sessions(parsed(spark, base_dir), new_run_dir(spark, "top-sessions"))
 
 
 def session_listing(spark, base_dir):
-    out = new_run_dir(spark, "session-listing")
-    weblog.run_session_listing(raw(spark, base_dir), out)
-    return weblog.session_listing(raw(spark, base_dir))
+    return weblog.run_session_listing(raw(spark, base_dir), new_run_dir(spark, "session-listing"))
 
 
 def access_log_reports(spark, base_dir):

@@ -105,12 +105,12 @@ def _plan(df):
 
 
 def test_word_count_plan_combines_before_shuffle(spark, sf_dir):
-    plan = _plan(tables.word_count(spark, sf_dir))
+    plan = _plan(text.word_count(tables.lines(spark, sf_dir, tables.TEXT)))
     assert "partial_count" in plan and "Python" not in plan and "BatchEval" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):
-    df = tables.top_days(spark, sf_dir)
+    df = weblog.top_days(tables.parsed(spark, sf_dir))
     df.collect()
     assert "ReadSchema: struct<line:string>" in df._jdf.queryExecution().executedPlan().toString() \
         or "struct<line:string>" in _plan(df)
@@ -150,7 +150,7 @@ def test_grep_filter_reaches_the_scan(spark, sf_dir):
 
 
 def test_text_scans_read_only_the_line_column(spark, sf_dir):
-    plan = _formatted(tables.word_count(spark, sf_dir))
+    plan = _formatted(text.word_count(tables.lines(spark, sf_dir, tables.TEXT)))
     assert "ReadSchema: struct<line:string>" in plan
 
 
@@ -160,12 +160,12 @@ def test_per_key_limit_runs_on_both_sides_of_the_shuffle(spark, sf_dir):
 
 
 def test_top_k_is_a_take_ordered(spark, sf_dir):
-    plan = _formatted(tables.top_days(spark, sf_dir))
+    plan = _formatted(weblog.top_days(tables.parsed(spark, sf_dir)))
     assert "TakeOrderedAndProject" in plan
 
 
 def test_access_log_jobs_stay_in_the_jvm(spark, sf_dir):
-    for job in (tables.daily_hits_utc, tables.gap_sessions, tables.top_sessions):
-        plan = _formatted(job(spark, sf_dir))
+    for job in (weblog.daily_hits_utc, weblog.gap_sessions, weblog.top_sessions):
+        plan = _formatted(job(tables.parsed(spark, sf_dir)))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "partial_" in plan

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from conftest import line_table, rows
 from linecraft.plans import weblog
-from linecraft.operators.heavy import heavy_hitters
 from linecraft.sinks import read_replaced
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
 
@@ -155,18 +154,19 @@ def test_gap_sessions_against_brute_force(spark):
     assert sorted(got) == _brute_sessions(events, 1800)
 
 
-def test_heavy_hitters_bounds(spark):
+@pytest.mark.parametrize("share", [0.02, 0.0004])
+def test_approx_top_uris_bounds(spark, share):
     random.seed(11)
     uris = ["/hot"] * 3000 + ["/warm"] * 300 + [f"/cold{i}" for i in range(6700)]
     random.shuffle(uris)
     df = spark.createDataFrame([(u,) for u in uris], "uri string").repartition(4)
-    got = dict(rows(heavy_hitters(df, "uri", share=0.02, counters=100)))
+    got = dict(rows(weblog.approx_top_uris(df, share)))
     true = Counter(uris)
     n = len(uris)
-    assert "/hot" in got and "/warm" in got
+    assert {u for u, hits in true.items() if hits >= share * n} <= set(got)
     for u, est in got.items():
-        assert true[u] >= 0.01 * n
-        assert true[u] - n / 101 <= est <= true[u]
+        assert true[u] >= share / 2 * n
+        assert abs(est - true[u]) <= 0.001 * n
 
 
 def test_incremental_load_split_runs_equals_one_run(spark, out_dir):
@@ -219,3 +219,19 @@ def test_writers_formats_and_modes(spark, log, out_dir):
     assert _lines_of(out_dir + "/render")[0] == LOG[0]
     weblog.run_malformed_log_lines(log, out_dir + "/malformed")
     assert spark.read.parquet(out_dir + "/malformed").count() == 3
+
+
+def test_writers_return_what_they_write(spark, log, out_dir):
+    parsed = parsed_rows(log)
+    found = weblog.run_suspicious_uris(parsed, out_dir + "/uris")
+    assert rows(found) == rows(weblog.suspicious_uris(parsed))
+    assert _lines_of(out_dir + "/uris") == ["\t".join(r) for r in rows(found)]
+    top = weblog.run_top_sessions(parsed, out_dir + "/sessions")
+    assert rows(top) == [("192.0.2.1", "Mozil", 2, 100.0, 100.0)]
+    assert _lines_of(out_dir + "/sessions") == ["192.0.2.1\tMozil\t2\t100.0\t100.0"]
+    twice = log.unionByName(log)
+    assert sorted(rows(weblog.run_dedup_log_lines(twice, out_dir + "/lines"))) == sorted(rows(log))
+    for run, source, name in [(weblog.run_suspicious_uris, parsed, "uris"), (weblog.run_top_sessions, parsed, "sessions"),
+                              (weblog.run_dedup_log_lines, log, "lines")]:
+        with pytest.raises(Exception, match="exists"):
+            run(source, f"{out_dir}/{name}")
