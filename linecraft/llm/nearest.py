@@ -4,7 +4,8 @@ Vectors are split into blocks.  In a block, the vectors are sorted along every
 dimension.  A query walks all sorted lists at once, from the end that its own
 sign prefers, and scores each vector that it meets in full.  The values at the
 lists' current depth bound the score of every vector not met yet; once that
-bound is below the query's k-th best score, the rest of the block is out.
+bound is below the query's k-th best score, the rest of the block is out.  A
+task carries that score from one block to its next ones.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ def whole_numbers(vectors: DataFrame, id_column: str, vector_column: str) -> Dat
 
 
 def threshold_search(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, query: np.ndarray,
-                     own_id: int, k: int) -> list[tuple[int, int]]:
+                     own_id: int, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
     """The ``k`` best ``(score, id)`` for one query, ties to the smaller id.
-    ``lists`` holds, per dimension, the rows of ``vectors`` in ascending order."""
+    ``lists`` holds, per dimension, the rows of ``vectors`` in ascending order.
+    Scores below ``least`` are of no interest and may be left out."""
     used = np.flatnonzero(query)
     forward = query[used] < 0
     n = len(vectors)
@@ -46,24 +48,32 @@ def threshold_search(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, qu
     while depth < n:
         end = min(n, depth + step)
         at = np.where(forward[:, None], np.arange(depth, end), np.arange(n - 1 - depth, n - 1 - end, -1))
-        met = np.unique(lists[used[:, None], at]) if len(used) else np.arange(n)
-        met = met[~seen[met]]
-        seen[met] = True
-        met = met[ids[met] != own_id]
+        before = seen.copy()
+        seen[lists[used[:, None], at] if len(used) else slice(None)] = True
+        met = np.flatnonzero(seen & ~before)
         scores = vectors[met] @ query
+        wanted = (scores >= least) & (ids[met] != own_id)
+        met, scores = met[wanted], scores[wanted]
         if len(scores) > k:
             near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
             met, scores = met[near], scores[near]
-        best = sorted(best + list(zip(scores.tolist(), ids[met].tolist())), key=lambda b: (-b[0], b[1]))[:k]
+        best = sorted(best + list(zip(map(int, scores), ids[met].tolist())), key=lambda b: (-b[0], b[1]))[:k]
+        if len(best) == k:
+            least = max(least, best[-1][0])
         if not len(used):
             break
         bound = int(vectors[lists[used, at[:, -1]], used] @ query[used])
-        if len(best) == k and best[-1][0] > bound:
+        if least > bound:
             break
         depth, step = end, step * 2
     return best
 
 
+def _largest(values: np.ndarray) -> int:
+    """The largest magnitude."""
+    return max(abs(int(values.max(initial=0))), abs(int(values.min(initial=0))))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product:
     ``query_id``, ``rank``, ``vec_id``, ``score``.  Both inputs have ``id`` and
@@ -84,19 +94,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     candidates = vectors.groupBy(block).agg(F.collect_list(member).alias("candidates"))
     asked = (queries.groupBy(query_block).agg(F.collect_list(member).alias("queries"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    work = asked.join(candidates, "block").select("queries", "candidates")
+    work = asked.join(candidates, "block").select("query_block", "queries", "candidates")
 
     def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         ids = members.values.field("id").to_numpy()
         return ids, members.values.field("vector").flatten().to_numpy().reshape(len(ids), -1)
 
     def search(batches):
+        reached: dict[int, np.ndarray] = {}
         for batch in batches:
-            for asked_here, there in zip(batch.column("queries"), batch.column("candidates")):
+            for number, asked_here, there in zip(*(batch.column(c) for c in ("query_block", "queries", "candidates"))):
                 (query_ids, query_vectors), (ids, known) = unpack(asked_here), unpack(there)
+                order = np.argsort(query_ids)
+                query_ids, query_vectors = query_ids[order], query_vectors[order]
                 lists = np.argsort(known, axis=0, kind="stable").T
-                found = [(int(i), v, s) for i, q in zip(query_ids, query_vectors)
-                         for s, v in threshold_search(known, ids, lists, q, i, k)]
+                # Products of doubles are much faster, and exact as long as no sum passes 2**53.
+                if known.shape[1] * _largest(known) * _largest(query_vectors) < 1 << 53:
+                    known, query_vectors = known.astype(np.float64), query_vectors.astype(np.float64)
+                least = reached.setdefault(number.as_py(), np.full(len(query_ids), -np.inf))
+                found = []
+                for at, (i, q) in enumerate(zip(query_ids, query_vectors)):
+                    best = threshold_search(known, ids, lists, q, i, k, least[at])
+                    found += [(int(i), v, s) for s, v in best]
+                    if len(best) == k:
+                        least[at] = max(least[at], best[-1][0])
                 columns = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["query_id", "vec_id", "score"])
