@@ -199,11 +199,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose text the model does not reject, with all
-    their columns."""
+    their columns.  A model without languages cannot judge texts, so then only
+    those without letters go."""
     ship_package(docs.sparkSession)
 
+    def stays(text: str | None) -> bool:
+        return not model.predict(text)[2] if model.languages else bool(subwords(text or "").any())
+
     def keep(batches):
         for batch in small_batches(batches):
-            yield batch.filter(pa.array([not model.predict(t.as_py())[2] for t in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([stays(t.as_py()) for t in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -44,6 +44,12 @@ def test_no_labels_give_no_languages(spark, odd):
         assert model.languages == [] and model.predict("text") == ("und", 0.0, True)
 
 
+def test_without_labels_texts_with_letters_stay(spark):
+    docs = table(spark, ["some text", "12 + 3", None, "ein Text"], [None] * 4)
+    kept = language.keep_identified(docs, language.train_language_model(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
 def test_long_texts_count_as_a_whole(monkeypatch):
     text = "Some text, with words. " * 500
     whole = language.subwords(text)
