@@ -38,6 +38,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Letters and digits of the shortest number that ``IBAN`` matches.
+SHORTEST_ACCOUNT = 15
 SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,128}(?![A-Za-z0-9_-])")
 
 
@@ -77,6 +79,22 @@ def emails(text: str):
         at = text.find("@", max(end, at + 1))
 
 
+def accounts(text: str):
+    """Spans of account numbers.  Words that follow a number can look like parts
+    of it, so it may end with any word, and the last one is tried first."""
+    match = IBAN.search(text)
+    while match:
+        found = match[0]
+        while len(found.replace(" ", "")) >= SHORTEST_ACCOUNT and not mod97(found):
+            found = found.rpartition(" ")[0]
+        if len(found.replace(" ", "")) >= SHORTEST_ACCOUNT:
+            end = match.start() + len(found)
+            yield match.start(), end
+        else:
+            end = match.start() + 1
+        match = IBAN.search(text, end)
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
@@ -95,9 +113,8 @@ def _candidates(text: str):
         for m in PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", m.start(), m.end()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for m in SECRET.finditer(text):
         if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0])):
             yield "secret", m.start(), m.end()

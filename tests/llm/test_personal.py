@@ -54,8 +54,16 @@ def test_checks_and_context():
     assert near.score > far.score
 
 
+def test_accounts_end_before_other_words():
+    # Well-known example numbers, not real accounts.
+    spaced, compact = "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"
+    for text, accounts in ((f"{spaced} BIC COBADEFFXXX", [spaced]), (f"{compact} 2 times", [compact]),
+                           (f"{compact} {spaced} OK", [compact, spaced]), (f"NR12 {spaced}", [spaced])):
+        assert [text[s.start:s.end] for s in personal.find_spans(text) if s.kind == "iban"] == accounts
+
+
 def test_long_hostile_texts_take_linear_time():
-    for text in ("1" * 500_000, "1." * 250_000, "a@" * 250_000, "+1" * 250_000, "A1" * 250_000, "1 " * 250_000):
+    for text in ("1" * 500_000, "1." * 250_000, "a@" * 250_000, "+1" * 250_000, "A1" * 250_000, "AB12 " * 100_000, "1 " * 250_000):
         personal.find_spans(text)
 
 
