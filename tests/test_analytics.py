@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import line_table, rows
+from line_helpers import line_table, rows
 from linecraft.plans import analytics
 from linecraft.sources.weblog import parsed_rows
 

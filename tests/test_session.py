@@ -1,4 +1,4 @@
-from conftest import line_table
+from line_helpers import line_table
 from linecraft.session import new_run_dir, work_root
 from linecraft.sources.lines import distinct_places
 

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from conftest import line_table, rows
+from line_helpers import line_table, rows
 from linecraft.plans import analytics, weblog
 from linecraft.sources.weblog import parsed_rows
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import line_table
+from line_helpers import line_table
 from linecraft.plans import text, updates, weblog
 from linecraft.sources.weblog import parsed_rows
 from linecraft.streaming import jobs

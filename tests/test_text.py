@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import line_table, rows
+from line_helpers import line_table, rows
 from linecraft.plans import text
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import line_table, rows
+from line_helpers import line_table, rows
 from linecraft.plans import weblog
 from linecraft.sinks import read_replaced
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
