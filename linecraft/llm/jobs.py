@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.llm import fingerprints, language, mixing, near, nearest, ngrams, packing, personal, repeats, warc
-from linecraft.session import new_run_dir
+from linecraft.llm import alignment, fingerprints, language, mixing, near, nearest, ngrams, packing, personal, repeats, warc
+from linecraft.session import new_run_dir, stored
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +113,14 @@ def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngrams.train(docs.filter(~held_out))
     return ngrams.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                             F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, with a digest of
+    the groups between their common cuts, and how usual the links between them are."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(alignment.aligned_tokens(_table(spark, folder, "documents"), *paths)
+                     .withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return aligned.join(alignment.link_agreement(aligned), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
