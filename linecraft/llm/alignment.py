@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import accumulate
 
 import numpy as np
@@ -29,7 +30,7 @@ from linecraft.session import ship_package, stored
 #: Before spaces and line feeds that a word follows, and before a full stop or comma that ends a word.
 PARTS = re.compile(r"(?<=\S)(?=[ \n]+\S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,](?:\s|$))")
 #: Characters of text whose alignment a worker remembers.
-REMEMBERED = 3_000_000
+REMEMBERED = 6_000_000
 #: Links whose counts go to every task, the most frequent ones.
 COMMON = 1 << 20
 
@@ -77,8 +78,8 @@ class Aligner:
         inner = [p[0] != " " for p in new]
         pieces = self.b.encode(["a" + p if i else p[1:] for p, i in zip(new, inner)], return_type="proto", num_threads=1)
         for part, a, b, i in zip(new, self.a.encode_batch(new, add_special_tokens=False), pieces, inner):
-            b = b.pieces[1:] if i else b.pieces
-            self.known[part] = self.align(part, a, [p.id for p in b], [p.end + 1 - 2 * i for p in b])
+            spans = [(p.id, p.end) for p in b.pieces][i:]
+            self.known[part] = self.align(part, a, [x for x, _ in spans], [end + 1 - 2 * i for _, end in spans])
 
     def align(self, part: str, a, b_ids: list[int], b_ends: list[int]) -> tuple | None:
         """Number of tokens of both, of groups, the groups as text and the links
@@ -91,15 +92,24 @@ class Aligner:
             a_ends = [end for _, end in a.offsets]
         else:
             a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a_ids):
-            links += (a_ids[i], b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
-                first_i, first_j = i, j
-        return len(a_ids), len(b_ids), len(groups), ";".join(groups), np.array(links, np.int32).tobytes()
+        # Written as they come: a comma after a token whose group goes on.
+        groups, a_text, b_text, links, i, j, n = "", "", "", [], 0, 0, 0
+        for _ in range(len(a_ids) + len(b_ids)):
+            x, y, a_end, b_end = a_ids[i], b_ids[j], a_ends[i], b_ends[j]
+            links += x, y
+            if a_end < b_end:
+                a_text += f"{x},"
+                i += 1
+            elif b_end < a_end:
+                b_text += f"{y},"
+                j += 1
+            else:
+                groups += f"{a_text}{x}|{b_text}{y};"
+                a_text = b_text = ""
+                i, j, n = i + 1, j + 1, n + 1
+                if i == len(a_ids):
+                    break
+        return len(a_ids), len(b_ids), n, groups, array("i", links).tobytes()
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -140,7 +150,7 @@ def aligned_tokens(docs: DataFrame, byte_bpe_path: str, piece_path: str) -> Data
                     found = []
                 a, b, n, written, pairs = zip(*found) if found else ((),) * 5
                 counts[:, i] = sum(a), sum(b), sum(n), sum(a) + sum(b) - sum(n)
-                groups.append(";".join(written))
+                groups.append("".join(written)[:-1])
                 links.append(np.unique(np.frombuffer(b"".join(pairs), np.int32).reshape(-1, 2).astype(np.int64) @ [1 << 32, 1],
                                        return_counts=True))
             starts = pa.array(np.append(0, np.cumsum([len(x) for x, _ in links])), pa.int32())
