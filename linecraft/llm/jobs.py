@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.llm import alignment, fingerprints, language, mixing, near, nearest, ngrams, packing, personal, repeats, warc
+from linecraft.llm import alignment, fingerprints, language, mixing, near, nearest, ngrams, packing, personal, repeats, suffixes, warc
 from linecraft.session import new_run_dir, stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -124,3 +124,11 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
                      .withColumn("groups_sha256", digest).drop("groups"), "aligned")
     return aligned.join(alignment.link_agreement(aligned), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also
+    start earlier, as a digest, and how much was removed."""
+    left = suffixes.without_repeats(_table(spark, folder, "documents"), 100)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
