@@ -54,10 +54,7 @@ def sorted_suffixes(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndar
     wanted = np.zeros(n, bool)
     wanted[starts] = True
     stop = np.minimum.accumulate(np.where(smaller, np.arange(n), n)[::-1])[::-1]
-    reach = np.zeros(n + 2, np.int32)
-    np.add.at(reach, starts, 1)
-    np.add.at(reach, np.minimum(stop[starts], n - 1) + 1, -1)
-    needed = np.cumsum(reach[:n]) > 0
+    needed = np.cumsum(wanted - np.bincount(np.minimum(stop[starts], n - 1) + 1, minlength=n + 1)[:n]) > 0
     # First stage: sort the smaller suffixes by their first bytes.
     padded = np.concatenate([text, np.zeros(depth, np.uint8)])
     direct = np.flatnonzero(needed & smaller)
