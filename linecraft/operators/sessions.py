@@ -22,7 +22,7 @@ The result equals sessionizing each visitor's full event list directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,20 +39,24 @@ def _cut(df: DataFrame, keys: list[str], start: str, end: str, gap: int) -> Data
 
 def gap_sessions(events: DataFrame, visitor: list[str], seconds: str = "ts_s",
                  weights: dict[str, str] | None = None, gap: int = 1800,
-                 bucket: int = 86400) -> DataFrame:
+                 bucket: int = 86400, ends: tuple[str, list[str]] | None = None) -> DataFrame:
     """Sessions of ``events`` per ``visitor`` columns.
 
     ``seconds`` is an integer epoch-seconds column; ``weights`` maps output
     columns to input columns that are summed per session (NULLs skipped,
     0 when all are NULL).  Returns ``(*visitor, start_s, end_s, hits,
-    *weights)`` with times in epoch seconds.
+    *weights)`` with times in epoch seconds.  With ``ends``, a column and the
+    columns that order events of the same second, come ``first`` and ``last``,
+    the column's values at both ends of the session.
     """
     weights = weights or {}
     if gap < 0 or bucket <= 0:
         raise ValueError("gap must be >= 0 and bucket > 0")
     per_second = (events.groupBy(*visitor, seconds)
                   .agg(F.count(seconds).alias("hits"),
-                       *[F.sum(src).alias(out) for out, src in weights.items()])
+                       *[F.sum(src).alias(out) for out, src in weights.items()],
+                       *([F.min_by(ends[0], F.struct(*ends[1])).alias("first"),
+                          F.max_by(ends[0], F.struct(*ends[1])).alias("last")] if ends else []))
                   .filter(F.col("hits") > 0))
     pieces = (per_second
               .withColumn("_bucket", F.floor(F.col(seconds) / bucket))
@@ -61,12 +65,17 @@ def gap_sessions(events: DataFrame, visitor: list[str], seconds: str = "ts_s",
               .groupBy(*visitor, "_bucket", "_sid")
               .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"),
                    F.sum("hits").alias("hits"),
-                   *[F.sum(out).alias(out) for out in weights]))
+                   *[F.sum(out).alias(out) for out in weights],
+                   *(_outermost("_s", "_e") if ends else [])))
     pieces = pieces.withColumnRenamed("_s", "start_s").withColumnRenamed("_e", "end_s")
-    return merge_sessions(pieces, list(visitor), gap, list(weights))
+    return merge_sessions(pieces, list(visitor), gap, list(weights), ends is not None)
 
 
-def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[str]) -> DataFrame:
+def _outermost(start: str, end: str) -> list[Column]:
+    return [F.min_by("first", start).alias("first"), F.max_by("last", end).alias("last")]
+
+
+def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[str], ends: bool = False) -> DataFrame:
     """Merge session pieces ``(*visitor, start_s, end_s, hits, *sums)`` of
     each visitor whose gap is at most ``gap`` seconds; pieces may overlap.
     A visitor has few pieces (bounded by its time span over the gap), so
@@ -75,5 +84,6 @@ def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[s
               .groupBy(*visitor, "_sid")
               .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"),
                    F.sum("hits").cast("long").alias("hits"),
-                   *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums]))
-    return merged.select(*visitor, "start_s", "end_s", "hits", *sums)
+                   *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums],
+                   *(_outermost("start_s", "end_s") if ends else [])))
+    return merged.select(*visitor, "start_s", "end_s", "hits", *sums, *(["first", "last"] if ends else []))

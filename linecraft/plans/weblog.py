@@ -33,7 +33,7 @@ from linecraft.operators.sessions import gap_sessions as _gap_sessions
 from linecraft.operators.topk import top_k
 from linecraft.session import stored
 from linecraft.sinks import render_format, write_lines, write_replacing, write_tuples
-from linecraft.sources.lines import distinct_places
+from linecraft.sources.lines import PLACE, distinct_places
 from linecraft.sources.weblog import (
     COMBINED_LOG_PATTERN,
     PARSED_COLUMNS,
@@ -436,6 +436,37 @@ def gap_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                     F.timestamp_seconds("end_s").alias("session_end"), "hits", "bytes")
 
 
+def entry_exit_pages(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """On which pages visits begin and end: ``(uri, entries, exits, bounces)``,
+    bounces being visits of a single request.  Visits are those of
+    ``gap_sessions``; requests of the same second are in file order."""
+    requests = (parsed_rows(lines, keep=PLACE).select(*PLACE, "remote_addr", "user_agent", "time", "uri")
+                .dropDuplicates(PLACE))
+    visits = _gap_sessions(_timed(requests), ["remote_addr", "user_agent"], "ts_s", gap=gap_seconds, ends=("uri", PLACE))
+    end = lambda uri, entry, bounce: F.struct(F.col(uri).alias("uri"), F.lit(entry).alias("entry"), bounce.alias("bounce"))
+    ends = visits.select(F.explode(F.array(end("first", True, F.col("hits") == 1), end("last", False, F.lit(False)))).alias("end"))
+    return ends.select("end.*").groupBy("uri").agg(
+        F.count_if("entry").alias("entries"), F.count_if(~F.col("entry")).alias("exits"), F.count_if("bounce").alias("bounces"))
+
+
+def attack_follow_up(lines: DataFrame, marker: str = MARKER) -> DataFrame:
+    """Everything that an attacking address requested from its first
+    remote-file-inclusion attempt on, each place once: ``(source_file,
+    byte_offset, remote_addr, ts, seconds_after, attempt, method, uri, status,
+    bytes, user_agent)``.
+
+    The first attempts are stored before the join, so that adaptive execution can
+    split the requests of a busy address over several tasks.
+    """
+    began = stored(_timed(suspicious_uris(parsed_rows(lines), marker)).groupBy("remote_addr")
+                   .agg(F.min("ts_s").alias("began")).filter("began is not null"), "attacks")
+    requests = parsed_rows(lines, keep=PLACE).join(began, "remote_addr").dropDuplicates(PLACE)
+    after = F.col("ts_s") - F.col("began")
+    return _timed(requests).filter(after >= 0).select(
+        *PLACE, "remote_addr", F.timestamp_seconds("ts_s").alias("ts"), after.alias("seconds_after"),
+        F.contains("uri", F.lit(marker)).alias("attempt"), "method", "uri", "status", "bytes", "user_agent")
+
+
 def is_crawler() -> Column:
     """True for rows whose agent names an automated client."""
     return F.lower(F.col("user_agent")).rlike("|".join(CRAWLER_MARKERS))

@@ -38,6 +38,7 @@ def read_line_table(spark: SparkSession, paths) -> DataFrame:
 
 def read_text_files(spark: SparkSession, paths, positions: bool = True) -> DataFrame:
     """Read plain text files or folders, one row per line, as a line table.
+    Folders are read with all folders inside them.
 
     Only a line feed ends a line.  ``source_file`` is the file's path and
     ``byte_offset`` the number of bytes before the line.  Spark reads a file in
@@ -46,7 +47,7 @@ def read_text_files(spark: SparkSession, paths, positions: bool = True) -> DataF
     ``positions=False`` saves for jobs that need no positions; ``byte_offset``
     is then NULL, and jobs that keep one row per place refuse such lines.
     """
-    raw = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(_paths(paths)).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"))
     if not positions:
@@ -63,6 +64,13 @@ def read_text_files(spark: SparkSession, paths, positions: bool = True) -> DataF
             .select("source_file", (F.col("start") + F.col("inside")).alias("byte_offset"), "line"))
 
 
+def load_text_files(spark: SparkSession, paths, table_dir: str) -> DataFrame:
+    """Write the lines of plain text files and folders, read as one input, as a
+    line table in the new folder ``table_dir``, and return that table."""
+    read_text_files(spark, paths).write.mode("errorifexists").parquet(table_dir)
+    return read_line_table(spark, table_dir)
+
+
 def distinct_places(lines: DataFrame) -> DataFrame:
     """Keep one row per ``(source_file, byte_offset)``.
 

@@ -170,6 +170,10 @@ def update_volume_per_batch(spark, base_dir):
     return updates.update_volume_per_batch(lines(spark, base_dir, UPDATES))
 
 
+def amount_total_per_batch(spark, base_dir):
+    return updates.amount_total_per_batch(lines(spark, base_dir, UPDATES))
+
+
 def load_update_records(spark, base_dir):
     table_dir = new_run_dir(spark, "update-records")
     updates.run_load_update_records(lines(spark, base_dir, UPDATES), table_dir)
@@ -314,6 +318,14 @@ def gap_sessions(spark, base_dir):
     return weblog.gap_sessions(parsed(spark, base_dir))
 
 
+def entry_exit_pages(spark, base_dir):
+    return weblog.entry_exit_pages(lines(spark, base_dir, WEBLOG))
+
+
+def attack_follow_up(spark, base_dir):
+    return weblog.attack_follow_up(lines(spark, base_dir, WEBLOG))
+
+
 def new_visitors_per_day(spark, base_dir):
     return weblog.new_visitors_per_day(parsed(spark, base_dir))
 

@@ -78,3 +78,39 @@ def test_forecast_leaves_out_an_unfinished_day_and_stray_dates(spark):
     assert str(found[0].day) == "2011-11-07" and len(found) == 7
     assert all(abs(r.forecast_hits - 12) < 1e-9 and r.low == r.high == 12 and r.history_days == 4 for r in found)
     assert analytics.daily_traffic_forecast(parsed_rows(line_table(spark, ["no log line"]))).count() == 0
+
+
+def test_entry_and_exit_pages(spark):
+    log = made_up_log(5, 400, 60 * 24 * 3)
+    log += [(log[0][0], a, u, s, r) for _, a, u, s, r in log[:40]]
+    lines = line_table(spark, as_lines(log) + [BAD_TIME.format(200)])
+    entries, exits, bounces, visits = Counter(), Counter(), Counter(), 0
+    for address in {a for _, a, *_ in log}:
+        # The sort is stable, so requests of the same second stay in file order.
+        own = sorted(((t, u) for t, a, u, *_ in log if a == address), key=lambda x: x[0])
+        cuts = [0, *(i for i in range(1, len(own)) if own[i][0] - own[i - 1][0] > timedelta(minutes=30)), len(own)]
+        for i, j in zip(cuts, cuts[1:]):
+            entries[own[i][1]] += 1
+            exits[own[j - 1][1]] += 1
+            bounces[own[i][1]] += j - i == 1
+            visits += 1
+    expected = {(u, entries[u], exits[u], bounces[u]) for u in entries | exits}
+    for given in (lines, lines.unionByName(lines)):
+        assert set(rows(weblog.entry_exit_pages(given))) == expected
+    assert sum(entries.values()) == visits == weblog.gap_sessions(parsed_rows(lines)).count()
+
+
+def test_attack_follow_up(spark):
+    log = made_up_log(6, 300, 600)
+    # Made-up attempts: one address tries twice, another once, and a marker in a referer is none.
+    attempts = {20: "10.0.0.2", 150: "10.0.0.2", 100: "10.0.0.7"}
+    for i, address in attempts.items():
+        log[i] = (log[i][0], address, "/x?f=http://bad.example/", "200", "-")
+    log[30] = (*log[30][:4], "http://s.example/?q=http+x")
+    lines = line_table(spark, as_lines(log) + [BAD_TIME.format(200)])
+    began = {a: min(log[i][0] for i, b in attempts.items() if a == b) for a in attempts.values()}
+    expected = {(a, int(t.timestamp()), int((t - began[a]).total_seconds()), "=http" in u, u)
+                for t, a, u, *_ in log if a in began and t >= began[a]}
+    found = weblog.attack_follow_up(lines.unionByName(lines)).collect()
+    assert {(r.remote_addr, int(r.ts.timestamp()), r.seconds_after, r.attempt, r.uri) for r in found} == expected
+    assert len({(r.source_file, r.byte_offset) for r in found}) == len(found) and sum(r.attempt for r in found) == 3
