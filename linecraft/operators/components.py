@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links to its smallest neighbour, until every component is a star around its
     smallest node.  The rounds grow with the logarithm of the graph's size, not
     with the length of its paths.  A step is a grouped minimum, combined before
-    the shuffle, and a join that adaptive execution can split, so a node with
-    very many links is not gathered in one task.  Each round is stored, which
-    cuts the lineage.
+    the shuffle, and a join with it.  The links of one node pass through one task
+    there, row by row and without being held.  Each round is stored, which cuts the
+    lineage.
     """
     spark = links.sparkSession
     run = new_run_dir(spark, "components")
