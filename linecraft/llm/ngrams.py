@@ -1,41 +1,44 @@
 """Language model scores from a log-frequency Bloom filter.
 
-Single words and word pairs are counted over the whole corpus.  A count is
-rounded down to a power of two, and the filter holds one entry for each power up
-to it: probing for the powers in turn until one is missing gives the count back.
-A text's probability interpolates those of pairs and of single words.
-
-The filter goes to every task, so its size is fixed.  The entries are bounded
-to match: n-grams rarer than one in ``RAREST`` words are not stored, however
-large the corpus, which leaves at most four entries per ``RAREST``.
-
-Exact word counts, for the plain unigram score, do not fit such a bound.  The
-``COMMON`` most frequent words go to every task; counts of all others are joined.
+The filter holds the counts of word pairs.  A count is rounded down to a power of
+two, and there is one entry for each power up to it: probing for the powers in turn
+until one is missing gives the count back.  A text's probability mixes those of its
+pairs with those of its single words, whose counts are exact.
+
+The filter grows with the corpus.  Frequent pairs of common words make up most
+lookups, and their number is bounded, whatever the corpus: their part goes to every
+task.  All other pairs lie in a stored table of segments, each a small filter of its
+own with the exact counts of its rarer words, and texts meet them by a shuffle on
+the segment.  Where a pair lies does not change its count, so the two bounds below
+decide only how much is shuffled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linecraft.llm.words import SPACES, mix, word_hashes
 from linecraft.session import new_run_dir, ship_package
 
-RAREST = 1 << 24
+#: A word is common, and a pair frequent, if it makes up one in so many words.
 COMMON = 1 << 20
-#: The filter has SEGMENTS parts of SEGMENT_BITS bits, built one by one.
-SEGMENTS, SEGMENT_BITS = 256, 1 << 20
+FREQUENT = 1 << 22
+#: Training words per segment.
+SEGMENT = 1 << 14
 PROBES = 4
-#: Added to each count, as in the plain unigram score.
+BITS_PER_ENTRY = 12
+#: Added to each single word's count, as in the plain unigram score.
 ADDED = 0.1
-#: Share of the pair's probability; the rest is the single word's.
-PAIR_WEIGHT = 0.3
+#: Occurrences of a word from which its pairs weigh more than single words.
+PRIOR = 1000.0
 
 #: Stands for the end of a text, which is counted as a word.
 END = mix(np.array([1], np.uint64))[0]
@@ -51,170 +54,253 @@ def pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.append(END, tokens[:-1]) * np.uint64(5) + tokens)
 
 
-def filter_bits(grams: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment and, per probe, the bit in the segment for n-grams at a level."""
-    entry = mix(grams + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def _places(grams: np.ndarray, level: int, size: int) -> np.ndarray:
+    """The bits, one row per probe, of n-grams at a level."""
+    entry = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
     step = (entry >> np.uint64(32)) | np.uint64(1)
-    bits = (entry[None, :] + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(SEGMENT_BITS)
-    return (grams >> np.uint64(56)).astype(np.int64), bits.astype(np.int64)
+    return ((entry + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(size)).astype(np.int64)
+
+
+def make_filter(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A filter of distinct n-grams with counts of 2 ** level and more."""
+    flags = np.zeros(8 * (int((levels + 1).sum()) * BITS_PER_ENTRY // 8 + 1), bool)
+    for level in range(int(levels.max(initial=-1)) + 1):
+        flags[_places(grams[levels >= level], level, len(flags))] = True
+    return np.packbits(flags, bitorder="little")
+
+
+def estimate(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Counts of n-grams as a filter has them, 0 if it has none."""
+    counts, there, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+    while len(there):
+        at = _places(grams[there], level, 8 * len(bits))
+        there = there[(bits[at >> 3] >> (at & 7) & 1).all(axis=0)]
+        # The middle of the range that was rounded down to this power.
+        counts[there] = 2.0 ** level * (2 ** 0.5 if level else 1)
+        level += 1
+    return counts
+
+
+def look_up(words: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Counts of the wanted words by a sorted list, 0 for those not in it."""
+    if not len(words):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+    return np.where(words[at] == wanted, counts[at], 0)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    counts: DataFrame
-    """``token`` (hash) and its exact count ``n`` in the training texts."""
     tokens: int
     types: int
-    least_count: int
-    """Counts below it are not in the filter; its levels are this times 1, 2, 4 ..."""
-    filter: np.ndarray
     common: np.ndarray
-    """Hashes of the most frequent words, sorted, and their counts."""
+    """Hashes of the common words, sorted, and their counts."""
     common_counts: np.ndarray
+    frequent: np.ndarray
+    """Filter of the frequent pairs that end in a common word."""
+    shift: int
+    """A segment's number is the top of a 64-bit hash, moved down by this."""
+    segments: DataFrame | None
+    """``segment``, its filter ``bits``, and its rarer ``words`` with ``counts``."""
+
+    def single(self, n: np.ndarray) -> np.ndarray:
+        return (n + ADDED) / (self.tokens + ADDED * (self.types + 1))
+
+    def log_probability(self, n: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Each word's part in its text's log10 probability, from its count and its
+        pair's.  The count of the word before belongs to that word's own part: every
+        word of a text, the end included, also stands before one."""
+        return np.log10(pair + PRIOR * self.single(n)) - np.log10(n + PRIOR)
+
+
+def _hashes(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+
 
-    def estimate(self, grams: np.ndarray) -> np.ndarray:
-        """Counts of n-grams as the filter has them, 0 if it has none."""
-        distinct, back = np.unique(grams, return_inverse=True)
-        counts = np.zeros(len(distinct))
-        there, level = np.arange(len(distinct)), 0
-        while len(there):
-            segment, bits = filter_bits(distinct[there], level)
-            at = segment * SEGMENT_BITS + bits
-            there = there[(self.filter[at >> 3] >> (at & 7) & 1).all(axis=0)]
-            # The middle of the range that was rounded down to this power.
-            counts[there] = self.least_count * 2.0 ** level * (2 ** 0.5 if self.least_count << level > 1 else 1)
-            level += 1
-        return counts[back]
-
-    def log_probability(self, tokens: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token given the one before it."""
-        single = self.estimate(tokens)
-        before = np.append(END, tokens[:-1])
-        p = (single + ADDED) / (self.tokens + ADDED * (self.types + 1))
-        context = self.estimate(before)
-        pair = np.minimum(self.estimate(pairs(tokens)) / np.maximum(context, 1), 1)
-        return np.log10(np.where(context > 0, PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * p, p))
-
-
-def _counted(docs: DataFrame, grams) -> DataFrame:
-    """Occurrences of the n-grams that ``grams`` makes of a text's tokens."""
+def _tokens(texts: pa.Array, size: int):
+    """The words and ends of texts in a row, ``size`` or a little more at a time:
+    number of the first text, the length of each, and all their words."""
+    first, waiting, held = 0, [], 0
+    for i, words in enumerate(word_hashes((t.as_py() for t in texts), SPACES)):
+        waiting.append(with_end(words))
+        held += len(waiting[-1])
+        if held > size or i == len(texts) - 1:
+            yield first, np.array([len(w) for w in waiting]), np.concatenate(waiting)
+            first, waiting, held = i + 1, [], 0
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
-        waiting, size = [], 0
         for batch in batches:
-            for words in word_hashes((t.as_py() for t in batch.column("text")), SPACES):
-                waiting.append(grams(with_end(words)))
-                size += len(waiting[-1])
-                if size > 1 << 22:
-                    yield summed(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield summed(waiting)
-
-    def summed(waiting):
-        found, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
+            for _, _, tokens in _tokens(batch.column("text"), 1 << 22):
+                found, n = np.unique(tokens, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
 
     return docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _segment(shift: int) -> Column:
+    """Pairs lie by their last word if it is a rarer one, else by themselves, so
+    that neither a rare word's pairs nor a common one's are many in a segment."""
+    return F.shiftrightunsigned(F.coalesce("word", "pair"), shift)
+
+
 def train(docs: DataFrame) -> NgramModel:
     """Count the texts of ``docs``.  Letters A-Z are lower-cased and words end at
     ASCII white space.  A null text is an empty one, with its end alone."""
     spark = docs.sparkSession
     ship_package(spark)
     run = new_run_dir(spark, "ngrams")
-    _counted(docs, lambda tokens: tokens).write.parquet(f"{run}/tokens")
-    counts = spark.read.parquet(f"{run}/tokens")
+    _word_counts(docs).write.parquet(f"{run}/words")
+    counts = spark.read.parquet(f"{run}/words")
     types, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     # At most COMMON words have at least this count.
-    common = counts.filter(F.col("n") >= -(-tokens // COMMON)).toArrow()
-    hashes, n = common.column("token").to_numpy().view(np.uint64), common.column("n").to_numpy()
+    found = counts.filter(F.col("n") >= -(-tokens // COMMON)).toArrow()
+    hashes, n = found.column("token").to_numpy().view(np.uint64), found.column("n").to_numpy()
     order = np.argsort(hashes)
-    least = max(1, -(-tokens // RAREST))
-    kept = counts.filter(F.col("n") >= least).unionByName(_counted(docs, pairs).filter(F.col("n") >= least))
+    common, common_counts = hashes[order], n[order]
+    least = max(1, -(-tokens // FREQUENT))
+    shift = 64 - max(1, (tokens // SEGMENT).bit_length())
+
+    def count(batches):
+        for batch in batches:
+            for _, _, words in _tokens(batch.column("text"), 1 << 22):
+                known, grams = look_up(common, common_counts, words) > 0, pairs(words)
+                often, times = np.unique(grams[known], return_counts=True)
+                rare = ~known
+                yield pa.RecordBatch.from_arrays(
+                    [pa.concat_arrays([pa.nulls(len(often), pa.int64()), pa.array(words[rare].view(np.int64))]),
+                     pa.array(np.append(often, grams[rare]).view(np.int64)),
+                     pa.array(np.append(times, np.ones(rare.sum(), np.int64)))], ["word", "pair", "n"])
 
     def build(batches):
-        parts: dict[int, np.ndarray] = {}
+        """One row per segment; the rows of a segment come together."""
+        waiting, current = [], None
         for batch in batches:
-            grams = batch.column("token").to_numpy().view(np.uint64)
-            top = np.log2(batch.column("n").to_numpy() // least).astype(np.int64)
-            for level in range(int(top.max(initial=-1)) + 1):
-                segment, bits = filter_bits(grams[top >= level], level)
-                for s in np.unique(segment):
-                    if s not in parts:
-                        parts[s] = np.zeros(SEGMENT_BITS // 8, np.uint8)
-                    at = bits[:, segment == s].ravel()
-                    np.bitwise_or.at(parts[s], at >> 3, (1 << (at & 7)).astype(np.uint8))
-        for s, part in parts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([part.tobytes()], pa.binary())],
-                                             ["segment", "bits"])
-
-    built = (kept.repartition(F.shiftrightunsigned("token", 56)).mapInArrow(build, "segment int, bits binary")).collect()
-    whole = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for segment, bits in built:
-        whole[segment] = np.frombuffer(bits, np.uint8)
-    return NgramModel(counts, tokens, types, least, whole.ravel(), hashes[order], n[order])
+            word, pair = batch.column("word"), _hashes(batch.column("pair"))
+            rare = word.is_valid().to_numpy(zero_copy_only=False)
+            word = _hashes(word.fill_null(0))
+            segment = np.where(rare, word, pair) >> np.uint64(shift)
+            limits = np.flatnonzero(np.diff(segment)) + 1
+            for start, end in zip([0, *limits], [*limits, len(segment)]):
+                if start == end:
+                    continue
+                if segment[start] != current and waiting:
+                    yield finished(current, waiting)
+                    waiting = []
+                current = segment[start]
+                waiting.append((rare[start:end], word[start:end], pair[start:end], batch.column("n").to_numpy()[start:end]))
+        if waiting:
+            yield finished(current, waiting)
+
+    def finished(segment, waiting):
+        rare, word, pair, n = (np.concatenate(x) for x in zip(*waiting))
+        words, of = np.unique(word[rare], return_inverse=True)
+        counts = np.bincount(of, n[rare], len(words)).astype(np.int64)
+        grams, one, of = np.unique(pair, return_index=True, return_inverse=True)
+        total = np.bincount(of, n, len(grams)).astype(np.int64)
+        levels = np.frexp(total)[1] - 1
+        often = (total >= least) & ~rare[one]
+        values = [make_filter(grams[~often], levels[~often]), words, counts, grams[often], levels[often].astype(np.uint8)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([int(segment)], pa.int64()), *[pa.array([v.tobytes()], pa.binary()) for v in values]],
+            ["segment", "bits", "words", "counts", "often", "levels"])
+
+    (docs.select("text").mapInArrow(count, "word bigint, pair bigint, n bigint")
+     .repartition(_segment(shift)).sortWithinPartitions(_segment(shift))
+     .mapInArrow(build, "segment bigint, bits binary, words binary, counts binary, often binary, levels binary")
+     .write.parquet(f"{run}/segments"))
+    segments = spark.read.parquet(f"{run}/segments")
+    # At most FREQUENT pairs, nine bytes each.
+    often = segments.filter(F.octet_length("often") > 0).select("often", "levels").toArrow()
+    joined = lambda name, kind: np.frombuffer(b"".join(often.column(name).to_pylist()), kind)
+    frequent = make_filter(joined("often", np.uint64), joined("levels", np.uint8).astype(np.int64))
+    return NgramModel(tokens, types, common, common_counts, frequent, shift, segments.select("segment", "bits", "words", "counts"))
 
 
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Scores of every row of ``docs`` (``doc_id``, ``text``): ``n_tokens``,
     ``n_known`` (tokens that training has seen), ``base_score`` (log10
-    probability by exact single-word counts) and ``score`` (by the filter).
+    probability by exact single-word counts) and ``score`` (with the pairs).
 
     A null text is an empty one.  Repeated rows give repeated results.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    schema = T.StructType([
-        T.StructField("row", T.LongType()), T.StructField("token", T.LongType()), T.StructField("times", T.LongType()),
-        T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_tokens", T.LongType()),
-        T.StructField("n_known", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    total = model.tokens + ADDED * (model.types + 1)
-    common, log_common = model.common, np.log10((model.common_counts + ADDED) / total)
-    light = NgramModel(None, model.tokens, model.types, model.least_count, model.filter, common[:0], common[:0])
+    doc_id = docs.schema["doc_id"].dataType
+    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
+    text_type = T.StructType([T.StructField("doc_id", doc_id), *T.StructType.fromDDL(sums)])
+    part_type = T.StructType.fromDDL("bits binary, words binary, counts binary")
+    # A text's own row has ``text``, a segment's has ``part``; all others are words to look up.
+    schema = T.StructType([*T.StructType.fromDDL("row bigint, word bigint, pair bigint, n bigint"), T.StructField("text", text_type)])
+    shift, light = model.shift, replace(model, segments=None)
 
     def rows(batches):
-        """For each text a row with its scores as far as the common words go,
-        and a row for each of its other words."""
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids, tokens = batch.column("doc_id"), []
-            first = size = 0
-            for i, words in enumerate(word_hashes((t.as_py() for t in batch.column("text")), SPACES)):
-                tokens.append(with_end(words))
-                size += len(tokens[-1])
-                if size > 1 << 18 or i == len(ids) - 1:
-                    yield from scored(ids.slice(first, len(tokens)), tokens, row)
-                    row += len(tokens)
-                    first, size, tokens = i + 1, 0, []
-
-    def scored(ids, tokens, row):
-        n = np.array([len(t) for t in tokens])
-        joined, starts = np.concatenate(tokens), np.append(0, np.cumsum(n))[:-1]
-        of = np.repeat(np.arange(len(n)), n)
-        at = np.minimum(np.searchsorted(common, joined), max(len(common) - 1, 0))
-        known = common[at] == joined if len(common) else np.zeros(len(joined), bool)
-        base = np.where(known, log_common[at] if len(common) else 0.0, 0.0)
-        # The end of one text stands before the first word of the next, as pairs() has it.
-        probability = light.log_probability(joined)
-        add = lambda x: np.add.reduceat(x, starts)
-        of, rare = of[~known], joined[~known]
-        _, one, times = np.unique(mix(rare + of.astype(np.uint64)), return_index=True, return_counts=True)
+            for first, lengths, words in _tokens(batch.column("text"), 1 << 18):
+                yield from scored(batch.column("doc_id").slice(first, len(lengths)), lengths, words, row + first)
+            row += len(batch)
+
+    def scored(ids, lengths, words, row):
+        """A row for each text with its scores as far as the common words and
+        frequent pairs go, and a row for each word that needs a segment."""
+        starts = np.append(0, np.cumsum(lengths))[:-1]
+        n, grams = look_up(light.common, light.common_counts, words), pairs(words)
+        known = n > 0
+        pair = np.zeros(len(words))
+        pair[known] = estimate(light.frequent, grams[known])
+        add = lambda values: pa.array(np.add.reduceat(values, starts))
+        text = pa.StructArray.from_arrays(
+            [ids, pa.array(lengths), add(known.astype(np.int64)), add(np.where(known, np.log10(light.single(n)), 0.0)),
+             add(np.where(pair > 0, light.log_probability(n, pair), 0.0))], text_type.names)
+        own = row + np.arange(len(lengths))
+        none = pa.nulls(len(own), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(own), none, pa.array(mix(own.astype(np.uint64)).view(np.int64)), none, text], schema.names)
+        left = pair == 0
+        known, n = known[left], n[left]
         yield pa.RecordBatch.from_arrays(
-            # The key of a text's own row joins no word, and spreads such rows over the tasks.
-            [pa.array(row + np.arange(len(n))), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int64()), ids,
-             pa.array(n), pa.array(add(known.astype(np.int64))), pa.array(add(base)), pa.array(add(probability))], schema.names)
-        nothing = [pa.nulls(len(times), t) for t in (ids.type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row + of[one]), pa.array(rare[one].view(np.int64)), pa.array(times), *nothing], schema.names)
-
-    parts = docs.select("doc_id", "text").mapInArrow(rows, schema)
-    rare = model.counts.filter(F.col("n") < -(-model.tokens // COMMON)).select(F.col("token").alias("counted"), "n")
-    joined = parts.join(rare, F.coalesce("token", F.xxhash64("row")) == F.col("counted"), "left")
-    other = F.col("token").isNotNull()
-    seen = F.coalesce("n", F.lit(0))
-    return (joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.sum(F.when(other & (seen > 0), F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("base_score") + F.sum(F.when(other, F.col("times") * F.log10((seen + ADDED) / total)).otherwise(0.0))).alias("base_score"),
-        F.sum("score").alias("score")).drop("row"))
+            [pa.array(np.repeat(own, lengths)[left]), pa.array(words[left].view(np.int64), mask=known),
+             pa.array(grams[left].view(np.int64)), pa.array(n, mask=~known), pa.nulls(len(n), text.type)], schema.names)
+
+    def probed(batches):
+        """Look words up in their segment, which comes before them."""
+        current = bits = listed = counts = None
+        for batch in batches:
+            is_text = batch.column("text").is_valid()
+            texts = batch.filter(is_text)
+            yield pa.RecordBatch.from_arrays([texts.column("row"), *texts.column("text").flatten()], ["row", *text_type.names])
+            batch = batch.filter(pc.invert(is_text))
+            part = batch.column("part")
+            is_part = part.is_valid().to_numpy(zero_copy_only=False)
+            rare = batch.column("word").is_valid().to_numpy(zero_copy_only=False)
+            word, grams = _hashes(batch.column("word").fill_null(0)), _hashes(batch.column("pair"))
+            n, pair = batch.column("n").fill_null(0).to_numpy().copy(), np.zeros(len(batch))
+            segment = np.where(rare, word, grams) >> np.uint64(shift)
+            limits = np.flatnonzero(np.diff(segment)) + 1
+            for start, end in zip([0, *limits], [*limits, len(segment)]):
+                if start < end and is_part[start]:
+                    current = segment[start]
+                    bits, listed, counts = (np.frombuffer(part[int(start)][name].as_py(), kind) for name, kind in
+                                            (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64)))
+                if start < end and segment[start] == current:
+                    at = slice(start, end)
+                    pair[at] = estimate(bits, grams[at])
+                    n[at] = np.where(rare[at], look_up(listed, counts, word[at]), n[at])
+            asked = ~is_part
+            rare, n, pair = rare[asked], n[asked], pair[asked]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").filter(pa.array(asked)), pa.nulls(len(n), texts.column("text").type.field("doc_id").type),
+                 pa.array(np.zeros(len(n), np.int64)), pa.array((rare & (n > 0)).astype(np.int64)),
+                 pa.array(np.where(rare, np.log10(light.single(n)), 0.0)), pa.array(light.log_probability(n, pair))], ["row", *text_type.names])
+
+    asked = docs.select("doc_id", "text").mapInArrow(rows, schema).withColumn("part", F.lit(None).cast(part_type))
+    null = lambda kind: F.lit(None).cast(kind)
+    segments = model.segments.select(
+        null("bigint").alias("row"), null("bigint").alias("word"), F.shiftleft("segment", shift).alias("pair"),
+        null("bigint").alias("n"), null(text_type).alias("text"), F.struct("bits", "words", "counts").alias("part"))
+    # One number orders the rows: the segment's own row first, then those that ask it.
+    place = F.shiftleft(_segment(shift), 1) + F.col("part").isNull().cast("int")
+    found = (segments.unionByName(asked).repartition(_segment(shift)).sortWithinPartitions(place)
+             .mapInArrow(probed, T.StructType([T.StructField("row", T.LongType()), *text_type])))
+    return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in text_type.names[1:]]).drop("row")

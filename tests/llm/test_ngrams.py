@@ -50,13 +50,39 @@ def test_known_order_scores_higher(spark):
     assert rows[0].score > rows[1].score + 50 and math.isclose(rows[0].base_score, rows[1].base_score, rel_tol=1e-9)
 
 
-def test_filter_returns_counts_within_a_power_of_two(spark):
-    model = ngrams.train(table(spark, [" ".join(f"w{i} " * (i + 1) for i in range(60))]))
-    from linecraft.llm.words import SPACES, word_hashes
-    hashes = next(word_hashes([" ".join(f"w{i}" for i in range(60))], SPACES))
-    ratio = model.estimate(hashes) / np.arange(1, 61)
-    assert (ratio >= 0.7).all() and (ratio <= 1.42).all()
-    assert (model.estimate(next(word_hashes([prose(1000, seed=4)], SPACES))) == 0).mean() > 0.99
+def test_filter_returns_counts_within_a_power_of_two():
+    grams, n = np.arange(1, 3001, dtype=np.uint64) << np.uint64(20), np.arange(1, 3001)
+    bits = ngrams.make_filter(grams, np.frexp(n)[1] - 1)
+    ratio = ngrams.estimate(bits, grams) / n
+    assert (ratio >= 0.7).all() and ((ratio <= 1.42).mean() > 0.98)
+    assert (ngrams.estimate(bits, grams + np.uint64(1)) == 0).mean() > 0.98
+
+
+def plain_model_score(text, seen):
+    """The score with the pairs' exact counts rounded as the filter rounds them."""
+    single = Counter(t for s in seen for t in tokens(s))
+    pair = Counter(p for s in seen for p in zip([None, *tokens(s)], tokens(s)))
+    total = sum(single.values()) + 0.1 * (len(single) + 1)
+
+    def rounded(n):
+        return n if n < 2 else 2 ** (n.bit_length() - 1) * 2 ** 0.5
+
+    return sum(math.log10((rounded(pair[before, t]) + ngrams.PRIOR * (single[t] + 0.1) / total) / (single[before] + ngrams.PRIOR))
+               for before, t in zip([None, *tokens(text)], tokens(text)))
+
+
+def test_score_does_not_depend_on_where_pairs_lie(spark, monkeypatch):
+    """All pairs in every task, then nearly all in many small segments."""
+    seen = [prose(600, seed=s, size=150) for s in range(6)] + ["red fox " * 40, "blue owl blue owl blue owl"]
+    texts = [*seen, "blue owl", "owl blue fox", "never seen words", None, prose(80, seed=2, size=150)]
+    whole = check(spark, texts, seen)
+    for name, value in (("COMMON", 30), ("FREQUENT", 30), ("SEGMENT", 50)):
+        monkeypatch.setattr(ngrams, name, value)
+    cut = check(spark, texts, seen)
+    for i, text in enumerate(texts):
+        expected = plain_model_score(text, seen)
+        # An n-gram that a filter wrongly holds, or holds one power too high, moves a score a little.
+        assert math.isclose(whole[i].score, expected, rel_tol=0.01) and math.isclose(cut[i].score, expected, rel_tol=0.01)
 
 
 def test_odd_rows(spark, odd):
