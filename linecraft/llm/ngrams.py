@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,9 @@ from linecraft.session import new_run_dir, ship_package
 COMMON = 1 << 20
 FREQUENT = 1 << 22
 #: Training words per segment.
-SEGMENT = 1 << 14
+SEGMENT = 1 << 21
+#: The part of a pair's hash that filters know; segments are told apart by its top.
+LOW = np.uint64((1 << 48) - 1)
 PROBES = 4
 BITS_PER_ENTRY = 12
 #: Added to each single word's count, as in the plain unigram score.
@@ -113,8 +115,49 @@ class NgramModel:
         return np.log10(pair + PRIOR * self.single(n)) - np.log10(n + PRIOR)
 
 
-def _hashes(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+def _packed(values: np.ndarray, limits: np.ndarray) -> pa.Array:
+    """One binary value for the items between each two limits."""
+    width = values.nbytes // max(len(values), 1)
+    return pa.Array.from_buffers(pa.binary(), len(limits) - 1, [
+        None, pa.py_buffer((limits * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The items of all binary values in a row."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def _by_segment(shift: int, known: np.ndarray, grams: np.ndarray, words: np.ndarray, counts: np.ndarray):
+    """Pairs packed by segment: the order they are taken in, the limits of each
+    segment, and the columns ``PACKED``.  A pair lies by its last word if that is a
+    rarer one, else by itself, so that neither a rare word's pairs nor a common
+    one's are many in a segment.  Common words come with a count, others by hash."""
+    segment = np.where(known, grams, words) >> np.uint64(shift)
+    order = np.argsort(segment, kind="stable")
+    segment, grams = segment[order], grams[order]
+    first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1])[:len(segment)])
+    limits = np.append(first, len(segment))
+    return order, limits, [
+        pa.array(segment[first].astype(np.int64)), _packed(grams.view(np.uint8).reshape(-1, 8)[:, :6], limits),
+        _packed(np.where(known, counts.astype(np.uint64), words)[order], limits), _packed(~known[order], limits)]
+
+
+PACKED = "segment bigint, pairs binary, values binary, rare binary"
+
+
+def _pairs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How many pairs each row holds, and of all: whether the last word is a
+    rarer one, the pair's hash, and the word's hash or count."""
+    lengths = pc.fill_null(pc.binary_length(batch.column("rare")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    grams = np.zeros((lengths.sum(), 8), np.uint8)
+    grams[:, :6] = _unpacked(batch.column("pairs"), np.uint8).reshape(-1, 6)
+    return lengths, _unpacked(batch.column("rare"), bool), grams.view(np.uint64).ravel(), _unpacked(batch.column("values"), np.uint64)
+
+
+def _runs(segment: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal numbers."""
+    limits = [0, *(np.flatnonzero(np.diff(segment)) + 1), len(segment)]
+    return [(int(a), int(b)) for a, b in zip(limits, limits[1:]) if a < b]
 
 
 def _tokens(texts: pa.Array, size: int):
@@ -139,12 +182,6 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _segment(shift: int) -> Column:
-    """Pairs lie by their last word if it is a rarer one, else by themselves, so
-    that neither a rare word's pairs nor a common one's are many in a segment."""
-    return F.shiftrightunsigned(F.coalesce("word", "pair"), shift)
-
-
 def train(docs: DataFrame) -> NgramModel:
     """Count the texts of ``docs``.  Letters A-Z are lower-cased and words end at
     ASCII white space.  A null text is an empty one, with its end alone."""
@@ -164,50 +201,45 @@ def train(docs: DataFrame) -> NgramModel:
 
     def count(batches):
         for batch in batches:
-            for _, _, words in _tokens(batch.column("text"), 1 << 22):
+            for _, _, words in _tokens(batch.column("text"), 1 << 21):
                 known, grams = look_up(common, common_counts, words) > 0, pairs(words)
                 often, times = np.unique(grams[known], return_counts=True)
-                rare = ~known
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([pa.nulls(len(often), pa.int64()), pa.array(words[rare].view(np.int64))]),
-                     pa.array(np.append(often, grams[rare]).view(np.int64)),
-                     pa.array(np.append(times, np.ones(rare.sum(), np.int64)))], ["word", "pair", "n"])
+                rare = words[~known]
+                _, _, columns = _by_segment(
+                    shift, np.arange(len(often) + len(rare)) < len(often), np.append(often, grams[~known]),
+                    np.append(np.zeros(len(often), np.uint64), rare), np.append(times, np.ones(len(rare), np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, ["segment", "pairs", "values", "rare"])
 
     def build(batches):
         """One row per segment; the rows of a segment come together."""
         waiting, current = [], None
         for batch in batches:
-            word, pair = batch.column("word"), _hashes(batch.column("pair"))
-            rare = word.is_valid().to_numpy(zero_copy_only=False)
-            word = _hashes(word.fill_null(0))
-            segment = np.where(rare, word, pair) >> np.uint64(shift)
-            limits = np.flatnonzero(np.diff(segment)) + 1
-            for start, end in zip([0, *limits], [*limits, len(segment)]):
-                if start == end:
-                    continue
+            segment = batch.column("segment").to_numpy()
+            for start, end in _runs(segment):
                 if segment[start] != current and waiting:
                     yield finished(current, waiting)
                     waiting = []
                 current = segment[start]
-                waiting.append((rare[start:end], word[start:end], pair[start:end], batch.column("n").to_numpy()[start:end]))
+                waiting.append(_pairs_of(batch.slice(start, end - start))[1:])
         if waiting:
             yield finished(current, waiting)
 
     def finished(segment, waiting):
-        rare, word, pair, n = (np.concatenate(x) for x in zip(*waiting))
-        words, of = np.unique(word[rare], return_inverse=True)
-        counts = np.bincount(of, n[rare], len(words)).astype(np.int64)
-        grams, one, of = np.unique(pair, return_index=True, return_inverse=True)
-        total = np.bincount(of, n, len(grams)).astype(np.int64)
-        levels = np.frexp(total)[1] - 1
-        often = (total >= least) & ~rare[one]
-        values = [make_filter(grams[~often], levels[~often]), words, counts, grams[often], levels[often].astype(np.uint8)]
+        rare, pair, value = (np.concatenate(x) for x in zip(*waiting))
+        words, counts = np.unique(value[rare], return_counts=True)
+        # A pair's last word is a rarer one or not, so the two kinds share no pair.
+        uncommon, n = np.unique(pair[rare], return_counts=True)
+        grams, of = np.unique(pair[~rare], return_inverse=True)
+        total = np.bincount(of, value[~rare], len(grams)).astype(np.int64)
+        often = total >= least
+        level = lambda n: np.frexp(n)[1] - 1
+        values = [make_filter(np.append(uncommon, grams[~often]), np.append(level(n), level(total[~often]))),
+                  words, counts, grams[often], level(total[often]).astype(np.uint8)]
         return pa.RecordBatch.from_arrays(
             [pa.array([int(segment)], pa.int64()), *[pa.array([v.tobytes()], pa.binary()) for v in values]],
             ["segment", "bits", "words", "counts", "often", "levels"])
 
-    (docs.select("text").mapInArrow(count, "word bigint, pair bigint, n bigint")
-     .repartition(_segment(shift)).sortWithinPartitions(_segment(shift))
+    (docs.select("text").mapInArrow(count, PACKED).repartition("segment").sortWithinPartitions("segment")
      .mapInArrow(build, "segment bigint, bits binary, words binary, counts binary, often binary, levels binary")
      .write.parquet(f"{run}/segments"))
     segments = spark.read.parquet(f"{run}/segments")
@@ -231,8 +263,8 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     sums = "n_tokens bigint, n_known bigint, base_score double, score double"
     text_type = T.StructType([T.StructField("doc_id", doc_id), *T.StructType.fromDDL(sums)])
     part_type = T.StructType.fromDDL("bits binary, words binary, counts binary")
-    # A text's own row has ``text``, a segment's has ``part``; all others are words to look up.
-    schema = T.StructType([*T.StructType.fromDDL("row bigint, word bigint, pair bigint, n bigint"), T.StructField("text", text_type)])
+    # A text's own row has ``text``, a segment's has ``part``; all others hold pairs to look up.
+    schema = T.StructType([*T.StructType.fromDDL(f"row bigint, texts binary, {PACKED}"), T.StructField("text", text_type)])
     shift, light = model.shift, replace(model, segments=None)
 
     def rows(batches):
@@ -244,63 +276,65 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def scored(ids, lengths, words, row):
         """A row for each text with its scores as far as the common words and
-        frequent pairs go, and a row for each word that needs a segment."""
+        frequent pairs go, and a row for each segment that has to tell the rest."""
         starts = np.append(0, np.cumsum(lengths))[:-1]
         n, grams = look_up(light.common, light.common_counts, words), pairs(words)
         known = n > 0
         pair = np.zeros(len(words))
-        pair[known] = estimate(light.frequent, grams[known])
+        pair[known] = estimate(light.frequent, grams[known] & LOW)
         add = lambda values: pa.array(np.add.reduceat(values, starts))
         text = pa.StructArray.from_arrays(
             [ids, pa.array(lengths), add(known.astype(np.int64)), add(np.where(known, np.log10(light.single(n)), 0.0)),
              add(np.where(pair > 0, light.log_probability(n, pair), 0.0))], text_type.names)
         own = row + np.arange(len(lengths))
-        none = pa.nulls(len(own), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(own), none, pa.array(mix(own.astype(np.uint64)).view(np.int64)), none, text], schema.names)
+        spread = (mix(own.astype(np.uint64)) >> np.uint64(shift)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(own), pa.nulls(len(own), pa.binary()), pa.array(spread), *[pa.nulls(len(own), pa.binary())] * 3, text], schema.names)
         left = pair == 0
-        known, n = known[left], n[left]
+        order, limits, columns = _by_segment(shift, known[left], grams[left], words[left], n[left])
+        texts = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)[left][order]
+        size = len(limits) - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(own, lengths)[left]), pa.array(words[left].view(np.int64), mask=known),
-             pa.array(grams[left].view(np.int64)), pa.array(n, mask=~known), pa.nulls(len(n), text.type)], schema.names)
+            [pa.array(np.full(size, row)), _packed(texts, limits), *columns, pa.nulls(size, text.type)], schema.names)
 
     def probed(batches):
-        """Look words up in their segment, which comes before them."""
+        """Look pairs up in their segment, which comes before them."""
         current = bits = listed = counts = None
         for batch in batches:
             is_text = batch.column("text").is_valid()
             texts = batch.filter(is_text)
             yield pa.RecordBatch.from_arrays([texts.column("row"), *texts.column("text").flatten()], ["row", *text_type.names])
             batch = batch.filter(pc.invert(is_text))
-            part = batch.column("part")
-            is_part = part.is_valid().to_numpy(zero_copy_only=False)
-            rare = batch.column("word").is_valid().to_numpy(zero_copy_only=False)
-            word, grams = _hashes(batch.column("word").fill_null(0)), _hashes(batch.column("pair"))
-            n, pair = batch.column("n").fill_null(0).to_numpy().copy(), np.zeros(len(batch))
-            segment = np.where(rare, word, grams) >> np.uint64(shift)
-            limits = np.flatnonzero(np.diff(segment)) + 1
-            for start, end in zip([0, *limits], [*limits, len(segment)]):
-                if start < end and is_part[start]:
+            segment, part = batch.column("segment").to_numpy(), batch.column("part")
+            for start, end in _runs(segment):
+                if part[start].is_valid:
                     current = segment[start]
-                    bits, listed, counts = (np.frombuffer(part[int(start)][name].as_py(), kind) for name, kind in
+                    bits, listed, counts = (np.frombuffer(part[start][name].as_py(), kind) for name, kind in
                                             (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64)))
-                if start < end and segment[start] == current:
-                    at = slice(start, end)
-                    pair[at] = estimate(bits, grams[at])
-                    n[at] = np.where(rare[at], look_up(listed, counts, word[at]), n[at])
-            asked = ~is_part
-            rare, n, pair = rare[asked], n[asked], pair[asked]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").filter(pa.array(asked)), pa.nulls(len(n), texts.column("text").type.field("doc_id").type),
-                 pa.array(np.zeros(len(n), np.int64)), pa.array((rare & (n > 0)).astype(np.int64)),
-                 pa.array(np.where(rare, np.log10(light.single(n)), 0.0)), pa.array(light.log_probability(n, pair))], ["row", *text_type.names])
-
-    asked = docs.select("doc_id", "text").mapInArrow(rows, schema).withColumn("part", F.lit(None).cast(part_type))
+                # A few rows at a time, as each may hold many pairs.
+                for at in range(start, end, 64):
+                    asked = batch.slice(at, min(64, end - at))
+                    lengths, rare, grams, value = _pairs_of(asked)
+                    n, pair = np.where(rare, 0, value).astype(np.int64), np.zeros(len(grams))
+                    if segment[start] == current:
+                        pair = estimate(bits, grams)
+                        n[rare] = look_up(listed, counts, value[rare])
+                    row = np.repeat(asked.column("row").fill_null(0).to_numpy(), lengths) + _unpacked(asked.column("texts"), np.uint32)
+                    own, of = np.unique(row, return_inverse=True)
+                    add = lambda values: np.bincount(of, values, len(own)).astype(float)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own), pa.nulls(len(own), texts.column("text").type.field("doc_id").type),
+                         pa.array(np.zeros(len(own), np.int64)), pa.array(add(rare & (n > 0)).astype(np.int64)),
+                         pa.array(add(np.where(rare, np.log10(light.single(n)), 0.0))), pa.array(add(light.log_probability(n, pair)))],
+                        ["row", *text_type.names])
+
     null = lambda kind: F.lit(None).cast(kind)
+    asked = docs.select("doc_id", "text").mapInArrow(rows, schema).withColumn("part", null(part_type))
     segments = model.segments.select(
-        null("bigint").alias("row"), null("bigint").alias("word"), F.shiftleft("segment", shift).alias("pair"),
-        null("bigint").alias("n"), null(text_type).alias("text"), F.struct("bits", "words", "counts").alias("part"))
+        "segment", F.struct("bits", "words", "counts").alias("part"),
+        *[null(field.dataType).alias(field.name) for field in schema if field.name != "segment"])
     # One number orders the rows: the segment's own row first, then those that ask it.
-    place = F.shiftleft(_segment(shift), 1) + F.col("part").isNull().cast("int")
-    found = (segments.unionByName(asked).repartition(_segment(shift)).sortWithinPartitions(place)
+    place = F.shiftleft("segment", 1) + F.col("part").isNull().cast("int")
+    found = (segments.unionByName(asked).repartition("segment").sortWithinPartitions(place)
              .mapInArrow(probed, T.StructType([T.StructField("row", T.LongType()), *text_type])))
     return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in text_type.names[1:]]).drop("row")
