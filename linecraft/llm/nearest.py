@@ -10,6 +10,8 @@ task carries that score from one block to its next ones.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -82,7 +84,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     A vector is not its own neighbour.  Ties go to the smaller id, and fewer
     than ``k`` candidates give fewer rows.  Repeated rows of an id count once.
     Every block of queries meets every block of candidates; each pair of blocks
-    is one piece of work, and only its best ``k`` per query leave it.
+    is one piece of work, and only its best ``k`` per query leave it.  The blocks
+    of candidates are dealt into shares, whose number grows with the square root
+    of theirs, and the queries are sent once to each share.
     """
     ship_package(vectors.sparkSession)
     vectors, queries = vectors.dropDuplicates(["id"]), queries.dropDuplicates(["id"])
@@ -91,10 +95,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")
     query_block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_query_blocks)).alias("query_block")
     member = F.struct("id", "vector")
-    candidates = vectors.groupBy(block).agg(F.collect_list(member).alias("candidates"))
+    n_shares = min(n_blocks, math.ceil(4 * math.sqrt(n_blocks)))
+    candidates = (vectors.groupBy(block).agg(F.collect_list(member).alias("candidates"))
+                  .withColumn("share", F.col("block") % n_shares))
     asked = (queries.groupBy(query_block).agg(F.collect_list(member).alias("queries"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    work = asked.join(candidates, "block").select("query_block", "queries", "candidates")
+             .withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shares - 1).cast("bigint")))))
+    # Size estimates leave out that each share has its own copy of the queries, so without
+    # the hint Spark would gather all copies in the driver to broadcast them.
+    work = candidates.join(asked.hint("merge"), "share").select("query_block", "queries", "candidates")
 
     def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         ids = members.values.field("id").to_numpy()
