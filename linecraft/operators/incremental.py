@@ -24,8 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from linecraft.session import stored
 from linecraft.sources.lines import LINE_SCHEMA, PLACE, distinct_places
 
+#: Places that one task de-duplicates and writes, on average, which bounds its memory.
+TASK_PLACES = 100_000
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("run_id", T.StringType()),
@@ -62,17 +66,19 @@ def load_new_files(lines: DataFrame, table_dir: str,
     manifest = loaded_files(spark, table_dir)
     places = (F.count_distinct("byte_offset").alias("places"), F.max("byte_offset").alias("last_offset"))
     known = manifest.groupBy("source_file").agg(F.sum("places").alias("places"), F.max("last_offset").alias("last_offset"))
-    changed = (lines.groupBy("source_file").agg(*places)
-               .join(known, ["source_file", "places", "last_offset"], "left_anti").select("source_file"))
-    if changed.isEmpty():
+    changed = stored(lines.groupBy("source_file").agg(*places)
+                     .join(known, ["source_file", "places", "last_offset"], "left_anti"), "changed-files")
+    n_places = changed.agg(F.sum("places")).first()[0]
+    if n_places is None:
         return None
-    rows = distinct_places(lines.join(changed, "source_file", "left_semi"))
+    changed = changed.select("source_file")
+    # Log lines compress so well that partitions sized by their shuffled bytes would be too large to sort.
+    rows = distinct_places(lines.join(changed, "source_file", "left_semi"), n_places // TASK_PLACES + 1)
     if not manifest.isEmpty():
         loaded = _committed(spark.read.parquet(f"{table_dir}/data"), manifest).select(*PLACE)
         rows = rows.join(loaded.join(changed, "source_file", "left_semi"), PLACE, "left_anti")
     run_id = "r" + uuid.uuid4().hex
-    stored = prepare(rows).withColumn("run_id", F.lit(run_id))
-    (stored.write.mode("append").partitionBy("run_id", *partition_by)
+    (prepare(rows).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id", *partition_by)
      .parquet(f"{table_dir}/data"))
     written = (read_or_empty(spark, f"{table_dir}/data/run_id={run_id}", LINE_SCHEMA)
                .groupBy("source_file").agg(F.lit(run_id).alias("run_id"), *places))

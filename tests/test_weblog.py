@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from line_helpers import line_table, rows
+from linecraft.operators import incremental
 from linecraft.plans import weblog
 from linecraft.sinks import read_replaced
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
@@ -181,6 +182,14 @@ def test_incremental_load_split_runs_equals_one_run(spark, out_dir):
     assert len(set((r[0], r[1]) for r in loaded + bad)) == 6
 
 
+def test_incremental_load_deals_places_to_more_tasks_as_they_grow(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "TASK_PLACES", 10)
+    lines = line_table(spark, LOG[:1] * 200, "/var/log/www000/access_log-20111010")
+    weblog.run_incremental_log_load(lines.unionByName(lines), out_dir)
+    assert weblog.read_loaded_log(spark, out_dir).count() == 200
+    assert len(glob.glob(f"{out_dir}/data/*/*/*.parquet")) > 15
+
+
 def test_late_lines(spark):
     same_day = line_table(spark, LOG[:2], "/var/log/www000/access_log-20111011")
     assert rows(weblog.late_log_lines(same_day)) == [("/var/log/www000/access_log-20111011", 2, 0, None)]
