@@ -8,18 +8,15 @@ equal entries are a sign of a small edit distance.
 
 Documents that share an entry are compared with two of them, the leaders, by an
 alignment of their shingles inside a band around the diagonal.  That connects most
-groups at once.  Where few documents share an entry and are still in different
-classes, all pairs between the classes are compared too.  An entry that many hold
-comes from a common passage.  Documents that share no rarer one consist of little
-else, so they are close to whichever document has least besides the passage.  That one
-leads next, among documents of about the same length, and the next best after it for
-as long as that connects any.  Copies of a text are represented by one of them.
+groups at once.  Then all pairs that share an entry and are still in different classes
+are compared too.  Where many documents share an entry, such as one from a common
+passage, only pairs with enough words in common to be close are aligned.  Copies of a
+text are represented by one of them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 from bisect import bisect_left
 
 import numpy as np
@@ -36,8 +33,10 @@ from linecraft.session import new_run_dir, ship_package, stored
 SHINGLE = 5
 #: Entries of a sketch, and shingles that make an entry.
 ENTRIES, PICKED = 40, 2
-#: Documents of an entry that are compared in all pairs; more are compared with leaders.
+#: Documents of an entry that a join pairs; if there are more, their counts of words are compared first.
 FEW = 12
+#: Documents in a group, on average, when those of an entry are compared by their counts of words.
+GROUP = 1000
 #: Shingles hashed at once, which bounds memory for long texts.
 BLOCK = 1 << 15
 
@@ -166,7 +165,8 @@ def _classes(keyed: DataFrame, similarity: float) -> DataFrame:
     pairs = spark.read.parquet(f"{run}/pairs")
     # Copies hang on their first document by links that need no check.
     same = sketched.join(copies, "copy_key").select(F.col("row").alias("a"), F.col("first").alias("b"))
-    classes = stored(connected_components(same.unionByName(_linked(pairs, sketched, similarity))), "classes")
+    classes = stored(connected_components(same.unionByName(_linked(
+        pairs.withColumns({"a_class": F.col("a"), "b_class": F.col("b")}), sketched, similarity))), "classes")
     classes = _connected_further(shared, classes, pairs, sketched, similarity)
     members = classes.withColumnRenamed("node", "row").join(sketched.select("row", "doc_id"), "row")
     by_id = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", "row")
@@ -179,50 +179,87 @@ def _connected_further(shared: DataFrame, classes: DataFrame, compared: DataFram
                        similarity: float) -> DataFrame:
     """``classes`` (``node``, ``component``) with those made one that links between
     documents of the same entry connect.  The ``compared`` pairs are left out."""
-    # A document whose entries many others hold has little besides common passages.
-    rows = stored(shared.groupBy("row", "size").agg(F.collect_list(F.struct("entry", "holders")).alias("entries"),
-                                                    F.sum("holders").alias("common")), "entries")
-    # Texts close enough for a link are in the same band of one of two grids.
-    band = F.log(F.col("size")) / (-2 * math.log(similarity)) if similarity < 1 else F.col("size")
-    bands = F.explode(F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1))
-    led = None
-    while True:
-        held = stored(rows.join(classes.withColumnRenamed("node", "row"), "row"), "held")
-        held = held.select("row", "size", "common", "component", F.explode("entries").alias("of")).select("*", "of.*").drop("of")
-        many = held.filter(F.col("holders") > FEW).withColumn("band", bands)
-        place = F.struct("common", F.xxhash64("row").alias("number"), "row")
-        if led is not None:
-            many = many.join(led.select("entry", "band", "place"), ["entry", "band"]).filter(place < F.col("place")).drop("place")
-        led = stored(many.groupBy("entry", "band").agg(F.max(place).alias("place"), F.max_by("component", place).alias("class"),
-                                                       F.count_distinct("component").alias("n")).filter("n > 1"), "leaders")
-        found = (many.join(led, ["entry", "band"]).filter(F.col("component") != F.col("class"))
-                 .select("row", F.col("place.row").alias("other")))
-        if compared is not None:
-            x, y = (held.filter(F.col("holders") <= FEW).alias(name) for name in "xy")
-            near = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
-            found = found.unionByName(x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") < F.col("y.component")) & near)
-                                      .select("x.row", F.col("y.row").alias("other")))
-        found = found.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
-        if compared is not None:
-            found, compared = found.join(compared, ["a", "b"], "left_anti"), None
-        links = stored(_linked(stored(found, "pairs"), sketched, similarity), "links")
-        if links.isEmpty():
-            return classes
-        classes = stored(connected_components(
-            classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "classes")
+    held = stored(shared.join(classes.withColumnRenamed("node", "row"), "row"), "held")
+    apart = held.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+    held = held.join(apart, "entry", "left_semi")
+    x, y = (held.filter(F.col("holders") <= FEW).alias(name) for name in "xy")
+    near = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
+    found = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") < F.col("y.component")) & near)
+             .select(F.col("x.row").alias("a"), F.col("y.row").alias("b"), F.col("x.component").alias("a_class"),
+                     F.col("y.component").alias("b_class")))
+    found = found.unionByName(_alike(stored(held.filter(F.col("holders") > FEW), "many"), sketched, similarity))
+    either = compared.unionByName(compared.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = _linked(stored(found.distinct().join(either, ["a", "b"], "left_anti"), "pairs"), sketched, similarity)
+    return stored(connected_components(
+        classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "classes")
+
+
+def _alike(held: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of rows of different classes (``a_class``, the smaller
+    one, and ``b_class``) that hold the same entry and have enough words in common
+    for a link, in any order.
+
+    The holders of an entry are dealt into groups, and each two groups are compared in
+    one piece of work.  Only counts of words are compared there, so all pairs are cheap.
+    """
+    def count(batches):
+        for batch in batches:
+            counts = [np.bincount(np.frombuffer(w.as_py(), np.uint8), minlength=256).astype(np.uint32).tobytes()
+                      for w in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.binary())], ["row", "counts"])
+
+    def compare(batches):
+        for batch in batches:
+            for one_group, members in zip(batch.column("one_group").to_pylist(), batch.column("members")):
+                component, row, size, group = (members.values.field(c).to_numpy() for c in ("component", "row", "size", "group"))
+                counts = np.frombuffer(b"".join(members.values.field("counts").to_pylist()), np.uint32).reshape(len(row), 256)
+                for i in range(len(row) - 1):
+                    least = similarity * np.maximum(size[i], size[i + 1:])
+                    fit = (component[i + 1:] > component[i]) & (np.minimum(size[i], size[i + 1:]) >= least)
+                    at = np.flatnonzero(fit if one_group else fit & (group[i + 1:] != group[i]))
+                    at = at[np.minimum(counts[i], counts[i + 1:][at]).sum(axis=1) >= least[at]]
+                    if len(at):
+                        a, a_class = (np.full(len(at), c[i]) for c in (row, component))
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, row[i + 1:][at], a_class, component[i + 1:][at])],
+                                                         ["a", "b", "a_class", "b_class"])
+
+    counted = (sketched.join(held.select("row").distinct(), "row", "left_semi").select("row", "words")
+               .mapInArrow(count, "row bigint, counts binary"))
+    n_groups = F.ceil(F.col("holders") / GROUP)
+    return (held.join(counted, "row").withColumn("group", F.pmod(F.xxhash64("row"), n_groups))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_groups - 1)))
+            .groupBy("entry", F.least("group", "other").alias("x"), F.greatest("group", "other").alias("y"))
+            .agg(F.sort_array(F.collect_list(F.struct("component", "row", "size", "group", "counts"))).alias("members"))
+            .select((F.col("x") == F.col("y")).alias("one_group"), "members")
+            .mapInArrow(compare, "a bigint, b bigint, a_class bigint, b_class bigint"))
 
 
 def _linked(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of rows whose texts align well enough."""
+    """Links (``a``, ``b``) between rows whose texts align well enough, as many as it
+    takes to connect all classes that the ``pairs`` (``a``, ``b``, ``a_class``,
+    ``b_class``) connect.  Pairs of classes that a task has connected already are not
+    aligned there."""
     def verify(batches):
+        above: dict[int, int] = {}
+
+        def top(node):
+            while node in above:
+                above[node] = node = above.get(above[node], above[node])
+            return node
+
         for batch in batches:
-            close = [aligned_share(*(np.frombuffer(w.as_py(), np.uint8).astype(np.uint64) for w in pair), similarity) >= similarity
-                     for pair in zip(batch.column("a_words"), batch.column("b_words"))]
+            close = []
+            for a, b, *pair in zip(*(batch.column(c) for c in ("a_class", "b_class", "a_words", "b_words"))):
+                a, b = top(a.as_py()), top(b.as_py())
+                close.append(a != b and aligned_share(*(np.frombuffer(w.as_py(), np.uint8).astype(np.uint64) for w in pair),
+                                                      similarity) >= similarity)
+                if close[-1]:
+                    above[a] = b
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return (pairs.join(sketched.select(F.col("row").alias("b"), F.col("words").alias("b_words")), "b")
             .join(sketched.select(F.col("row").alias("a"), F.col("words").alias("a_words")), "a")
-            .select("a", "b", "a_words", "b_words").mapInArrow(verify, "a bigint, b bigint"))
+            .select("a", "b", "a_class", "b_class", "a_words", "b_words").mapInArrow(verify, "a bigint, b bigint"))
 
 
 def one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -118,3 +118,19 @@ def test_pairs_grow_with_the_documents(spark, monkeypatch):
     texts = [prose(20, seed=60 + i) + " " + passage + " " + prose(20, seed=2000 + i) for i in range(400)]
     near.near_duplicates(table(spark, texts)).collect()
     assert sum(compared) < 40 * len(texts)
+
+
+def test_every_pair_of_a_common_entry_is_compared(spark, monkeypatch):
+    """A pair that no leader is close to is found among many holders of an entry, within a group and between two."""
+    texts = [prose(100, seed=i) for i in range(30)]
+    texts[29] = " ".join(texts[28].split()[:95])
+    counts = [(i, len(t.split()), 7, 30) for i, t in enumerate(texts)]
+    shared = spark.createDataFrame(counts, "row bigint, size int, entry bigint, holders bigint")
+    sketched = spark.createDataFrame([(i, bytearray((words(t) >> 56).astype("uint8").tobytes())) for i, t in enumerate(texts)],
+                                     "row bigint, words binary")
+    classes = spark.createDataFrame([(i, i) for i in range(30)], "node bigint, component bigint")
+    none = spark.createDataFrame([], "a bigint, b bigint")
+    for group in (1000, 4):
+        monkeypatch.setattr(near, "GROUP", group)
+        found = near._connected_further(shared, classes, none, sketched, 0.8)
+        assert {r.node: r.component for r in found.collect()} == {i: min(i, 28) for i in range(30)}
