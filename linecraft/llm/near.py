@@ -10,8 +10,8 @@ Documents that share an entry are compared with two of them, the leaders, by an
 alignment of their shingles inside a band around the diagonal.  That connects most
 groups at once.  Then all pairs that share an entry and are still in different classes
 are compared too.  Where many documents share an entry, such as one from a common
-passage, only pairs with enough words in common to be close are aligned.  Copies of a
-text are represented by one of them.
+passage, only pairs with enough words and shingles in common to be close are aligned.
+Copies of a text are represented by one of them.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ from linecraft.session import new_run_dir, ship_package, stored
 SHINGLE = 5
 #: Entries of a sketch, and shingles that make an entry.
 ENTRIES, PICKED = 40, 2
-#: Documents of an entry that a join pairs; if there are more, their counts of words are compared first.
+#: Documents of an entry that a join pairs; if there are more, they are compared in groups.
 FEW = 12
-#: Documents in a group, on average, when those of an entry are compared by their counts of words.
-GROUP = 1000
+#: Documents and words in such a group, on average at most.
+GROUP, GROUP_WORDS = 1000, 1 << 20
 #: Shingles hashed at once, which bounds memory for long texts.
 BLOCK = 1 << 15
 
@@ -178,60 +178,97 @@ def _classes(keyed: DataFrame, similarity: float) -> DataFrame:
 def _connected_further(shared: DataFrame, classes: DataFrame, compared: DataFrame, sketched: DataFrame,
                        similarity: float) -> DataFrame:
     """``classes`` (``node``, ``component``) with those made one that links between
-    documents of the same entry connect.  The ``compared`` pairs are left out."""
+    documents of the same entry connect.  Pairs of few documents that are among the
+    ``compared`` ones are left out."""
     held = stored(shared.join(classes.withColumnRenamed("node", "row"), "row"), "held")
-    apart = held.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
-    held = held.join(apart, "entry", "left_semi")
+    apart = (held.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.sum("size").alias("total"))
+             .filter("least != most").select("entry", "total"))
+    held = stored(held.join(apart, "entry"), "apart")
     x, y = (held.filter(F.col("holders") <= FEW).alias(name) for name in "xy")
     near = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
     found = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") < F.col("y.component")) & near)
              .select(F.col("x.row").alias("a"), F.col("y.row").alias("b"), F.col("x.component").alias("a_class"),
                      F.col("y.component").alias("b_class")))
-    found = found.unionByName(_alike(stored(held.filter(F.col("holders") > FEW), "many"), sketched, similarity))
     either = compared.unionByName(compared.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = _linked(stored(found.distinct().join(either, ["a", "b"], "left_anti"), "pairs"), sketched, similarity)
+    links = links.unionByName(_linked_among_many(held, sketched, similarity))
     return stored(connected_components(
         classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links)), "classes")
 
 
-def _alike(held: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of rows of different classes (``a_class``, the smaller
-    one, and ``b_class``) that hold the same entry and have enough words in common
-    for a link, in any order.
+class _Merged(dict):
+    """Classes that a task has connected: each leads to another one, the last of which stands for all."""
+
+    def top(self, node: int) -> int:
+        while node in self:
+            self[node] = node = self.get(self[node], self[node])
+        return node
+
+
+def _linked_among_many(held: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect all classes which the pairs of rows with the
+    same entry connect, for entries that more than ``FEW`` rows of ``held`` have.
 
     The holders of an entry are dealt into groups, and each two groups are compared in
-    one piece of work.  Only counts of words are compared there, so all pairs are cheap.
+    one piece of work, to which their texts go once and not with every pair.
     """
-    def count(batches):
-        for batch in batches:
-            counts = [np.bincount(np.frombuffer(w.as_py(), np.uint8), minlength=256).astype(np.uint32).tobytes()
-                      for w in batch.column("words")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.binary())], ["row", "counts"])
-
     def compare(batches):
+        merged = _Merged()
         for batch in batches:
-            for one_group, members in zip(batch.column("one_group").to_pylist(), batch.column("members")):
-                component, row, size, group = (members.values.field(c).to_numpy() for c in ("component", "row", "size", "group"))
-                counts = np.frombuffer(b"".join(members.values.field("counts").to_pylist()), np.uint32).reshape(len(row), 256)
-                for i in range(len(row) - 1):
-                    least = similarity * np.maximum(size[i], size[i + 1:])
-                    fit = (component[i + 1:] > component[i]) & (np.minimum(size[i], size[i + 1:]) >= least)
-                    at = np.flatnonzero(fit if one_group else fit & (group[i + 1:] != group[i]))
-                    at = at[np.minimum(counts[i], counts[i + 1:][at]).sum(axis=1) >= least[at]]
-                    if len(at):
-                        a, a_class = (np.full(len(at), c[i]) for c in (row, component))
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, row[i + 1:][at], a_class, component[i + 1:][at])],
-                                                         ["a", "b", "a_class", "b_class"])
-
-    counted = (sketched.join(held.select("row").distinct(), "row", "left_semi").select("row", "words")
-               .mapInArrow(count, "row bigint, counts binary"))
-    n_groups = F.ceil(F.col("holders") / GROUP)
-    return (held.join(counted, "row").withColumn("group", F.pmod(F.xxhash64("row"), n_groups))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), n_groups - 1)))
-            .groupBy("entry", F.least("group", "other").alias("x"), F.greatest("group", "other").alias("y"))
-            .agg(F.sort_array(F.collect_list(F.struct("component", "row", "size", "group", "counts"))).alias("members"))
-            .select((F.col("x") == F.col("y")).alias("one_group"), "members")
-            .mapInArrow(compare, "a bigint, b bigint, a_class bigint, b_class bigint"))
+            for entry, one_group, members in zip(*(batch.column(c) for c in ("entry", "one_group", "members"))):
+                found = list(_links_between(members.values, entry.as_py(), one_group.as_py(), similarity, merged))
+                yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    texts = (held.groupBy("row").agg(F.collect_set("entry").alias("entries"), F.max("holders").alias("most"))
+             .filter(F.col("most") > FEW).join(sketched.select("row", "words"), "row").select("row", "entries", "words"))
+    n_groups = F.ceil(F.greatest(F.col("holders") / GROUP, F.col("total") / GROUP_WORDS))
+    # A group takes much time for its size, so small partitions must not be put together.
+    tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (held.filter(F.col("holders") > FEW).select("entry", "row", "component", n_groups.alias("groups")).join(texts, "row")
+            .withColumn("group", F.pmod(F.xxhash64("row"), "groups"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
+            .withColumns({"x": F.least("group", "other"), "y": F.greatest("group", "other")})
+            .repartition(tasks, "entry", "x", "y").groupBy("entry", "x", "y")
+            .agg(F.collect_list(F.struct("component", "row", "group", "entries", "words")).alias("members"))
+            .select("entry", (F.col("x") == F.col("y")).alias("one_group"), "members")
+            .mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _links_between(members: pa.StructArray, entry: int, one_group: bool, similarity: float, merged: _Merged):
+    """Pairs of rows of ``members``, holders of an ``entry``, whose texts align well enough
+    and whose classes were not ``merged`` before.
+
+    Two counts that cannot miss a link come first: that of equal words, then that of
+    equal shingles, as each covers no more than its own words.  A pair with several
+    entries in common is aligned for the least of them.
+    """
+    component, row, group = (members.field(c).to_numpy() for c in ("component", "row", "group"))
+    words = [np.frombuffer(w, np.uint8) for w in members.field("words").to_pylist()]
+    size, numbers = np.array([len(w) for w in words]), None
+    counts = np.stack([np.bincount(w, minlength=256) for w in words]).astype(np.int32)
+    for i in range(len(row) - 1):
+        shorter, least = np.minimum(size[i], size[i + 1:]), similarity * np.maximum(size[i], size[i + 1:])
+        fit = (component[i + 1:] != component[i]) & (shorter >= least)
+        at = np.flatnonzero(fit if one_group else fit & (group[i + 1:] != group[i]))
+        at = at[np.minimum(counts[i], counts[i + 1:][at]).sum(axis=1) >= least[at]]
+        if not len(at):
+            continue
+        if numbers is None:
+            own = [occurrence_numbered(shingles(w.astype(np.uint64), SHINGLE)) for w in words]
+            different, numbers = np.unique(np.concatenate(own), return_inverse=True)
+            numbers, there = np.split(numbers, np.cumsum([len(o) for o in own])[:-1]), np.zeros(len(different), bool)
+            entries = [set(e) for e in members.field("entries").to_pylist()]
+        there[numbers[i]] = True
+        for j, needed in zip((i + 1 + at).tolist(), least[at].tolist()):
+            # Texts shorter than a shingle are compared by shorter ones.
+            if SHINGLE * np.count_nonzero(there[numbers[j]]) < needed and min(size[i], size[j]) >= SHINGLE:
+                continue
+            a, b = merged.top(int(component[i])), merged.top(int(component[j]))
+            if (a != b and min(entries[i] & entries[j]) == entry
+                    and aligned_share(words[i].astype(np.uint64), words[j].astype(np.uint64), similarity) >= similarity):
+                merged[a] = b
+                yield int(row[i]), int(row[j])
+        there[numbers[i]] = False
 
 
 def _linked(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
@@ -240,21 +277,15 @@ def _linked(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFra
     ``b_class``) connect.  Pairs of classes that a task has connected already are not
     aligned there."""
     def verify(batches):
-        above: dict[int, int] = {}
-
-        def top(node):
-            while node in above:
-                above[node] = node = above.get(above[node], above[node])
-            return node
-
+        merged = _Merged()
         for batch in batches:
             close = []
             for a, b, *pair in zip(*(batch.column(c) for c in ("a_class", "b_class", "a_words", "b_words"))):
-                a, b = top(a.as_py()), top(b.as_py())
+                a, b = merged.top(a.as_py()), merged.top(b.as_py())
                 close.append(a != b and aligned_share(*(np.frombuffer(w.as_py(), np.uint8).astype(np.uint64) for w in pair),
                                                       similarity) >= similarity)
                 if close[-1]:
-                    above[a] = b
+                    merged[a] = b
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return (pairs.join(sketched.select(F.col("row").alias("b"), F.col("words").alias("b_words")), "b")

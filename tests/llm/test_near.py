@@ -134,3 +134,15 @@ def test_every_pair_of_a_common_entry_is_compared(spark, monkeypatch):
         monkeypatch.setattr(near, "GROUP", group)
         found = near._connected_further(shared, classes, none, sketched, 0.8)
         assert {r.node: r.component for r in found.collect()} == {i: min(i, 28) for i in range(30)}
+
+
+def test_pages_of_the_same_words_are_not_paired(spark, monkeypatch):
+    """Pages that share a sentence and all their words, in another order, are no reason to pair them all."""
+    compared, linked = [], near._linked
+    monkeypatch.setattr(near, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    rng, common, own = random.Random(5), prose(60, seed=50), prose(60, seed=51).split()
+    texts = [common + " " + " ".join(rng.sample(own, len(own))) for _ in range(200)]
+    texts.append(" ".join(texts[150].split()[:-9]))
+    classes = {r.doc_id: r.class_id for r in near.near_duplicates(table(spark, texts)).collect()}
+    assert classes == {i: i for i in range(200)} | {200: 150}
+    assert sum(compared) < 10 * len(texts)
