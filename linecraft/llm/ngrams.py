@@ -11,6 +11,9 @@ task.  All other pairs lie in a stored table of segments, each a small filter of
 own with the exact counts of its rarer words, and texts meet them by a shuffle on
 the segment.  Where a pair lies does not change its count, so the two bounds below
 decide only how much is shuffled.
+
+Many texts are looked up together: what they ask of a segment is one row of packed
+numbers, and so is the answer.
 """
 
 from __future__ import annotations
@@ -19,9 +22,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +34,9 @@ from linecraft.session import new_run_dir, ship_package
 COMMON = 1 << 20
 FREQUENT = 1 << 22
 #: Training words per segment.
-SEGMENT = 1 << 14
+SEGMENT = 1 << 18
+#: Words that are counted, or looked up, together.
+CHUNK = 1 << 20
 PROBES = 4
 BITS_PER_ENTRY = 12
 #: Added to each single word's count, as in the plain unigram score.
@@ -69,16 +73,34 @@ def make_filter(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.packbits(flags, bitorder="little")
 
 
-def estimate(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Counts of n-grams as a filter has them, 0 if it has none."""
-    counts, there, level = np.zeros(len(grams)), np.arange(len(grams)), 0
+def powers_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram how many powers of two in a row a filter has of it."""
+    if len(grams) > 1 << 17:  # The probes of all at once would take much memory.
+        return np.concatenate([powers_in(bits, grams[at:at + (1 << 17)]) for at in range(0, len(grams), 1 << 17)])
+    found, there, level = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
     while len(there):
         at = _places(grams[there], level, 8 * len(bits))
         there = there[(bits[at >> 3] >> (at & 7) & 1).all(axis=0)]
-        # The middle of the range that was rounded down to this power.
-        counts[there] = 2.0 ** level * (2 ** 0.5 if level else 1)
         level += 1
-    return counts
+        found[there] = level
+    return found
+
+
+def count_of(powers: np.ndarray) -> np.ndarray:
+    """The count that stands for so many powers: the middle of the range that was
+    rounded down to the last one, and 0 for none."""
+    return np.where(powers > 0, 2.0 ** (powers - 1.0) * np.where(powers > 1, 2 ** 0.5, 1), 0)
+
+
+def shortened(grams: np.ndarray) -> np.ndarray:
+    """N-grams as the segments' filters know them.  Equal ones among the 48-bit
+    hashes of a segment are far fewer than what its filter wrongly holds."""
+    return grams & ~np.uint64(0xFFFF)
+
+
+def estimate(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Counts of n-grams as a filter has them, 0 if it has none."""
+    return count_of(powers_in(bits, grams))
 
 
 def look_up(words: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -113,8 +135,35 @@ class NgramModel:
         return np.log10(pair + PRIOR * self.single(n)) - np.log10(n + PRIOR)
 
 
-def _hashes(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).view(np.uint64)
+def pack(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then their second bytes and so on, which
+    compress better than number by number."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpack(values: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of packed values one after the other."""
+    size = np.dtype(kind).itemsize
+    columns = [np.frombuffer(v, np.uint8).reshape(size, -1) for v in values]
+    return np.ascontiguousarray(np.concatenate(columns, axis=1).T).view(kind).ravel()
+
+
+def _by_segment(shift: int, word: np.ndarray, pair: np.ndarray, n: np.ndarray, *others: np.ndarray) -> list[pa.Array]:
+    """The numbers of the segments where words and pairs lie, and for each segment
+    its part of every column, packed, in the order of ``n``, which takes little
+    space then.
+
+    ``word`` is 0 for common words.  Pairs lie by their last word if it is a rarer
+    one, else by themselves, so that neither a rare word's pairs nor a common one's
+    are many in a segment.
+    """
+    segment = (np.where(word > 0, word, pair) >> np.uint64(shift)).astype(np.int64)
+    order = np.lexsort((n, segment))
+    segment = segment[order]
+    starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1])[:len(segment)])
+    limits = [*starts, len(segment)]
+    columns = [c[order] for c in (word, pair, n, *others)]
+    return [pa.array(segment[starts]), *[pa.array([pack(c[a:b]) for a, b in zip(limits, limits[1:])], pa.binary()) for c in columns]]
 
 
 def _tokens(texts: pa.Array, size: int):
@@ -132,19 +181,13 @@ def _tokens(texts: pa.Array, size: int):
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
-            for _, _, tokens in _tokens(batch.column("text"), 1 << 22):
+            for _, _, tokens in _tokens(batch.column("text"), CHUNK):
                 found, n = np.unique(tokens, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
 
     return docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _segment(shift: int) -> Column:
-    """Pairs lie by their last word if it is a rarer one, else by themselves, so
-    that neither a rare word's pairs nor a common one's are many in a segment."""
-    return F.shiftrightunsigned(F.coalesce("word", "pair"), shift)
-
-
 def train(docs: DataFrame) -> NgramModel:
     """Count the texts of ``docs``.  Letters A-Z are lower-cased and words end at
     ASCII white space.  A null text is an empty one, with its end alone."""
@@ -164,50 +207,46 @@ def train(docs: DataFrame) -> NgramModel:
 
     def count(batches):
         for batch in batches:
-            for _, _, words in _tokens(batch.column("text"), 1 << 22):
+            for _, _, words in _tokens(batch.column("text"), CHUNK):
                 known, grams = look_up(common, common_counts, words) > 0, pairs(words)
                 often, times = np.unique(grams[known], return_counts=True)
                 rare = ~known
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([pa.nulls(len(often), pa.int64()), pa.array(words[rare].view(np.int64))]),
-                     pa.array(np.append(often, grams[rare]).view(np.int64)),
-                     pa.array(np.append(times, np.ones(rare.sum(), np.int64)))], ["word", "pair", "n"])
+                yield pa.RecordBatch.from_arrays(_by_segment(
+                    shift, np.append(np.zeros(len(often), np.uint64), words[rare]), np.append(often, grams[rare]),
+                    np.append(times, np.ones(rare.sum(), np.int64))), ["segment", "words", "pairs", "n"])
 
     def build(batches):
         """One row per segment; the rows of a segment come together."""
         waiting, current = [], None
         for batch in batches:
-            word, pair = batch.column("word"), _hashes(batch.column("pair"))
-            rare = word.is_valid().to_numpy(zero_copy_only=False)
-            word = _hashes(word.fill_null(0))
-            segment = np.where(rare, word, pair) >> np.uint64(shift)
-            limits = np.flatnonzero(np.diff(segment)) + 1
-            for start, end in zip([0, *limits], [*limits, len(segment)]):
-                if start == end:
-                    continue
-                if segment[start] != current and waiting:
+            for segment, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if segment != current and waiting:
                     yield finished(current, waiting)
                     waiting = []
-                current = segment[start]
-                waiting.append((rare[start:end], word[start:end], pair[start:end], batch.column("n").to_numpy()[start:end]))
+                current = segment
+                waiting.append(row)
         if waiting:
             yield finished(current, waiting)
 
     def finished(segment, waiting):
-        rare, word, pair, n = (np.concatenate(x) for x in zip(*waiting))
+        word, pair, n = (unpack(x, kind) for x, kind in zip(zip(*waiting), (np.uint64, np.uint64, np.int64)))
+        rare = word > 0
         words, of = np.unique(word[rare], return_inverse=True)
         counts = np.bincount(of, n[rare], len(words)).astype(np.int64)
         grams, one, of = np.unique(pair, return_index=True, return_inverse=True)
         total = np.bincount(of, n, len(grams)).astype(np.int64)
         levels = np.frexp(total)[1] - 1
         often = (total >= least) & ~rare[one]
-        values = [make_filter(grams[~often], levels[~often]), words, counts, grams[often], levels[often].astype(np.uint8)]
+        short, one = np.unique(shortened(grams[~often]), return_inverse=True)
+        highest = np.zeros(len(short), np.int64)
+        np.maximum.at(highest, one, levels[~often])
+        values = [make_filter(short, highest), words, counts, grams[often], levels[often].astype(np.uint8)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([int(segment)], pa.int64()), *[pa.array([v.tobytes()], pa.binary()) for v in values]],
+            [pa.array([segment], pa.int64()), *[pa.array([v.tobytes()], pa.binary()) for v in values]],
             ["segment", "bits", "words", "counts", "often", "levels"])
 
-    (docs.select("text").mapInArrow(count, "word bigint, pair bigint, n bigint")
-     .repartition(_segment(shift)).sortWithinPartitions(_segment(shift))
+    (docs.select("text").mapInArrow(count, "segment bigint, words binary, pairs binary, n binary")
+     .repartition("segment").sortWithinPartitions("segment")
      .mapInArrow(build, "segment bigint, bits binary, words binary, counts binary, often binary, levels binary")
      .write.parquet(f"{run}/segments"))
     segments = spark.read.parquet(f"{run}/segments")
@@ -227,80 +266,103 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    doc_id = docs.schema["doc_id"].dataType
-    sums = "n_tokens bigint, n_known bigint, base_score double, score double"
-    text_type = T.StructType([T.StructField("doc_id", doc_id), *T.StructType.fromDDL(sums)])
-    part_type = T.StructType.fromDDL("bits binary, words binary, counts binary")
-    # A text's own row has ``text``, a segment's has ``part``; all others are words to look up.
-    schema = T.StructType([*T.StructType.fromDDL("row bigint, word bigint, pair bigint, n bigint"), T.StructField("text", text_type)])
+    result = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
+                           *T.StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double")])
+    # A chunk of texts has a row of its own with ``docs``; its others are for words to look up,
+    # each with the place of its text in the chunk.
+    schema = T.StructType([*T.StructType.fromDDL("chunk bigint, segment bigint, words binary, pairs binary, n binary, places binary"),
+                           T.StructField("docs", T.ArrayType(result))])
+    answer = T.StructType([schema["chunk"], schema["docs"], *T.StructType.fromDDL("places binary, n binary, powers binary")])
     shift, light = model.shift, replace(model, segments=None)
 
-    def rows(batches):
-        row = TaskContext.get().partitionId() << 40
+    def asked(batches):
+        """Scores as far as the frequent pairs go, and what is left to look up."""
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, lengths, words in _tokens(batch.column("text"), 1 << 18):
-                yield from scored(batch.column("doc_id").slice(first, len(lengths)), lengths, words, row + first)
-            row += len(batch)
-
-    def scored(ids, lengths, words, row):
-        """A row for each text with its scores as far as the common words and
-        frequent pairs go, and a row for each word that needs a segment."""
-        starts = np.append(0, np.cumsum(lengths))[:-1]
-        n, grams = look_up(light.common, light.common_counts, words), pairs(words)
+            for first, lengths, words in _tokens(batch.column("text"), CHUNK):
+                n, grams = look_up(light.common, light.common_counts, words), pairs(words)
+                known, place = n > 0, np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
+                pair = np.zeros(len(words))
+                pair[known] = estimate(light.frequent, grams[known])
+                done = pair > 0
+                texts = pa.StructArray.from_arrays([batch.column("doc_id").slice(first, len(lengths)), pa.array(lengths),
+                                                    *sums(place[done], n[done], pair[done], len(lengths))], result.names)
+                nothing = pa.nulls(1, pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk]), pa.array([-1 - chunk]), *[nothing] * 4, pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)],
+                    schema.names)
+                left = ~done
+                parts = _by_segment(shift, np.where(known, np.uint64(0), words)[left], shortened(grams[left]), n[left], place[left])
+                rows = len(parts[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(rows, chunk)), *parts, pa.nulls(rows, pa.list_(texts.type))], schema.names)
+                chunk += 1
+
+    def sums(place, n, pair, texts):
+        """Of each text: its known words, and the two scores."""
         known = n > 0
-        pair = np.zeros(len(words))
-        pair[known] = estimate(light.frequent, grams[known])
-        add = lambda values: pa.array(np.add.reduceat(values, starts))
-        text = pa.StructArray.from_arrays(
-            [ids, pa.array(lengths), add(known.astype(np.int64)), add(np.where(known, np.log10(light.single(n)), 0.0)),
-             add(np.where(pair > 0, light.log_probability(n, pair), 0.0))], text_type.names)
-        own = row + np.arange(len(lengths))
-        none = pa.nulls(len(own), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(own), none, pa.array(mix(own.astype(np.uint64)).view(np.int64)), none, text], schema.names)
-        left = pair == 0
-        known, n = known[left], n[left]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(own, lengths)[left]), pa.array(words[left].view(np.int64), mask=known),
-             pa.array(grams[left].view(np.int64)), pa.array(n, mask=~known), pa.nulls(len(n), text.type)], schema.names)
-
-    def probed(batches):
-        """Look words up in their segment, which comes before them."""
-        current = bits = listed = counts = None
+        return (pa.array(np.bincount(place[known], minlength=texts)),
+                *[pa.array(np.bincount(place, part, texts).astype(float))
+                  for part in (np.log10(light.single(n)), light.log_probability(n, pair))])
+
+    def answered(batches):
+        """Look words up in their segment, whose row comes before them."""
+        current = None
         for batch in batches:
-            is_text = batch.column("text").is_valid()
-            texts = batch.filter(is_text)
-            yield pa.RecordBatch.from_arrays([texts.column("row"), *texts.column("text").flatten()], ["row", *text_type.names])
-            batch = batch.filter(pc.invert(is_text))
-            part = batch.column("part")
-            is_part = part.is_valid().to_numpy(zero_copy_only=False)
-            rare = batch.column("word").is_valid().to_numpy(zero_copy_only=False)
-            word, grams = _hashes(batch.column("word").fill_null(0)), _hashes(batch.column("pair"))
-            n, pair = batch.column("n").fill_null(0).to_numpy().copy(), np.zeros(len(batch))
-            segment = np.where(rare, word, grams) >> np.uint64(shift)
-            limits = np.flatnonzero(np.diff(segment)) + 1
-            for start, end in zip([0, *limits], [*limits, len(segment)]):
-                if start < end and is_part[start]:
+            own = batch.filter(batch.column("docs").is_valid())
+            if len(own):
+                yield pa.RecordBatch.from_arrays([own.column("chunk"), own.column("docs"), *[pa.nulls(len(own), pa.binary())] * 3], answer.names)
+            batch = batch.filter(batch.column("docs").is_null())
+            segment = batch.column("segment").to_numpy()
+            limits = [0, *(np.flatnonzero(np.diff(segment)) + 1), len(segment)]
+            for start, end in zip(limits, limits[1:]):
+                if start < end and batch.column("bits")[start].is_valid:
                     current = segment[start]
-                    bits, listed, counts = (np.frombuffer(part[int(start)][name].as_py(), kind) for name, kind in
-                                            (("bits", np.uint8), ("words", np.uint64), ("counts", np.int64)))
-                if start < end and segment[start] == current:
-                    at = slice(start, end)
-                    pair[at] = estimate(bits, grams[at])
-                    n[at] = np.where(rare[at], look_up(listed, counts, word[at]), n[at])
-            asked = ~is_part
-            rare, n, pair = rare[asked], n[asked], pair[asked]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").filter(pa.array(asked)), pa.nulls(len(n), texts.column("text").type.field("doc_id").type),
-                 pa.array(np.zeros(len(n), np.int64)), pa.array((rare & (n > 0)).astype(np.int64)),
-                 pa.array(np.where(rare, np.log10(light.single(n)), 0.0)), pa.array(light.log_probability(n, pair))], ["row", *text_type.names])
-
-    asked = docs.select("doc_id", "text").mapInArrow(rows, schema).withColumn("part", F.lit(None).cast(part_type))
-    null = lambda kind: F.lit(None).cast(kind)
-    segments = model.segments.select(
-        null("bigint").alias("row"), null("bigint").alias("word"), F.shiftleft("segment", shift).alias("pair"),
-        null("bigint").alias("n"), null(text_type).alias("text"), F.struct("bits", "words", "counts").alias("part"))
-    # One number orders the rows: the segment's own row first, then those that ask it.
-    place = F.shiftleft(_segment(shift), 1) + F.col("part").isNull().cast("int")
-    found = (segments.unionByName(asked).repartition(_segment(shift)).sortWithinPartitions(place)
-             .mapInArrow(probed, T.StructType([T.StructField("row", T.LongType()), *text_type])))
-    return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in text_type.names[1:]]).drop("row")
+                    bits, listed, counts = (np.frombuffer(batch.column(name)[start].as_py(), kind) for name, kind in
+                                            (("bits", np.uint8), ("listed", np.uint64), ("counts", np.int64)))
+                    start += 1
+                if start < end:
+                    asks = batch.slice(start, end - start)
+                    word, grams, n = (unpack(asks.column(name).to_pylist(), kind) for name, kind in
+                                      (("words", np.uint64), ("pairs", np.uint64), ("n", np.int64)))
+                    powers = np.zeros(len(grams), np.uint8)
+                    if segment[start] == current:
+                        powers, n = powers_in(bits, grams), np.where(word > 0, look_up(listed, counts, word), n)
+                    ends = np.cumsum([len(w) // 8 for w in asks.column("words").to_pylist()])[:-1]
+                    yield pa.RecordBatch.from_arrays(
+                        [asks.column("chunk"), pa.nulls(len(asks), own.column("docs").type), asks.column("places"),
+                         *[pa.array([pack(part) for part in np.split(x, ends)], pa.binary()) for x in (n, powers)]], answer.names)
+
+    def scored(batches):
+        """Put the chunks together again; the rows of a chunk come together."""
+        waiting, current = [], None
+        for batch in batches:
+            chunk = batch.column("chunk").to_numpy()
+            limits = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(chunk)]
+            for start, end in zip(limits, limits[1:]):
+                if start < end:
+                    if chunk[start] != current and waiting:
+                        yield finished(waiting)
+                        waiting = []
+                    current = chunk[start]
+                    waiting.append(batch.slice(start, end - start))
+        if waiting:
+            yield finished(waiting)
+
+    def finished(waiting):
+        rows = pa.Table.from_batches(waiting)
+        own = rows.column("docs").is_valid()
+        doc_id, n_tokens, *scores = rows.filter(own).column("docs").combine_chunks().flatten().flatten()
+        rows = rows.filter(rows.column("docs").is_null())
+        if len(rows):
+            place, n, powers = (unpack(rows.column(name).to_pylist(), kind) for name, kind in
+                                (("places", np.uint32), ("n", np.int64), ("powers", np.uint8)))
+            more = sums(place, n, count_of(powers), len(doc_id))
+            scores = [pa.array(a.to_numpy() + b.to_numpy()) for a, b in zip(scores, more)]
+        return pa.RecordBatch.from_arrays([doc_id, n_tokens, *scores], result.names)
+
+    segments = model.segments.withColumnRenamed("words", "listed")
+    asks = docs.select("doc_id", "text").mapInArrow(asked, schema)
+    return (asks.unionByName(segments, allowMissingColumns=True)
+            .repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
+            .mapInArrow(answered, answer).repartition("chunk").sortWithinPartitions("chunk")
+            .mapInArrow(scored, result))

@@ -85,6 +85,22 @@ def test_score_does_not_depend_on_where_pairs_lie(spark, monkeypatch):
         assert math.isclose(whole[i].score, expected, rel_tol=0.01) and math.isclose(cut[i].score, expected, rel_tol=0.01)
 
 
+def test_lookups_are_shuffled_in_few_packed_rows(spark, monkeypatch):
+    """Rare pairs are asked for by a row for each chunk and segment, not for each word."""
+    for name, value in (("COMMON", 30), ("FREQUENT", 30), ("SEGMENT", 2000), ("CHUNK", 3000)):
+        monkeypatch.setattr(ngrams, name, value)
+    seen = [prose(600, seed=s, size=5000) for s in range(20)]
+    check(spark, seen, seen)
+    sent = []
+    frame = type(table(spark, seen))
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *by: sent.append(df) or repartition(df, *by))
+    ngrams.score(table(spark, seen), ngrams.train(table(spark, seen)))
+    assert len(sent) == 3 and all(df.count() < 200 for df in sent)
+    numbers = np.array([0, 1, 258, 1 << 40], np.uint64)
+    assert (ngrams.unpack([ngrams.pack(numbers[:1]), ngrams.pack(numbers[:0]), ngrams.pack(numbers[1:])], np.uint64) == numbers).all()
+
+
 def test_odd_rows(spark, odd):
     model = ngrams.train(odd)
     assert ngrams.score(odd, model).count() == odd.count()
