@@ -161,10 +161,11 @@ def repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                 [batch.column("doc").take(pa.array(of)), pa.array(key), pa.array(start - (ends - sizes)[of]), pa.array(n), pa.array(again)],
                 ["doc", "key", "start", "n", "again"])
 
-    docs.select("doc", "text").mapInArrow(cut, "doc bigint, key bigint, start bigint, n bigint, again boolean").write.parquet(f"{run}/blocks")
-    found = spark.read.parquet(f"{run}/blocks")
-    found = (found.drop("again").join(_shared(found), "key")
-             .groupBy("doc").agg(F.collect_list(F.struct("key", "holders", "start", "n")).alias("blocks")))
+    # Texts are cut twice, as all their blocks would take much space; those with a shared anchor
+    # are stored before texts are shuffled, so that no more than one of the shuffles is kept at a time.
+    found = docs.select("doc", "text").mapInArrow(cut, "doc bigint, key bigint, start bigint, n bigint, again boolean")
+    found = stored(found.drop("again").join(_shared(found), "key")
+                   .groupBy("doc").agg(F.collect_list(F.struct("key", "holders", "start", "n")).alias("blocks")), "blocks")
 
     def take(batches):
         for batch in small_batches(batches, 50):
