@@ -88,8 +88,17 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     at_x, at_y = at_x[band][order], at_y[band][order]
     if not len(at_x):
         return 0.0
-    kept = at_x if (np.diff(at_y) > 0).all() else at_x[_longest_increasing(at_y.tolist())]
-    return float(size + np.minimum(np.diff(kept), size).sum()) / longest
+    if (np.diff(at_y) > 0).all():
+        return covered_words(at_x, size) / longest
+    # Nor does it cover more than all equal shingles do.
+    if covered_words(at_x, size) < least * longest:
+        return 0.0
+    return covered_words(at_x[_longest_increasing(at_y.tolist())], size) / longest
+
+
+def covered_words(places: np.ndarray, size: int) -> int:
+    """Words in shingles of ``size`` words that start at these places, given in order."""
+    return int(size + np.minimum(places[1:] - places[:-1], size).sum()) if len(places) else 0
 
 
 def _longest_increasing(values: list[int]) -> list[int]:
@@ -238,18 +247,27 @@ def _links_between(members: pa.StructArray, entry: int, one_group: bool, similar
     """Pairs of rows of ``members``, holders of an ``entry``, whose texts align well enough
     and whose classes were not ``merged`` before.
 
-    Two counts that cannot miss a link come first: that of equal words, then that of
-    equal shingles, as each covers no more than its own words.  A pair with several
-    entries in common is aligned for the least of them.
+    A pair with several entries in common is compared for the least of them.  Three counts
+    that cannot miss a link come before the alignment: that of equal words, that of equal
+    shingles, as each covers no more than its own words, and that of the words which all
+    equal shingles cover together.
     """
     component, row, group = (members.field(c).to_numpy() for c in ("component", "row", "group"))
     words = [np.frombuffer(w, np.uint8) for w in members.field("words").to_pylist()]
     size, numbers = np.array([len(w) for w in words]), None
     counts = np.stack([np.bincount(w, minlength=256) for w in words]).astype(np.int32)
+    holder, lesser, starts = _lesser_entries(members.field("entries"), entry)
+    held = np.zeros(lesser.max(initial=-1) + 1, bool)
     for i in range(len(row) - 1):
         shorter, least = np.minimum(size[i], size[i + 1:]), similarity * np.maximum(size[i], size[i + 1:])
         fit = (component[i + 1:] != component[i]) & (shorter >= least)
-        at = np.flatnonzero(fit if one_group else fit & (group[i + 1:] != group[i]))
+        if not one_group:
+            fit &= group[i + 1:] != group[i]
+        own_entries, later = lesser[starts[i]:starts[i + 1]], slice(starts[i + 1], None)
+        held[own_entries] = True
+        fit[holder[later][held[lesser[later]]] - i - 1] = False
+        held[own_entries] = False
+        at = np.flatnonzero(fit)
         at = at[np.minimum(counts[i], counts[i + 1:][at]).sum(axis=1) >= least[at]]
         if not len(at):
             continue
@@ -257,20 +275,33 @@ def _links_between(members: pa.StructArray, entry: int, one_group: bool, similar
             own = [occurrence_numbered(shingles(w.astype(np.uint64), SHINGLE)) for w in words]
             different, numbers = np.unique(np.concatenate(own), return_inverse=True)
             numbers, there = np.split(numbers, np.cumsum([len(o) for o in own])[:-1]), np.zeros(len(different), bool)
-            entries = [set(e) for e in members.field("entries").to_pylist()]
         there[numbers[i]] = True
         for j, needed in zip((i + 1 + at).tolist(), least[at].tolist()):
-            # Texts shorter than a shingle are compared by shorter ones.
-            if SHINGLE * np.count_nonzero(there[numbers[j]]) < needed and min(size[i], size[j]) >= SHINGLE:
-                continue
             a, b = merged.top(int(component[i])), merged.top(int(component[j]))
-            if (a != b and min(entries[i] & entries[j]) == entry
-                    and aligned_share(words[i].astype(np.uint64), words[j].astype(np.uint64), similarity) >= similarity):
+            if a == b:
+                continue
+            # Texts shorter than a shingle are compared by shorter ones.
+            if min(size[i], size[j]) >= SHINGLE:
+                equal = there[numbers[j]]
+                if SHINGLE * np.count_nonzero(equal) < needed or covered_words(np.flatnonzero(equal), SHINGLE) < needed:
+                    continue
+            if aligned_share(words[j].astype(np.uint64), words[i].astype(np.uint64), similarity) >= similarity:
                 merged[a] = b
                 yield int(row[i]), int(row[j])
         there[numbers[i]] = False
 
 
+def _lesser_entries(entries: pa.ListArray, entry: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries below ``entry`` that several lists have, as numbers from 0: the list and
+    the number of each, by list, and where each list starts."""
+    holder, found = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy()), entries.flatten().to_numpy()
+    holder, found = holder[found < entry], found[found < entry]
+    _, number, times = np.unique(found, return_inverse=True, return_counts=True)
+    several = times[number] > 1
+    holder, number = holder[several], number[several]
+    return holder, number, np.searchsorted(holder, np.arange(len(entries) + 1))
+
+
 def _linked(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) between rows whose texts align well enough, as many as it
     takes to connect all classes that the ``pairs`` (``a``, ``b``, ``a_class``,

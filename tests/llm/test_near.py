@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 
 from llm_helpers import prose, table
 from linecraft.llm import near
@@ -146,3 +147,28 @@ def test_pages_of_the_same_words_are_not_paired(spark, monkeypatch):
     classes = {r.doc_id: r.class_id for r in near.near_duplicates(table(spark, texts)).collect()}
     assert classes == {i: i for i in range(200)} | {200: 150}
     assert sum(compared) < 10 * len(texts)
+
+
+def links_between(texts, entries, entry):
+    """Links among texts with these entries, each in a class of its own."""
+    short = [(words(t) >> 56).astype("uint8").tobytes() for t in texts]
+    members = pa.array([{"component": i, "row": i, "group": 0, "entries": e, "words": w} for i, (e, w) in enumerate(zip(entries, short))])
+    return list(near._links_between(members, entry, True, 0.8, near._Merged()))
+
+
+def test_pages_that_share_three_quarters_are_not_aligned(monkeypatch):
+    """Their equal shingles are many, but cover too few words together."""
+    aligned, share = [], near.aligned_share
+    monkeypatch.setattr(near, "aligned_share", lambda *pair: aligned.append(pair) or share(*pair))
+    rng, common, own = random.Random(5), prose(75, seed=50), prose(25, seed=51).split()
+    texts = [common + " " + " ".join(rng.sample(own, len(own))) for _ in range(20)]
+    texts.append(" ".join(texts[7].split()[:-3]))
+    assert links_between(texts, [[7]] * 21, 7) == [(7, 20)]
+    assert len(aligned) == 1
+
+
+def test_pairs_are_compared_for_their_least_entry():
+    text = prose(50)
+    # The first two also share a lesser entry, for which they are compared elsewhere.
+    assert links_between([text] * 2, [[7, -3], [-3, 7]], -3) == [(0, 1)]
+    assert links_between([text] * 4, [[7, -3], [-3, 7], [7], [9, 7]], 7) == [(0, 2), (0, 3), (1, 2)]
