@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +26,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from linecraft.llm.alignment import byte_alphabet
 from linecraft.session import ship_package
 
-#: Words whose ids a worker remembers.  The cache starts anew when it is full.
+#: Words whose ids a worker remembers, and words without final marks that it has had tokenized.
+#: Either cache starts anew when it is full.
 CACHED_WORDS = 340_000
 CONTROLS = re.compile(r"[\x1c-\x1f\x85]")
+#: A text without these changes by nothing but the case of its letters before it is cut.  Names of special
+#: tokens, which start like this, are only such in lower case.
+KEEPS_CASE = re.compile(r"[^\x00-\xff]|<\|")
+#: Final marks that are apart from the letter or digit before them.
+MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+#: Words of these letters are one piece to the tokenizer and change by nothing but their case.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SYMBOLS = {byte: symbol for symbol, byte in byte_alphabet().items()}
+#: How the tokenizer's vocabulary spells the letters outside ASCII.
+SPELLED = {c: "".join(_SYMBOLS[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer never joins text across white space, so a text's ids are
-    those of its words in order.  A final full stop, comma or exclamation mark
-    after a letter or digit is a token of its own, and letters are lower-cased
-    first; both spare the tokenizer words that it has already seen.
+    those of its words in order.  Final marks after a letter or digit are apart
+    from it, and letters are lower-cased first; both spare the tokenizer words that it has already seen.  Words of
+    Latin letters alone go straight to its vocabulary.
     """
 
     def __init__(self, tokenizer_path: str):
         super().__init__()
+        self.tokenized: dict[str, bytes] = {}
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -51,24 +65,31 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(word) > 1 and word[-1] in ".,!" and word[-2].lower().isalnum():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
+        stem = word.rstrip(MARKS)
+        if stem != word and stem and stem[-1].lower().isalnum():
+            ids = (self.tokenized.get(stem) or self[stem]) + self[word[len(stem):]]
+        elif LETTERS.fullmatch(word):
             lower = word.lower()
-            ids = self[lower] if lower != word else pack_ids(t.id for t in self.tokenizer.model.tokenize(word))
+            ids = self.tokenized.get(lower)
+            if ids is None:
+                if len(self.tokenized) >= CACHED_WORDS:
+                    self.tokenized.clear()
+                ids = self.tokenized[lower] = pack_ids([t.id for t in self.tokenizer.model.tokenize(lower.translate(SPELLED))])
         else:
             ids = pack_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
+        if not KEEPS_CASE.search(text):
+            text = text.lower()
         # str.split() also cuts at these control characters, which are tokens.
         words = re.split(r"[ \t\r\n]+", text.strip(" \t\r\n")) if CONTROLS.search(text) else text.split()
         return b"".join(map(self.__getitem__, filter(None, words)))
 
 
-def pack_ids(ids) -> bytes:
-    return np.array(list(ids), "<u4").tobytes()
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _encoders: dict[str, WordIds] = {}

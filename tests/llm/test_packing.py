@@ -26,6 +26,20 @@ def test_ids_are_those_of_the_tokenizer():
         assert ours.encode(text) == packing.pack_ids(plain.encode(text, add_special_tokens=False).ids), text
 
 
+@needs_tokenizer
+def test_known_words_spare_the_tokenizer():
+    from tokenizers import Tokenizer
+    plain, ours = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER)
+    ids = lambda text: packing.pack_ids(plain.encode(text, add_special_tokens=False).ids)
+    rng, chars = random.Random(3), "aBsTd.,!'éÉß ßµªº²1\xa0\xad<|>-_#*(\n\x1c\x85"
+    texts = ["".join(rng.choice(chars) for _ in range(40)) for _ in range(3000)]
+    for text in [*texts, "a<|ENDOFTEXT|> <|endoftext|>, <|endoftext|", "J\u030c T\u0308. E\u0301", "it's' IT'S, 's. d'"]:
+        assert ours.encode(text) == ids(text), text
+    ours.encode("über été , ### !!")
+    ours.tokenizer = None
+    assert ours.encode("Über, ÜBER### Été!! über") == ids("Über, ÜBER### Été!! über")
+
+
 def test_balance_fills_every_sequence():
     rng = random.Random(1)
     for _ in range(50):
