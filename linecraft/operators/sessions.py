entry_exit_pages: combine requests by slot before visits are merged

Symptom: entry_exit_pages shuffled each request four times before its visits were known, 223 MB for 1.1 million log lines.
Evidence: copies were removed in a shuffle of their own, requests were then combined only by second, and a window for each visitor and day came before the one that merges visits.
Fix: requests are combined by visitor and slot of the gap's length, which are always in one visit, and copies are recognised by the place of a visit's first and last request; gap_sessions and crawler_sessions use the same slots.
Effect: at 1 GB of input CPU 671 -> 417 s, shuffle 2.39 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 570 -> 405 MB; at 6 GB of input CPU 2282 -> 1612 s, shuffle 14.61 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 37 -> 49 s, peak JVM execution memory of a task 814 -> 709 MB; with hot keys, at 1 GB of input CPU 549 -> 424 s, shuffle 2.39 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 570 -> 405 MB.

@@ -3,26 +3,23 @@
 A session is a run of a visitor's events, ordered by time, in which no two
 consecutive events are more than ``gap`` seconds apart.  A window over all
 of a visitor's events would put a crawler that makes a third of all requests
-into a single task, so the work is done in three steps that each bound the
-size of a group:
+into a single task, so the work is done in two steps:
 
-1. Events are combined per (visitor, second).  Equal times always share a
-   session, so nothing is lost, and a visitor now has at most one row per
-   second it was active.  The combine runs map-side before the shuffle.
-2. Sessions are cut inside (visitor, bucket) groups, a bucket being a fixed
-   span of time (a day by default), so a group holds at most one row per
-   second of that span.
-3. The pieces of adjacent buckets are merged when the gap between one
-   piece's end and the next piece's start is at most ``gap``.  A visitor has
-   at most (time span / gap + number of buckets) pieces, however many
-   requests it made, so this last window is small.
+1. Events are combined per (visitor, slot), a slot being a fixed span of
+   ``gap + 1`` seconds.  Events in one slot are at most ``gap`` seconds apart,
+   so they always share a session and nothing is lost.  The combine runs
+   map-side before the shuffle.
+2. The pieces of all slots are merged when the gap between one piece's end
+   and the next piece's start is at most ``gap``.  A visitor has at most
+   (time span / gap) pieces, however many requests it made, so this window
+   is small.
 
 The result equals sessionizing each visitor's full event list directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,7 +36,7 @@ def _cut(df: DataFrame, keys: list[str], start: str, end: str, gap: int) -> Data
 
 def gap_sessions(events: DataFrame, visitor: list[str], seconds: str = "ts_s",
                  weights: dict[str, str] | None = None, gap: int = 1800,
-                 bucket: int = 86400, ends: tuple[str, list[str]] | None = None) -> DataFrame:
+                 ends: tuple[str, list[str]] | None = None) -> DataFrame:
     """Sessions of ``events`` per ``visitor`` columns.
 
     ``seconds`` is an integer epoch-seconds column; ``weights`` maps output
@@ -47,34 +44,28 @@ def gap_sessions(events: DataFrame, visitor: list[str], seconds: str = "ts_s",
     0 when all are NULL).  Returns ``(*visitor, start_s, end_s, hits,
     *weights)`` with times in epoch seconds.  With ``ends``, a column and the
     columns that order events of the same second, come ``first`` and ``last``,
-    the column's values at both ends of the session.
+    the column's values at both ends of the session.  Events that are equal in
+    all of these are then copies; a session of copies alone has one hit.
     """
     weights = weights or {}
-    if gap < 0 or bucket <= 0:
-        raise ValueError("gap must be >= 0 and bucket > 0")
-    per_second = (events.groupBy(*visitor, seconds)
-                  .agg(F.count(seconds).alias("hits"),
-                       *[F.sum(src).alias(out) for out, src in weights.items()],
-                       *([F.min_by(ends[0], F.struct(*ends[1])).alias("first"),
-                          F.max_by(ends[0], F.struct(*ends[1])).alias("last")] if ends else []))
-                  .filter(F.col("hits") > 0))
-    pieces = (per_second
-              .withColumn("_bucket", F.floor(F.col(seconds) / bucket))
-              .withColumn("_s", F.col(seconds)).withColumn("_e", F.col(seconds))
-              .transform(lambda df: _cut(df, [*visitor, "_bucket"], "_s", "_e", gap))
-              .groupBy(*visitor, "_bucket", "_sid")
-              .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"),
-                   F.sum("hits").alias("hits"),
-                   *[F.sum(out).alias(out) for out in weights],
-                   *(_outermost("_s", "_e") if ends else [])))
-    pieces = pieces.withColumnRenamed("_s", "start_s").withColumnRenamed("_e", "end_s")
+    if gap < 0:
+        raise ValueError("gap must be >= 0")
+    event = F.struct(seconds, *ends[1], ends[0]) if ends else None
+    pieces = (events.groupBy(*visitor, F.floor(F.col(seconds) / (gap + 1)).alias("_slot"))
+              .agg(F.min(seconds).alias("start_s"), F.max(seconds).alias("end_s"),
+                   F.count(seconds).alias("hits"),
+                   *[F.sum(src).alias(out) for out, src in weights.items()],
+                   *([F.min(event).alias("first"), F.max(event).alias("last")] if ends else []))
+              .filter(F.col("hits") > 0))
+    if ends:
+        # Times come from the events, so that they are shuffled only once.
+        first, last = F.col("first"), F.col("last")
+        pieces = pieces.withColumns({
+            "start_s": first[seconds], "end_s": last[seconds], "first": first[ends[0]], "last": last[ends[0]],
+            "hits": F.when(first == last, 1).otherwise(F.col("hits"))})
     return merge_sessions(pieces, list(visitor), gap, list(weights), ends is not None)
 
 
-def _outermost(start: str, end: str) -> list[Column]:
-    return [F.min_by("first", start).alias("first"), F.max_by("last", end).alias("last")]
-
-
 def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[str], ends: bool = False) -> DataFrame:
     """Merge session pieces ``(*visitor, start_s, end_s, hits, *sums)`` of
     each visitor whose gap is at most ``gap`` seconds; pieces may overlap.
@@ -85,5 +76,5 @@ def merge_sessions(pieces: DataFrame, visitor: list[str], gap: int, sums: list[s
               .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"),
                    F.sum("hits").cast("long").alias("hits"),
                    *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums],
-                   *(_outermost("start_s", "end_s") if ends else [])))
+                   *([F.min_by("first", "start_s").alias("first"), F.max_by("last", "end_s").alias("last")] if ends else [])))
     return merged.select(*visitor, "start_s", "end_s", "hits", *sums, *(["first", "last"] if ends else []))

@@ -439,10 +439,12 @@ def gap_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def entry_exit_pages(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """On which pages visits begin and end: ``(uri, entries, exits, bounces)``,
     bounces being visits of a single request.  Visits are those of
-    ``gap_sessions``; requests of the same second are in file order."""
-    requests = (parsed_rows(lines, keep=PLACE).select(*PLACE, "remote_addr", "user_agent", "time", "uri")
-                .dropDuplicates(PLACE))
-    visits = _gap_sessions(_timed(requests), ["remote_addr", "user_agent"], "ts_s", gap=gap_seconds, ends=("uri", PLACE))
+    ``gap_sessions``; requests of the same second are in file order.
+
+    Re-delivered lines need no removal: they change neither end of a visit, and
+    a visit is a single request if both its ends are at the same place."""
+    requests = _timed(parsed_rows(lines, keep=PLACE))
+    visits = _gap_sessions(requests, ["remote_addr", "user_agent"], "ts_s", gap=gap_seconds, ends=("uri", PLACE))
     end = lambda uri, entry, bounce: F.struct(F.col(uri).alias("uri"), F.lit(entry).alias("entry"), bounce.alias("bounce"))
     ends = visits.select(F.explode(F.array(end("first", True, F.col("hits") == 1), end("last", False, F.lit(False)))).alias("end"))
     return ends.select("end.*").groupBy("uri").agg(

@@ -100,6 +100,22 @@ def test_entry_and_exit_pages(spark):
     assert sum(entries.values()) == visits == weblog.gap_sessions(parsed_rows(lines)).count()
 
 
+def test_requests_are_shuffled_once_before_visits_are_merged(spark):
+    """By visitor and slot, by visitor, by page."""
+    found = weblog.entry_exit_pages(line_table(spark, as_lines(made_up_log(5, 9, 60))))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
+def test_ends_of_visits_with_copies_and_odd_requests(spark):
+    """Made-up requests: copies are one request, two in the same second are not,
+    and empty agents and unreadable times are allowed."""
+    a, b, c = as_lines([(START, f"10.0.0.{i}", f"/{i}", "200", "-") for i in (1, 2, 3)])
+    twice = line_table(spark, [a, b, b.replace("GET /2", "GET /0"), c.replace('"agent"', '""'), BAD_TIME.format(200), "no log line"])
+    assert set(rows(weblog.entry_exit_pages(twice.unionByName(twice)))) == {
+        ("/1", 1, 1, 1), ("/2", 1, 0, 0), ("/0", 0, 1, 0), ("/3", 1, 1, 1)}
+    assert rows(weblog.entry_exit_pages(line_table(spark, ["no log line"]))) == []
+
+
 def test_attack_follow_up(spark):
     log = made_up_log(6, 300, 600)
     # Made-up attempts: one address tries twice, another once, and a marker in a referer is none.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from line_helpers import line_table, rows
 from linecraft.operators import incremental
+from linecraft.operators.sessions import gap_sessions
 from linecraft.plans import weblog
 from linecraft.sinks import read_replaced
 from linecraft.sources.weblog import parsed_rows, raw_rows, register_raw_log_table
@@ -155,6 +156,17 @@ def test_gap_sessions_against_brute_force(spark):
     assert sorted(got) == _brute_sessions(events, 1800)
 
 
+@pytest.mark.parametrize("gap", [0, 1, 7, 100])
+def test_sessions_of_any_gap(spark, gap):
+    """Times before 1970, missing times and missing visitors included."""
+    random.seed(gap)
+    events = [(random.choice(["a", "b", None]), random.randint(-400, 400), random.choice([None, 1, 5])) for _ in range(150)]
+    given = spark.createDataFrame([*events, ("a", None, 3), (None, None, 3)], "who string, s bigint, n bigint")
+    got = rows(gap_sessions(given, ["who"], "s", {"sum": "n"}, gap))
+    expected = [(a, *x) for a, _, *x in _brute_sessions([(a or "", "", s, n) for a, s, n in events], gap)]
+    assert sorted((a or "", *x) for a, *x in got) == expected
+
+
 @pytest.mark.parametrize("share", [0.02, 0.0004])
 def test_approx_top_uris_bounds(spark, share):
     random.seed(11)
