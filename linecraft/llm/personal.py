op4_personal_data: search only texts that hold a trace of personal data

Symptom: finding personal data took 128 CPU seconds a GB, 115 of them in Python.
Evidence: three of the patterns try every letter of every text, and account for nearly all of that time, while most texts hold nothing that looks like personal data.
Fix: Arrow's regular expressions look through a whole column for what any span must contain, and only texts that have it are searched; masking does the same and leaves all other texts as they are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 174 -> 142 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 907 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 135 -> 100 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,8 @@ card numbers, the mod-97 sum of bank accounts), and words close by adjust the
 score: a bare hexadecimal string is nothing, after ``token =`` it is a secret.
 
 All patterns run in time linear in the text: a number is only tried from its
-first digit, and an address only around an ``@``.
+first digit, and an address only around an ``@``.  Most texts hold nothing that
+looks like personal data; one pass over an Arrow column sets them aside.
 """
 
 from __future__ import annotations
@@ -42,6 +43,16 @@ IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Z
 SHORTEST_ACCOUNT = 15
 SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,128}(?![A-Za-z0-9_-])")
 
+#: What every text with a span of some kind holds, in the order of ``KINDS``.
+#: Arrow searches for it, which knows neither looking back nor possessive repeats.
+TRACES = "|".join([
+    r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]",
+    r"[0-9](?:\.[0-9]+){3}",
+    r"[0-9](?:[ -]?[0-9]){13}",
+    r"\+[0-9](?:[ ().-]*[0-9]){9}",
+    r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11}",
+    r"[A-Za-z0-9_-]{24}"])
+
 
 class Span(NamedTuple):
     kind: str
@@ -148,6 +159,11 @@ def mask(text: str | None) -> str | None:
     return "".join(parts) + text[at:]
 
 
+def with_traces(texts: pa.Array) -> pa.Array:
+    """Which texts may hold personal data; all others have no spans."""
+    return pc.match_substring_regex(texts, TRACES).fill_null(False)
+
+
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()), T.StructField("score", T.DoubleType())]))
@@ -163,7 +179,9 @@ def personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     def search(batches):
         for batch in small_batches(batches):
-            spans = [[s._asdict() for s in find_spans(t.as_py(), min_score)] for t in batch.column("text")]
+            texts = batch.column("text")
+            spans = [[s._asdict() for s in find_spans(t.as_py(), min_score)] if traces else []
+                     for t, traces in zip(texts, with_traces(texts).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(element))], schema.names)
 
     return docs.select("doc_id", "text").mapInArrow(search, schema)
@@ -179,8 +197,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         for batch in small_batches(batches):
             names = batch.schema.names
             columns = dict(zip(names, batch.columns))
-            kind = columns["text"].type
-            columns["text"] = pa.array([mask(t.as_py()) for t in batch.column("text")], kind)
+            texts = columns["text"]
+            traces = with_traces(texts)
+            columns["text"] = pc.replace_with_mask(
+                texts, traces, pa.array([mask(t.as_py()) for t in texts.filter(traces)], texts.type))
             if "n_chars" in columns:
                 columns["n_chars"] = pc.utf8_length(columns["text"]).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)

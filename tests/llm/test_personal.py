@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 from llm_helpers import table
 
 from linecraft.llm import personal
@@ -67,6 +68,19 @@ def test_long_hostile_texts_take_linear_time():
         personal.find_spans(text)
 
 
+def test_texts_without_traces_are_not_searched():
+    rng = random.Random(7)
+    # Made-up texts: pieces of all kinds in random order, and the least of each kind.
+    pieces = ["a@b.c", "@", "1.2.3.4", "1.", "4111 1111-1111 1111", "+1 (017) 555-7713", "+1", "0", "-", " ", "é", "GB82 WEST 1234 5698 7654 32",
+              "GB82WEST12345698765432", "NO93", "1 ", "3f" * 12, "a_1" * 8, "A", "\n", "token ", "."]
+    least = ["a@b.c", "1.2.3.4", "00000000000000", "+1 234567890", "NO9386011117947", "token " + "a1" * 12]
+    texts = least + ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(20_000)]
+    traces = personal.with_traces(pa.array([*texts, "", "Plain words, 12 of 1,000. Call +1 or @me.", None])).to_pylist()
+    assert all(traces[:len(least)]) and traces[-3:] == [False] * 3
+    assert not any(personal.find_spans(t, 0) for t, found in zip(texts, traces) if not found)
+    assert 0 < traces.count(False) < len(texts)
+
+
 def test_masking_keeps_rows_and_columns(spark, odd):
     masked = personal.mask_personal_data(odd)
     assert masked.schema == odd.schema and masked.count() == odd.count()
