op10_source_mix: count the words of each document once

Symptom: mixing sources took 107 CPU seconds a GB, nearly all of them in two stages over the texts.
Evidence: words were counted to size the sources and counted again for the result, each time some 25 CPU seconds over 0.51 GB.
Fix: the sizes that are stored for planning keep the document's id, and the result is made from them instead of from the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 208 -> 187 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 772 -> 509 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 6.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 175 -> 169 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -62,6 +62,13 @@ def _hash(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(1 << HASH_BITS))
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """The words of each document, counted once: reading texts costs more than
+    all steps after it."""
+    return _stored(docs.select("doc_id", "source", word_count(docs["text"]).alias("size"),
+                               _hash(docs["doc_id"]).alias("hash")), "mix-sizes")
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: int = 3) -> DataFrame:
     """One row per source of ``docs`` (``doc_id``, ``text``, ``source``): its
     ``source_size`` in words, its ``target``, the ``passes`` over all its
@@ -71,8 +78,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: int = 3) -
     ``weights`` (``source``, ``weight``) sets the sources' shares; sources
     without a row there weigh 1.  Null sources form one source.
     """
-    sized = _stored(docs.select("source", word_count(docs["text"]).alias("size"), _hash(docs["doc_id"]).alias("hash")),
-                    "mix-sizes")
+    return _plan(_sized(docs), weights, most)
+
+
+def _plan(sized: DataFrame, weights: DataFrame | None, most: int) -> DataFrame:
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         sources = sources.withColumn("weight", F.lit(1.0))
@@ -95,10 +104,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, most: int = 3) -> Dat
     come within half of the document at its threshold of its target.  Null
     texts have size 0.  Reruns agree, whatever the order of rows.
     """
-    plan = plan_mix(docs, weights, most)
-    return (docs.join(plan, docs["source"].eqNullSafe(plan["source"]))
-            .select(docs["doc_id"], docs["source"], word_count(docs["text"]).alias("size"), plan["source_size"],
-                    plan["target"], _copies(docs, plan).alias("copies")))
+    sized = _sized(docs)
+    plan = _plan(sized, weights, most)
+    return (sized.join(plan, sized["source"].eqNullSafe(plan["source"]))
+            .select("doc_id", sized["source"], "size", "source_size", "target", _copies(sized, plan).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, most: int = 3) -> DataFrame:

@@ -37,6 +37,11 @@ def test_targets_and_words_taken(spark):
     assert again == {r.doc_id: r.copies for r in rows}
 
 
+def test_texts_are_read_once(spark, odd):
+    """The result comes from the stored sizes, not from the texts again."""
+    assert "text" not in mixing.mix(odd)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mixed_rows_keep_their_columns(spark, odd):
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns
